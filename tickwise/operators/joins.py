@@ -44,7 +44,7 @@ def window_join(left: DataFrame, right: DataFrame, key: str, size_seconds: float
 
 
 def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
-                  lo_seconds: float, hi_seconds: float) -> DataFrame:
+                  lo_seconds: float, hi_seconds: float, right_key: str | None = None) -> DataFrame:
     """Pairs with equal ``key`` and ``right_ts`` in ``[left_ts + lo, left_ts + hi]``.
 
     Both sides get a bucket of width ``hi - lo``; the right side is replicated into the
@@ -62,7 +62,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
     first = F.floor((r_us - F.lit(hi_us)) / F.lit(width_us))
     last = F.floor((r_us - F.lit(lo_us)) / F.lit(width_us))
     r2 = right.withColumn("_bucket", F.explode(F.sequence(first, last)))
-    cond = ((l2[key] == r2[key]) & (l2["_bucket"] == r2["_bucket"])
+    cond = ((l2[key] == r2[right_key or key]) & (l2["_bucket"] == r2["_bucket"])
             & (F.unix_micros(r2[right_ts]) >= F.unix_micros(l2[left_ts]) + F.lit(lo_us))
             & (F.unix_micros(r2[right_ts]) <= F.unix_micros(l2[left_ts]) + F.lit(hi_us)))
     return l2.join(r2, cond).drop(l2["_bucket"]).drop(r2["_bucket"])
@@ -71,8 +71,9 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
 def window_cogroup(left: DataFrame, right: DataFrame, key: str, size_seconds: float,
                    value: str, order: list[str], ts: str = "ts") -> DataFrame:
     """Both sides' values per (key, window); a side without rows gives an empty list."""
-    tagged = (left.select(key, ts, *order, value, F.lit(0).alias("_side"))
-              .unionByName(right.select(key, ts, *order, value, F.lit(1).alias("_side"))))
+    cols = list(dict.fromkeys([key, ts, *order, value]))
+    tagged = (left.select(*cols, F.lit(0).alias("_side"))
+              .unionByName(right.select(*cols, F.lit(1).alias("_side"))))
     tagged = tagged.withColumn("window_start", window_start(ts, size_seconds))
     item = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
 
