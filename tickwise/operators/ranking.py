@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.session import ensure_checkpoint_dir
+
 
 def _block_count(df: DataFrame, blocks: int | None) -> int:
     if blocks:
@@ -22,10 +24,15 @@ def range_blocks(df: DataFrame, order: list[Column], blocks: int | None = None)
     """Range-partition on ``order`` and tag each row with its block number ``_blk``.
 
     Blocks are contiguous in the ordering: every row of block b sorts before every row of
-    block b + 1.  The ordering must be total (unique) for exact ties to be split evenly.
+    block b + 1.  Range bounds come from sampling, and two evaluations of the same plan
+    may sample differently, so the tagged rows are checkpointed to the shared checkpoint
+    folder: every later use (local numbering, block totals) sees the same blocks, and the
+    lineage is cut, so a lost executor re-reads the checkpoint instead of re-sampling.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = _block_count(df, blocks)
-    return df.repartitionByRange(n, *order).withColumn("_blk", F.spark_partition_id())
+    tagged = df.repartitionByRange(n, *order).withColumn("_blk", F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
 
 
 def global_row_number(df: DataFrame, order: list[Column], out: str = "rank",
