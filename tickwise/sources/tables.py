@@ -74,9 +74,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of one table as a stream with its declared schema."""
+    """Read Parquet files of one table as a stream with its declared schema.
+
+    ``path`` is a folder that receives new files, or one file (``NAME.parquet``); a file is
+    watched through its folder with a name filter, as file streams read folders.
+    """
     prepare(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if path.rstrip("/").endswith(".parquet"):
+        folder, _, file_name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
     return reader.parquet(path)
