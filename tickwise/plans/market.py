@@ -249,10 +249,9 @@ KLINE_COLUMNS = ["k_type", "source", "sec_code", "kind", "trade_date", "sec_name
 
 
 def avg_price(amt: Column, vol: Column) -> Column:
-    """amt / vol rounded half-up to two places; 0 when volume is 0 or null."""
+    """amt / vol rounded half-up to two places; 0 when volume is 0 or null, null without amt."""
     q = ratio2(amt.cast("decimal(20,0)"), vol.cast("decimal(20,0)"))
-    return F.when(vol.isNull() | (vol == 0), F.lit(0).cast(RATIO)).otherwise(
-        F.coalesce(q, F.lit(0).cast(RATIO)))
+    return F.when(vol.isNull() | (vol == 0), F.lit(0).cast(RATIO)).otherwise(q)
 
 
 def daily_candles(ticks: DataFrame) -> DataFrame:
