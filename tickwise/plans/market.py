@@ -18,7 +18,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.scalars import (
-    PRICE, RATIO, micros_between, ratio2, ratio2_exact, trade_time, window_start,
+    PRICE, RATIO, local_date, micros_between, ratio2, ratio2_exact, trade_time, window_start,
 )
 from tickwise.operators.joins import broadcast_dimension
 from tickwise.sources.quotes import clean_ticks, valid_ticks
@@ -40,14 +40,22 @@ def latest_key() -> Column:
     return F.struct(F.col("ts"), (-F.col("msg_offset")).alias("neg_offset"))
 
 
+SNAPSHOT_FIELDS = ["sec_name", "ts", "pre_close", "open", "high", "low", "price", "vol_day",
+                   "amt_day"]
+
+
 def latest_per_window(ticks: DataFrame, size_seconds: float,
                       keys: tuple[str, ...] = ("source", "sec_code")) -> DataFrame:
-    """The latest tick of every (keys, window): one row per window holding a tick."""
-    payload = [c for c in ticks.columns if c not in keys]
+    """The latest tick of every (keys, window): one row per window holding a tick.
+
+    Only the snapshot fields travel through the aggregate; the trading day is derived
+    from the picked tick's time afterwards.
+    """
     picked = (ticks.withColumn("window_start", window_start("ts", size_seconds))
               .groupBy(*keys, "window_start")
-              .agg(F.max_by(F.struct(*payload), latest_key()).alias("t")))
-    return picked.select("window_start", *keys, "t.*")
+              .agg(F.max_by(F.struct(*SNAPSHOT_FIELDS), latest_key()).alias("t")))
+    return picked.select("window_start", *keys, "t.*").withColumn(
+        "trade_date", local_date("ts"))
 
 
 def _as_bar(latest: DataFrame) -> DataFrame:

@@ -15,32 +15,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.scalars import PRICE, local_date, local_time
+from tickwise.functions.scalars import LOCAL_OFFSET_HOURS, PRICE, local_date
 
 # md_stream_id values that mark stocks and indices on each exchange (sse / szse).
 STOCK_STREAMS = ("MD002", "010")
 INDEX_STREAMS = ("MD001", "900")
+KIND_STREAMS = {"stock": STOCK_STREAMS, "index": INDEX_STREAMS}
 
 TICK_COLUMNS = ["msg_offset", "source", "sec_code", "sec_name", "kind", "ts", "trade_date",
                 "pre_close", "open", "high", "low", "price", "vol_day", "amt_day"]
 
 
-def _session_ms(local: Column) -> Column:
-    """Milliseconds since local midnight."""
-    return (F.unix_millis(local) - F.unix_millis(F.date_trunc("day", local)))
+DAY_MS = 86_400_000
 
 
-def rejection_reason(raw: DataFrame, open_time: str = "09:30", close_time: str = "15:00") -> Column:
-    """Why a raw snapshot is not a valid in-session tick; null when it is valid."""
+def _ms_of_local_day(event_ms: Column) -> Column:
+    """Milliseconds since local midnight (UTC+8) of an epoch-millisecond time."""
+    return F.pmod(event_ms + F.lit(LOCAL_OFFSET_HOURS * 3_600_000), F.lit(DAY_MS))
+
+
+def _session_bounds(open_time: str, close_time: str) -> tuple[int, int]:
     oh, om = (int(x) for x in open_time.split(":"))
     ch, cm = (int(x) for x in close_time.split(":"))
-    open_ms = (oh * 60 + om) * 60_000
-    close_ms = (ch * 60 + cm) * 60_000
-    ts = F.timestamp_millis(F.col("event_ms"))
-    ms_of_day = _session_ms(local_time(ts))
+    return (oh * 60 + om) * 60_000, (ch * 60 + cm) * 60_000
+
+
+def is_valid(open_time: str = "09:30", close_time: str = "15:00") -> Column:
+    """A plain conjunction, so the null and zero tests reach the Parquet scan as filters."""
+    open_ms, close_ms = _session_bounds(open_time, close_time)
+    ms = _ms_of_local_day(F.col("event_ms"))
+    cond = (F.col("event_ms").isNotNull() & F.col("security_id").isNotNull()
+            & F.col("md_stream_id").isNotNull() & F.col("trade_price").isNotNull())
+    for c in ("open_price", "high_price", "low_price", "close_px"):
+        cond = cond & F.col(c).isNotNull() & (F.col(c) != 0)
+    return cond & (ms > open_ms) & (ms < close_ms)
+
+
+def rejection_reason(raw: DataFrame, open_time: str = "09:30", close_time: str = "15:00") -> Column:
+    """Why a raw snapshot is not a valid in-session tick; null when it is valid."""
+    open_ms, close_ms = _session_bounds(open_time, close_time)
+    ms = _ms_of_local_day(F.col("event_ms"))
     missing = (F.col("event_ms").isNull() | F.col("security_id").isNull()
                | F.col("md_stream_id").isNull() | F.col("trade_price").isNull())
-    outside = (ms_of_day <= open_ms) | (ms_of_day >= close_ms)
+    outside = (ms <= open_ms) | (ms >= close_ms)
     zero_or_null = F.lit(False)
     for c in ("open_price", "high_price", "low_price", "close_px"):
         zero_or_null = zero_or_null | F.col(c).isNull() | (F.col(c) == 0)
@@ -77,8 +94,14 @@ def to_tick(raw: DataFrame) -> DataFrame:
 def valid_ticks(raw: DataFrame, kinds: tuple[str, ...] | None = None,
                 open_time: str = "09:30", close_time: str = "15:00") -> DataFrame:
     """Valid in-session ticks, replay copies kept (see module note)."""
-    ticks = to_tick(raw.where(rejection_reason(raw, open_time, close_time).isNull()))
+    kept = raw.where(is_valid(open_time, close_time))
     if kinds:
+        streams = [s for k in kinds for s in KIND_STREAMS.get(k, ())]
+        other = "other" in kinds
+        if not other:
+            kept = kept.where(F.col("md_stream_id").isin(*streams))
+    ticks = to_tick(kept)
+    if kinds and "other" in kinds:
         ticks = ticks.where(F.col("kind").isin(*kinds))
     return ticks
 
