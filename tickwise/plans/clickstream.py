@@ -15,7 +15,7 @@ from tickwise.functions.scalars import window_start
 from tickwise.operators.joins import as_of_join, first_match
 from tickwise.operators.ranking import global_row_number, global_running
 from tickwise.session import new_work_dir
-from tickwise.sources.clicks import clean_clicks
+from tickwise.sources.clicks import clean_clicks, quarantined_clicks
 from tickwise.sources.stores import keyed_rows, write_keyed_store
 from tickwise.sources.tables import read_table
 
@@ -236,3 +236,8 @@ def search_index_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.date_format("bucket", "yyyy-MM-dd HH:mm").alias("label"), "uv")
     docs = search_documents(hourly_buys(b), uv, category_buys_of(b, dim))
     return upsert_documents(None, docs)
+
+
+def click_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Click messages that fail validation, one per message, with the reason."""
+    return quarantined_clicks(read_table(spark, sf_dir, "behavior_log"))

@@ -21,7 +21,7 @@ from tickwise.functions.scalars import (
     PRICE, RATIO, local_date, micros_between, ratio2, ratio2_exact, trade_time, window_start,
 )
 from tickwise.operators.joins import broadcast_dimension
-from tickwise.sources.quotes import clean_ticks, valid_ticks
+from tickwise.sources.quotes import clean_ticks, quarantined_quotes, valid_ticks
 from tickwise.sources.tables import read_table
 
 BAR_COLUMNS = ["window_start", "source", "sec_code", "sec_name", "trade_date", "ts",
@@ -451,3 +451,8 @@ def turnover_alert(spark: SparkSession, sf_dir: str, breaches: int = 2) -> DataF
 def quote_feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean tick table: one valid in-session snapshot per message."""
     return clean_ticks(read_table(spark, sf_dir, "quote_ticks"))
+
+
+def quote_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw quote messages that fail validation, one per message, with the reason."""
+    return quarantined_quotes(read_table(spark, sf_dir, "quote_ticks"))
