@@ -24,15 +24,20 @@ def rel(ts: dt.datetime) -> float:
 
 
 def write_tables(spark, root: str, **tables: list[dict]) -> str:
-    """Write each keyword as a table of dict rows; returns a fresh folder."""
+    """Write each keyword as a table of dict rows (one file each); returns a fresh folder."""
     folder = f"{root}/{uuid.uuid4().hex}"
     for name, rows in tables.items():
-        schema = SCHEMAS[name]
-        data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
-        spark.createDataFrame(data, schema).write.parquet(f"{folder}/{name}.parquet")
+        append_rows(spark, f"{folder}/{name}.parquet", name, rows)
     return folder
 
 
+def append_rows(spark, path: str, name: str, rows: list[dict]) -> None:
+    """Append dict rows of table ``name`` to ``path`` as one more file."""
+    schema = SCHEMAS[name]
+    data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+    spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(path)
+
+
 def reading(rid, rack, temp, ts, seq, kind="temperature", arrival=None, voltage=None):
     return {"reading_id": rid, "rack_id": rack, "kind": kind,
             "temperature": temp if kind == "temperature" else None,

@@ -76,14 +76,21 @@ def stream_table(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet files of one table as a stream with its declared schema.
 
-    ``path`` is a folder that receives new files, or one file (``NAME.parquet``); a file is
-    watched through its folder with a name filter, as file streams read folders.
+    ``path`` is a folder that receives new files, or a single file, which is watched through
+    its folder with a name filter (file streams read folders).
     """
     prepare(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_file(spark, path):
         folder, _, file_name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
     return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()

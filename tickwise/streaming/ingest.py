@@ -34,14 +34,20 @@ def click_stream(spark: SparkSession, log_path: str, dedup_horizon: str = "1 hou
             .select(*CLICK_COLUMNS))
 
 
-def tick_stream(spark: SparkSession, raw_path: str, dedup_horizon: str = "10 minutes",
+def tick_stream(spark: SparkSession, raw_path: str, dedup_horizon: str | None = "10 minutes",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Clean ticks from a stream of raw quote files (replays dropped within the horizon)."""
+    """Clean ticks from a stream of raw quote files.
+
+    With ``dedup_horizon`` replays are dropped within that arrival-time horizon.  Jobs that
+    keep one tick per window pass ``None``: replays are identical and cannot change the
+    pick, and the stream then carries only the event-time watermark of the window job.
+    """
     raw = stream_table(spark, raw_path, "quote_ticks", max_files_per_trigger)
     valid = raw.where(rejection_reason(raw).isNull())
-    ticks = to_tick(valid.withWatermark("arrival_ts", dedup_horizon)
-                    .dropDuplicatesWithinWatermark(["msg_offset"]))
-    return ticks.select(*TICK_COLUMNS)
+    if dedup_horizon:
+        valid = (valid.withWatermark("arrival_ts", dedup_horizon)
+                 .dropDuplicatesWithinWatermark(["msg_offset"]))
+    return to_tick(valid).select(*TICK_COLUMNS)
 
 
 def write_partitioned_files(stream: DataFrame, path: str, checkpoint: str, partition_by: str,
