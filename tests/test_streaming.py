@@ -81,3 +81,45 @@ def test_idempotent_batches_survive_restart(spark, tmp_path):
     run_to_end(idempotent_batches(click_stream(spark, src), out, ckpt))
     assert first == 10
     assert spark.read.parquet(out).count() == 10
+
+
+def test_minute_bars_stream_differences_across_batches(spark, tmp_path):
+    start = 1769995800000 + 60_000
+    rows = [_tick(i, start + i * 7000, 10.0 + i / 100, 100 * (i + 1)) for i in range(30)]
+    folder = write_tables(spark, str(tmp_path), quote_ticks=rows[:15])
+    src = table_path(folder, "quote_ticks")
+    append_rows(spark, src, "quote_ticks", rows[15:])
+    append_rows(spark, src, "quote_ticks", [_tick(99, start + 3_600_000, 12.0, 9_999)])
+    from tickwise.streaming.stateful import minute_bars_stream
+    ticks = tick_stream(spark, src, dedup_horizon=None, max_files_per_trigger=1)
+    _to_memory(minute_bars_stream(ticks), "minute_bars_live", "append")
+    live = spark.table("minute_bars_live")
+    batch = market.stock_minute_bars(spark, folder).where(
+        F.col("window_start") < F.timestamp_millis(F.lit(start + 3_000_000)))
+    assert live.count() == batch.count() > 3
+    assert spark_rows(live) == spark_rows(batch)
+
+
+def test_minute_bars_stream_resumes_state_after_restart(spark, tmp_path):
+    from tickwise.streaming.ingest import write_partitioned_files
+    from tickwise.streaming.stateful import minute_bars_stream
+    start = 1769995800000 + 60_000
+    rows = [_tick(i, start + i * 7000, 10.0 + i / 100, 100 * (i + 1)) for i in range(30)]
+    folder = write_tables(spark, str(tmp_path), quote_ticks=rows[:15])
+    src = table_path(folder, "quote_ticks")
+    out, ckpt = f"{tmp_path}/bars", f"{tmp_path}/ckpt"
+
+    def run():
+        ticks = tick_stream(spark, src, dedup_horizon=None, max_files_per_trigger=1)
+        bars = minute_bars_stream(ticks).withColumn("day", F.col("trade_date").cast("string"))
+        run_to_end(write_partitioned_files(bars, out, ckpt, "day"))
+
+    run()
+    # The stream stops; more ticks land, then a later file closes their windows.
+    append_rows(spark, src, "quote_ticks", rows[15:])
+    append_rows(spark, src, "quote_ticks", [_tick(99, start + 3_600_000, 12.0, 9_999)])
+    run()
+    live = spark.read.parquet(out).drop("day")
+    batch = market.stock_minute_bars(spark, folder).where(
+        F.col("window_start") < F.timestamp_millis(F.lit(start + 3_000_000)))
+    assert spark_rows(live.select(*batch.columns)) == spark_rows(batch)
