@@ -21,8 +21,10 @@ from tickwise.functions.scalars import (
     PRICE, RATIO, local_date, micros_between, ratio2, ratio2_exact, trade_time, window_start,
 )
 from tickwise.operators.joins import broadcast_dimension
+from tickwise.operators.layout import upsert_rows
 from tickwise.sources.quotes import clean_ticks, quarantined_quotes, valid_ticks
 from tickwise.sources.tables import read_table
+from tickwise.sources.topics import route_by_exchange, to_messages
 
 BAR_COLUMNS = ["window_start", "source", "sec_code", "sec_name", "trade_date", "ts",
                "pre_close", "open", "high", "low", "close", "vol", "amt", "vol_day",
@@ -456,3 +458,24 @@ def quote_feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quote_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw quote messages that fail validation, one per message, with the reason."""
     return quarantined_quotes(read_table(spark, sf_dir, "quote_ticks"))
+
+
+def minute_bar_messages(spark: SparkSession, sf_dir: str, sse_topic: str = "sse_minute_bars",
+                        other_topic: str = "szse_minute_bars") -> DataFrame:
+    """Minute stock bars as topic messages: Shanghai bars to one topic, others to a second."""
+    bars = stock_minute_bars(spark, sf_dir)
+    key = F.concat_ws(":", F.col("source"), F.col("sec_code"))
+    return to_messages(bars, route_by_exchange(F.col("source"), sse_topic, other_topic), key)
+
+
+def candle_table_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily candle table after the latest trading day is computed and upserted again.
+
+    A rerun replaces the day's candles by key, so the table keeps one row per key.
+    """
+    daily = security_daily_kline(spark, sf_dir)
+    last_day = daily.agg(F.max("trade_date")).first()[0]
+    rerun = daily_candles(_ticks(spark, sf_dir, ("stock", "index"))).where(
+        F.col("trade_date") == F.lit(last_day))
+    return upsert_rows(daily, rerun, ["k_type", "source", "sec_code", "trade_date"],
+                       ["updated_at"])
