@@ -74,15 +74,6 @@ def snapshot_bars(ticks: DataFrame, size_seconds: float) -> DataFrame:
         "amt", F.lit(0).cast("bigint")).select(*BAR_COLUMNS)
 
 
-def differenced(bars: DataFrame, keys: list[str], total: str, out: str) -> DataFrame:
-    """``total`` minus the previous bar's ``total`` within ``keys`` (0 for the first)."""
-    w = Window.partitionBy(*keys).orderBy("window_start")
-    prev_exists = F.lag(F.lit(1)).over(w).isNotNull()
-    prev_total = F.lag(F.col(total)).over(w)
-    return bars.withColumn(
-        out, F.when(~prev_exists, F.lit(0).cast("bigint")).otherwise(F.col(total) - prev_total))
-
-
 def differenced_bars(ticks: DataFrame, size_seconds: float) -> DataFrame:
     """Bars whose volume and amount are day-total differences between consecutive bars."""
     bars = _as_bar(latest_per_window(ticks, size_seconds))
