@@ -20,7 +20,7 @@ from tickwise.plans.market import (
     daily_candles, differenced_bars, floating_shares, price_changes, sector_levels,
     snapshot_bars,
 )
-from tickwise.sources.quotes import valid_ticks
+from tickwise.sources.quotes import valid_rows
 from tickwise.sources.tables import read_table
 
 AS_OF = "2026-03-20 07:00:00"
@@ -43,14 +43,14 @@ def _local_day_bounds_ms(first: dt.datetime, last: dt.datetime) -> tuple[int, in
 
 def recent_ticks(spark: SparkSession, sf_dir: str, as_of: str, kinds: tuple[str, ...],
                  source: str | None = None, days: int = RECENT_DAYS) -> DataFrame:
-    """Valid ticks of the whole local days that overlap the recent range."""
+    """Valid raw rows of the whole local days that overlap the recent range."""
     end = _as_of(as_of)
     lo, hi = _local_day_bounds_ms(end - dt.timedelta(days=days), end)
     raw = read_table(spark, sf_dir, "quote_ticks").where(
         (F.col("event_ms") >= lo) & (F.col("event_ms") < hi))
     if source:
         raw = raw.where(F.col("feed") == source)
-    return valid_ticks(raw, kinds)
+    return valid_rows(raw, kinds)
 
 
 def recent(df: DataFrame, as_of: str, days: int = RECENT_DAYS) -> DataFrame:
@@ -80,8 +80,8 @@ def sector_board(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, k: int =
     The sector level of a day depends on every earlier day (its previous close), so the
     sector bars are built over the whole history and cut to the recent range afterwards.
     """
-    ticks = valid_ticks(read_table(spark, sf_dir, "quote_ticks"), ("stock",)).where(
-        F.col("source") == "sse")
+    ticks = valid_rows(read_table(spark, sf_dir, "quote_ticks"), ("stock",)).where(
+        F.col("feed") == "sse")
     bars = sector_levels(differenced_bars(ticks, 60), read_table(spark, sf_dir, "sector_members"))
     ranked = top_k(recent(bars, as_of), newest_first("trade_time", "sector_code"), k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "sector_code", "sector_name",
@@ -137,7 +137,7 @@ def volume_comparison(spark: SparkSession, sf_dir: str, as_of: str = "2026-03-20
         dt.datetime.combine(dt.date.fromisoformat(as_of), dt.time(12), dt.timezone.utc))
     raw = read_table(spark, sf_dir, "quote_ticks").where(
         (F.col("event_ms") >= lo) & (F.col("event_ms") < hi) & (F.col("feed") == source))
-    bars = differenced_bars(valid_ticks(raw, ("stock",)), 60)
+    bars = differenced_bars(valid_rows(raw, ("stock",)), 60)
     picked = bars.join(broadcast_dimension(chosen), "trade_date")
     label = local_text("window_start", "HH:mm")
     today = F.sum(F.when(F.col("trade_date") == day, F.col("vol_day")))
@@ -176,7 +176,7 @@ def intraday_series(spark: SparkSession, sf_dir: str, code: str = "699990",
                     source: str = "sse", as_of: str = AS_OF) -> DataFrame:
     """One stock's recent minute bars with positive volume."""
     ticks = recent_ticks(spark, sf_dir, as_of, ("stock",), source).where(
-        F.col("sec_code") == code)
+        F.col("security_id") == code)
     bars = recent(differenced_bars(ticks, 60), as_of)
     return bars.where(F.col("vol") > 0).select("window_start", "trade_time", "close", "vol",
                                                "amt", "vol_day")
@@ -187,7 +187,7 @@ def kline_history(spark: SparkSession, sf_dir: str, code: str = "699990", source
     """One stock's last thirty daily candles."""
     raw = read_table(spark, sf_dir, "quote_ticks").where(
         (F.col("feed") == source) & (F.col("security_id") == code))
-    daily = daily_candles(valid_ticks(raw, ("stock", "index")))
+    daily = daily_candles(valid_rows(raw, ("stock", "index")))
     last = top_k(daily, [F.col("trade_date").desc()], k)
     return last.select("trade_date", "open", "high", "low", "close", "pre_close", "vol", "amt",
                        "avg_price")
@@ -197,7 +197,7 @@ def latest_quote(spark: SparkSession, sf_dir: str, code: str = "699990", source:
                  as_of: str = AS_OF) -> DataFrame:
     """One stock's newest recent minute bar (zero or one row)."""
     ticks = recent_ticks(spark, sf_dir, as_of, ("stock",), source).where(
-        F.col("sec_code") == code)
+        F.col("security_id") == code)
     bars = recent(differenced_bars(ticks, 60), as_of)
     newest = top_k(bars, newest_first("trade_time"), 1)
     return newest.select("sec_code", "sec_name", "trade_time", "close", "pre_close", "high",
@@ -222,7 +222,7 @@ def company_profile(spark: SparkSession, sf_dir: str, code: str = "699990") -> D
 
 def turnover_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stock-days ranked by the day's maximum volume over floating shares."""
-    ticks = valid_ticks(read_table(spark, sf_dir, "quote_ticks"), ("stock",))
+    ticks = valid_rows(read_table(spark, sf_dir, "quote_ticks"), ("stock",))
     bars = differenced_bars(ticks, 60)
     shares = broadcast_dimension(floating_shares(read_table(spark, sf_dir, "sector_members")))
     days = (bars.groupBy("source", "sec_code", "trade_date")
@@ -239,7 +239,7 @@ def turnover_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_extremes(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """Per stock and day, extremes of price and day totals; the first ten by code."""
-    bars = differenced_bars(valid_ticks(read_table(spark, sf_dir, "quote_ticks"), ("stock",)), 60)
+    bars = differenced_bars(valid_rows(read_table(spark, sf_dir, "quote_ticks"), ("stock",)), 60)
     agg = (bars.groupBy("source", "sec_code", "trade_date")
            .agg(F.max("high").alias("max_high"), F.min("low").alias("min_low"),
                 F.max("vol_day").alias("max_vol_day"), F.min("vol_day").alias("min_vol_day"),
@@ -251,4 +251,4 @@ def daily_extremes(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
 
 def second_bar_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five-second stock bars, the input of the keyed snapshot store."""
-    return snapshot_bars(valid_ticks(read_table(spark, sf_dir, "quote_ticks"), ("stock",)), 5)
+    return snapshot_bars(valid_rows(read_table(spark, sf_dir, "quote_ticks"), ("stock",)), 5)

@@ -18,11 +18,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.scalars import (
-    PRICE, RATIO, local_date, micros_between, ratio2, ratio2_exact, trade_time, window_start,
+    LOCAL_OFFSET_HOURS, PRICE, RATIO, local_date, micros_between, ratio2, ratio2_exact,
+    trade_time, window_start,
 )
 from tickwise.operators.joins import broadcast_dimension
 from tickwise.operators.layout import upsert_rows
-from tickwise.sources.quotes import clean_ticks, quarantined_quotes, valid_ticks
+from tickwise.sources.quotes import (
+    clean_ticks, quarantined_quotes, to_tick, valid_rows, valid_ticks,
+)
 from tickwise.sources.tables import read_table
 from tickwise.sources.topics import route_by_exchange, to_messages
 
@@ -46,13 +49,38 @@ SNAPSHOT_FIELDS = ["sec_name", "ts", "pre_close", "open", "high", "low", "price"
                    "amt_day"]
 
 
+RAW_SNAPSHOT_FIELDS = ["msg_offset", "md_stream_id", "symbol", "trade_volume",
+                       "total_value_traded", "pre_close_px", "open_price", "high_price",
+                       "low_price", "trade_price", "event_ms"]
+
+
+def _is_raw(rows: DataFrame) -> bool:
+    return "event_ms" in rows.columns
+
+
+def _pick_raw(rows: DataFrame, name: str, group: Column) -> DataFrame:
+    """The latest raw snapshot per (feed, security, ``group``), converted after the pick."""
+    order = F.struct(F.col("event_ms"), (-F.col("msg_offset")).alias("neg_offset"))
+    picked = (rows.groupBy(F.col("feed"), F.col("security_id"), group.alias(name))
+              .agg(F.max_by(F.struct(*RAW_SNAPSHOT_FIELDS), order).alias("r")))
+    return to_tick(picked.select("feed", "security_id", name, "r.*"), keep=(name,))
+
+
 def latest_per_window(ticks: DataFrame, size_seconds: float,
                       keys: tuple[str, ...] = ("source", "sec_code")) -> DataFrame:
     """The latest tick of every (keys, window): one row per window holding a tick.
 
-    Only the snapshot fields travel through the aggregate; the trading day is derived
-    from the picked tick's time afterwards.
+    ``ticks`` are clean ticks or valid raw rows (:func:`valid_rows`).  Raw rows are picked
+    first and converted afterwards, so decimal casts and text trimming run once per window
+    instead of once per tick.  Only the snapshot fields travel through the aggregate; the
+    trading day is derived from the picked tick's time.
     """
+    if _is_raw(ticks) and keys == ("source", "sec_code"):
+        size_ms = int(round(size_seconds * 1000))
+        wms = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size_ms))
+        picked = _pick_raw(ticks, "_wms", wms)
+        return picked.select(F.timestamp_millis("_wms").alias("window_start"), *keys,
+                             *SNAPSHOT_FIELDS, "trade_date")
     picked = (ticks.withColumn("window_start", window_start("ts", size_seconds))
               .groupBy(*keys, "window_start")
               .agg(F.max_by(F.struct(*SNAPSHOT_FIELDS), latest_key()).alias("t")))
@@ -97,24 +125,28 @@ def _ticks(spark: SparkSession, sf_dir: str, kinds: tuple[str, ...]) -> DataFram
     return valid_ticks(read_table(spark, sf_dir, "quote_ticks"), kinds)
 
 
+def _rows(spark: SparkSession, sf_dir: str, kinds: tuple[str, ...]) -> DataFrame:
+    return valid_rows(read_table(spark, sf_dir, "quote_ticks"), kinds)
+
+
 def stock_second_bars(spark: SparkSession, sf_dir: str, size_seconds: float = 5) -> DataFrame:
     """Five-second stock bars: the latest snapshot of each window, zero bar volume."""
-    return snapshot_bars(_ticks(spark, sf_dir, ("stock",)), size_seconds)
+    return snapshot_bars(_rows(spark, sf_dir, ("stock",)), size_seconds)
 
 
 def index_second_bars(spark: SparkSession, sf_dir: str, size_seconds: float = 5) -> DataFrame:
     """Five-second index bars: the latest snapshot of each window, zero bar volume."""
-    return snapshot_bars(_ticks(spark, sf_dir, ("index",)), size_seconds)
+    return snapshot_bars(_rows(spark, sf_dir, ("index",)), size_seconds)
 
 
 def stock_minute_bars(spark: SparkSession, sf_dir: str, size_seconds: float = 60) -> DataFrame:
     """One-minute stock bars with differenced volume and amount: the shared bar table."""
-    return differenced_bars(_ticks(spark, sf_dir, ("stock",)), size_seconds)
+    return differenced_bars(_rows(spark, sf_dir, ("stock",)), size_seconds)
 
 
 def index_minute_bars(spark: SparkSession, sf_dir: str, size_seconds: float = 60) -> DataFrame:
     """One-minute index bars with differenced volume and amount."""
-    return differenced_bars(_ticks(spark, sf_dir, ("index",)), size_seconds)
+    return differenced_bars(_rows(spark, sf_dir, ("index",)), size_seconds)
 
 
 def price_changes(ticks: DataFrame, size_seconds: float = 60) -> DataFrame:
@@ -131,7 +163,7 @@ def price_changes(ticks: DataFrame, size_seconds: float = 60) -> DataFrame:
 
 def stock_price_change(spark: SparkSession, sf_dir: str, size_seconds: float = 60) -> DataFrame:
     """Per stock and minute: change, change ratio and amplitude against the previous close."""
-    return price_changes(_ticks(spark, sf_dir, ("stock",)), size_seconds)
+    return price_changes(_rows(spark, sf_dir, ("stock",)), size_seconds)
 
 
 # ---------------------------------------------------------------------------------------
@@ -224,9 +256,9 @@ def _level_expr(pre_close: Column, cap: Column, base_cap: Column) -> Column:
 
 
 def sector_bars(spark: SparkSession, sf_dir: str, size_seconds: float) -> DataFrame:
-    ticks = valid_ticks(read_table(spark, sf_dir, "quote_ticks"), ("stock",)).where(
-        F.col("source") == "sse")
-    stock_bars = differenced_bars(ticks, size_seconds)
+    rows = valid_rows(read_table(spark, sf_dir, "quote_ticks"), ("stock",)).where(
+        F.col("feed") == "sse")
+    stock_bars = differenced_bars(rows, size_seconds)
     members = read_table(spark, sf_dir, "sector_members")
     return sector_levels(stock_bars, members).select(*SECTOR_BAR_COLUMNS)
 
@@ -257,11 +289,16 @@ def avg_price(amt: Column, vol: Column) -> Column:
 
 def daily_candles(ticks: DataFrame) -> DataFrame:
     """One candle per security and trading day from the day's latest tick."""
-    payload = [c for c in ticks.columns if c not in ("source", "sec_code", "trade_date")]
-    day = (ticks.groupBy("source", "sec_code", "trade_date")
-           .agg(F.max_by(F.struct(*payload), latest_key()).alias("t"))
-           .select("source", "sec_code", "trade_date", "t.*"))
-    return day.select(
+    if _is_raw(ticks):
+        day = F.floor((F.col("event_ms") + F.lit(LOCAL_OFFSET_HOURS * 3_600_000))
+                      / F.lit(86_400_000))
+        day_rows = _pick_raw(ticks, "_day", day).drop("_day")
+    else:
+        payload = [c for c in ticks.columns if c not in ("source", "sec_code", "trade_date")]
+        day_rows = (ticks.groupBy("source", "sec_code", "trade_date")
+                    .agg(F.max_by(F.struct(*payload), latest_key()).alias("t"))
+                    .select("source", "sec_code", "trade_date", "t.*"))
+    return day_rows.select(
         F.lit("day").alias("k_type"), "source", "sec_code", "kind", "trade_date", "sec_name",
         "pre_close", "open", "high", "low", F.col("price").alias("close"),
         avg_price(F.col("amt_day"), F.col("vol_day")).alias("avg_price"),
@@ -271,7 +308,7 @@ def daily_candles(ticks: DataFrame) -> DataFrame:
 
 def security_daily_kline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily candles per stock and index from the day's latest valid snapshot."""
-    return daily_candles(_ticks(spark, sf_dir, ("stock", "index")))
+    return daily_candles(_rows(spark, sf_dir, ("stock", "index")))
 
 
 def sector_daily_candles(sector_bars_df: DataFrame) -> DataFrame:

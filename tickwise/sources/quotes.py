@@ -67,8 +67,8 @@ def rejection_reason(raw: DataFrame, open_time: str = "09:30", close_time: str =
             .otherwise(F.lit(None).cast("string")))
 
 
-def to_tick(raw: DataFrame) -> DataFrame:
-    """Map raw feed fields onto the tick schema (no filtering)."""
+def to_tick(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Map raw feed fields onto the tick schema (no filtering); ``keep`` passes columns on."""
     ts = F.timestamp_millis(F.col("event_ms"))
     kind = (F.when(F.col("md_stream_id").isin(*STOCK_STREAMS), "stock")
             .when(F.col("md_stream_id").isin(*INDEX_STREAMS), "index")
@@ -88,6 +88,7 @@ def to_tick(raw: DataFrame) -> DataFrame:
         F.col("trade_price").cast(PRICE).alias("price"),
         F.col("trade_volume").alias("vol_day"),
         F.col("total_value_traded").alias("amt_day"),
+        *keep,
     )
 
 
@@ -106,6 +107,20 @@ def valid_ticks(raw: DataFrame, kinds: tuple[str, ...] | None = None,
     return ticks
 
 
+def valid_rows(raw: DataFrame, kinds: tuple[str, ...] | None = None,
+                open_time: str = "09:30", close_time: str = "15:00") -> DataFrame:
+    """Valid in-session raw rows of the given kinds, still in feed fields.
+
+    Jobs that keep one snapshot per window aggregate these and convert only the picked
+    rows, so the per-tick work is the filter alone.
+    """
+    kept = raw.where(is_valid(open_time, close_time))
+    if kinds:
+        streams = [s for k in kinds for s in KIND_STREAMS.get(k, ())]
+        kept = kept.where(F.col("md_stream_id").isin(*streams))
+    return kept
+
+
 def clean_ticks(raw: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """One valid tick per message: the clean tick table."""
     return valid_ticks(raw, kinds).dropDuplicates(["msg_offset"])
