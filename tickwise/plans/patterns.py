@@ -79,13 +79,15 @@ def abusive_messages(spark: SparkSession, sf_dir: str, flag: str = "TMD", n: int
 
 
 def _numbered_with_sums(rows: DataFrame, key: str, order: list[str], amount: str) -> DataFrame:
-    """Positions plus running sums of a value (and of its non-null count) per key."""
-    numbered = positions(rows, key, order, "pos")
-    return global_running(
-        numbered, [F.col(c) for c in order],
-        [(F.coalesce(F.col(amount), F.lit(0.0)), "sum", "csum"),
+    """Positions plus running sums of a value (and of its non-null count) per key, in one
+    range-blocked pass."""
+    out = global_running(
+        rows, [F.col(c) for c in order],
+        [(F.lit(1).cast("bigint"), "sum", "pos"),
+         (F.coalesce(F.col(amount), F.lit(0.0)), "sum", "csum"),
          (F.col(amount).isNotNull().cast("bigint"), "sum", "ccount")],
         partition=[key])
+    return out.withColumn("pos", F.col("pos").cast("int"))
 
 
 def frequent_trading(spark: SparkSession, sf_dir: str, n: int = 5,
@@ -164,9 +166,10 @@ def login_failure_runs(spark: SparkSession, sf_dir: str, stop_attempts: int = 8)
 def _loop_frame(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Account rows with search and trade counters, plus search and trade indexes."""
     rows = events(spark, sf_dir).select("event_id", "account_id", "kind", "status", "ts", "seq")
-    rows = positions(rows, "account_id", ORDER, "pos")
-    rows = running_count(rows, "account_id", ORDER, F.col("kind") == "search", "n_search")
-    rows = running_count(rows, "account_id", ORDER, F.col("kind") == "trade", "n_trade")
+    counters = [(F.lit(1).cast("bigint"), "sum", "pos"),
+                ((F.col("kind") == "search").cast("bigint"), "sum", "n_search"),
+                ((F.col("kind") == "trade").cast("bigint"), "sum", "n_trade")]
+    rows = global_running(rows, [F.col(c) for c in ORDER], counters, partition=["account_id"])
     searches = rows.where(F.col("kind") == "search").select(
         "account_id", F.col("n_search").alias("sidx"), F.col("pos").alias("spos"),
         F.col("event_id").alias("search_id"), F.col("n_trade").alias("trades_before"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.scalars import add_seconds
 from tickwise.operators import joins
 from tickwise.operators.lateness import classify_late
-from tickwise.operators.ranking import global_row_number, global_running
+from tickwise.operators.ranking import global_running
 from tickwise.operators.windows import (
     ordered_list, sessions, slice_end, sliding, tumbling, window_boundaries,
 )
@@ -87,9 +87,10 @@ def session_windows(spark: SparkSession, sf_dir: str, gap_seconds: float = 2,
 def count_window(spark: SparkSession, sf_dir: str, n: int = 2) -> DataFrame:
     """At every n-th reading of a rack (arrival order), the sum of all its readings so far."""
     t = temperatures(spark, sf_dir)
-    sums = global_running(t, [F.col("seq")], [(F.col("temperature"), "sum", "sum_temp")],
-                          partition=["rack_id"])
-    numbered = global_row_number(sums, [F.col("seq")], out="position", partition=["rack_id"])
+    numbered = global_running(t, [F.col("seq")],
+                              [(F.col("temperature"), "sum", "sum_temp"),
+                               (F.lit(1).cast("bigint"), "sum", "position")],
+                              partition=["rack_id"])
     hits = numbered.where(F.col("position") % n == 0)
     return hits.select("rack_id", F.col("position").cast("bigint").alias("position"),
                        "reading_id", "sum_temp")
