@@ -123,3 +123,48 @@ def test_minute_bars_stream_resumes_state_after_restart(spark, tmp_path):
     batch = market.stock_minute_bars(spark, folder).where(
         F.col("window_start") < F.timestamp_millis(F.lit(start + 3_000_000)))
     assert spark_rows(live.select(*batch.columns)) == spark_rows(batch)
+
+
+def _order(oid, user, status, seconds):
+    # Made-up order events.
+    return {"order_id": oid, "user_id": user, "status": status, "amount": 9.5, "ts": at(seconds)}
+
+
+def test_order_timeout_stream_equals_batch(spark, tmp_path):
+    rows = [_order("o1", 1, "create", 0), _order("o1", 1, "pay", 300),        # paid
+            _order("o2", 2, "create", 10), _order("o2", 2, "pay", 910),       # exactly 15 min
+            _order("o3", 3, "create", 20),                                    # never paid
+            _order("o4", 4, "pay", 30),                                       # no creation
+            _order("o5", 5, "pay", 40), _order("o5", 5, "create", 35),        # pay listed first
+            _order("o1", 1, "create", 0)]                                     # a repeated row
+    folder = write_tables(spark, str(tmp_path), order_events=rows)
+    src = table_path(folder, "order_events")
+    append_rows(spark, src, "order_events", [_order("late", 9, "create", 7200)])  # moves time on
+    from tickwise.plans import patterns
+    from tickwise.streaming.stateful import order_timeout_stream
+    events = stream_table(spark, src, "order_events", max_files_per_trigger=1)
+    _to_memory(order_timeout_stream(events), "orders_live", "append")
+    live = spark.table("orders_live").where(F.col("order_id") != "late")
+    batch = patterns.order_timeout(spark, folder).where(F.col("order_id") != "late")
+    assert spark_rows(live) == spark_rows(batch)
+
+
+def test_watermarked_stream_drops_the_same_late_reading(spark, tmp_path):
+    from tables import reading
+    from tickwise.plans import racks
+    from tickwise.streaming.aggregates import watermarked_window_agg_stream
+    first = [reading(i, 1 + i % 2, 20.0 + i, 10 + i, i) for i in range(20)]
+    second = [reading(101, 2, 50.0, 31, 101), reading(102, 1, 51.0, 32, 102)]
+    # Spark drops a reading once it is late against the watermark of two batches before,
+    # so the clearly late reading comes a batch after the watermark moved past its window.
+    third = [reading(100, 1, 99.0, 12, 100)]
+    closing = [reading(200, 3, 1.0, 500, 200)]
+    folder = write_tables(spark, str(tmp_path), rack_readings=first)
+    src = table_path(folder, "rack_readings")
+    for rows in (second, third, closing):
+        append_rows(spark, src, "rack_readings", rows)
+    events = stream_table(spark, src, "rack_readings", max_files_per_trigger=1)
+    _to_memory(watermarked_window_agg_stream(events), "wm_live", "append")
+    live = spark.table("wm_live")
+    batch = racks.watermarked_window_agg(spark, folder).where(F.col("rack_id") != 3)
+    assert spark_rows(live) == spark_rows(batch)

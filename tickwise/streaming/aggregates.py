@@ -42,3 +42,20 @@ def word_count_stream(messages: DataFrame) -> DataFrame:
     """Word counts of a stream of account events (messages only), as an updating result."""
     texts = messages.where((F.col("kind") == "message") & F.col("detail").isNotNull())
     return word_counts(texts)
+
+
+def watermarked_window_agg_stream(readings: DataFrame, size: str = "5 seconds",
+                                  delay: str = "2 seconds") -> DataFrame:
+    """Rack windows of a reading stream; readings behind the watermark are dropped.
+
+    The watermark advances once per micro-batch (the largest event time seen minus the
+    delay).  Spark filters late readings against the watermark of the batch before the
+    current one, so a reading in the batch right after the watermark moved past its window
+    is still counted; the batch job drops every reading that arrives after its window
+    closed.
+    """
+    temps = readings.where(F.col("kind") == "temperature")
+    agg = (temps.withWatermark("ts", delay)
+           .groupBy("rack_id", F.window("ts", size).alias("w"))
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("sum_temp")))
+    return agg.select("rack_id", F.col("w.start").alias("window_start"), "n", "sum_temp")

@@ -14,7 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from tickwise.plans.market import BAR_COLUMNS
 from tickwise.streaming.aggregates import snapshot_bars_stream
@@ -72,3 +74,89 @@ def minute_bars_stream(ticks: DataFrame, size: str = "1 minute",
     return (bars.groupBy("source", "sec_code")
             .transformWithStateInPandas(DayTotalDifferencer(), schema, "Append", "None")
             .select(*[F.col(c) for c in BAR_COLUMNS]))
+
+
+ORDER_OUTPUT = StructType([
+    StructField("order_id", StringType()), StructField("user_id", LongType()),
+    StructField("create_ts", TimestampType()), StructField("pay_ts", TimestampType()),
+    StructField("timeout_ts", TimestampType()), StructField("status", StringType())])
+
+ORDER_STATE = StructType([StructField("create_ms", LongType()), StructField("user_id", LongType()),
+                          StructField("first_pay_ms", LongType()),
+                          StructField("decided", BooleanType())])
+
+
+def _ms(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1_000_000)
+
+
+def _ts(ms: int | None):
+    return None if ms is None else pd.Timestamp(ms, unit="ms")
+
+
+class OrderTimeoutProcessor(StatefulProcessor):
+    """Per order: paid when a payment comes within the limit, else a timeout from a timer.
+
+    The create row sets an event-time timer at ``create + within``; a payment before it
+    decides the order as paid and cancels the timer; the timer firing (the watermark passing
+    the limit) decides it as timed out.  Payments seen before their creation are kept, so
+    arrival order does not matter while the watermark has not passed them.
+    """
+
+    def __init__(self, within_ms: int) -> None:
+        self.within_ms = within_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("order", ORDER_STATE)
+
+    def _row(self, order_id, create_ms, user_id, pay_ms, status) -> pd.DataFrame:
+        timeout = None if status == "paid" else create_ms + self.within_ms
+        return pd.DataFrame({"order_id": [order_id], "user_id": [user_id],
+                             "create_ts": [_ts(create_ms)], "pay_ts": [_ts(pay_ms)],
+                             "timeout_ts": [_ts(timeout)], "status": [status]})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        order_id = key[0]
+        create_ms, user_id, first_pay, decided = (
+            self.state.get() if self.state.exists() else (None, None, None, False))
+        if decided:
+            return
+        events = pd.concat(list(rows), ignore_index=True).sort_values(["ts", "status"])
+        for status, ts, uid in zip(events["status"], events["ts"], events["user_id"]):
+            ms = _ms(ts)
+            if status == "create" and (create_ms is None or ms < create_ms):
+                if create_ms is not None:
+                    self.handle.deleteTimer(create_ms + self.within_ms)
+                create_ms, user_id = ms, int(uid)
+                self.handle.registerTimer(create_ms + self.within_ms)
+            elif status == "pay" and (first_pay is None or ms < first_pay):
+                first_pay = ms
+        if create_ms is not None and first_pay is not None and first_pay >= create_ms \
+                and first_pay - create_ms < self.within_ms:
+            self.handle.deleteTimer(create_ms + self.within_ms)
+            self.state.update((create_ms, user_id, first_pay, True))
+            yield self._row(order_id, create_ms, user_id, first_pay, "paid")
+            return
+        self.state.update((create_ms, user_id, first_pay, False))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        create_ms, user_id, _, decided = self.state.get()
+        if not decided:
+            self.state.update((create_ms, user_id, None, True))
+            yield self._row(key[0], create_ms, user_id, None, "timeout")
+
+    def close(self) -> None:
+        pass
+
+
+def order_timeout_stream(orders: DataFrame, within_minutes: float = 15,
+                         disorder: str = "1 minute") -> DataFrame:
+    """Paid or timed-out orders from a stream of order events (event-time timers)."""
+    spark = orders.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    events = orders.select("order_id", "user_id", "status", "ts").withWatermark("ts", disorder)
+    return (events.groupBy("order_id")
+            .transformWithStateInPandas(OrderTimeoutProcessor(int(within_minutes * 60_000)),
+                                        ORDER_OUTPUT, "Append", "EventTime"))
