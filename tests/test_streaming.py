@@ -168,3 +168,25 @@ def test_watermarked_stream_drops_the_same_late_reading(spark, tmp_path):
     live = spark.table("wm_live")
     batch = racks.watermarked_window_agg(spark, folder).where(F.col("rack_id") != 3)
     assert spark_rows(live) == spark_rows(batch)
+
+
+def test_quote_pipeline_matches_batch_jobs(spark, data_root, tmp_path):
+    from tickwise.streaming.pipeline import start_quote_pipeline
+    folder = f"{data_root}/sf0.001"
+    src = table_path(folder, "quote_ticks")
+    out, ckpt = f"{tmp_path}/out", f"{tmp_path}/ckpt"
+    start_quote_pipeline(spark, src, out, ckpt).run_to_end()
+    ticks = spark.read.parquet(f"{out}/ticks")
+    batch_ticks = market.quote_feed_ingest(spark, folder)
+    assert spark_rows(ticks.select(*batch_ticks.columns)) == spark_rows(batch_ticks)
+    assert spark.read.parquet(f"{out}/rejects").count() == market.quote_rejects(spark, folder).count()
+    bars = spark.read.parquet(f"{out}/minute_bars")
+    batch_bars = market.stock_minute_bars(spark, folder)
+    # One input file is one micro-batch: every closed window is emitted exactly once and
+    # equals the batch bar; only windows of the last allowance stay open.
+    got = spark_rows(bars.select(*batch_bars.columns))
+    assert got and not got - spark_rows(batch_bars)
+    assert batch_bars.count() - len(got) <= 2
+    # A restart with no new input adds nothing.
+    start_quote_pipeline(spark, src, out, ckpt).run_to_end()
+    assert spark.read.parquet(f"{out}/ticks").count() == batch_ticks.count()

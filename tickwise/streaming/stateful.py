@@ -70,7 +70,9 @@ def minute_bars_stream(ticks: DataFrame, size: str = "1 minute",
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     bars = snapshot_bars_stream(ticks, size, allowance)
-    schema = bars.select(*BAR_COLUMNS).schema
+    # Differences are null when a day total is missing, so every output field is nullable.
+    schema = StructType([StructField(f.name, f.dataType, True)
+                         for f in bars.select(*BAR_COLUMNS).schema.fields])
     return (bars.groupBy("source", "sec_code")
             .transformWithStateInPandas(DayTotalDifferencer(), schema, "Append", "None")
             .select(*[F.col(c) for c in BAR_COLUMNS]))
