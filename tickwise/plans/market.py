@@ -26,6 +26,7 @@ from tickwise.operators.layout import upsert_rows
 from tickwise.sources.quotes import (
     clean_ticks, quarantined_quotes, to_tick, valid_rows, valid_ticks,
 )
+from tickwise.session import ensure_checkpoint_dir
 from tickwise.sources.tables import read_table
 from tickwise.sources.topics import route_by_exchange, to_messages
 
@@ -204,6 +205,11 @@ def sector_levels(stock_bars: DataFrame, members: DataFrame,
                        F.sum("vol_day").alias("vol_day"),
                        F.sum("amt_day").alias("amt_day")))
 
+    # The per-window table feeds both the day-end recurrence and the bars; it is small
+    # (sectors x windows), so it is checkpointed once instead of aggregating ticks twice.
+    ensure_checkpoint_dir(per_window.sparkSession)
+    per_window = per_window.checkpoint(eager=True)
+
     # Day-end capitalisation per sector and day, then the previous-close recurrence.
     day_end = (per_window.groupBy("sector_code", "trade_date")
                .agg(F.max_by("cap_close", "window_start").alias("cap_close"),
