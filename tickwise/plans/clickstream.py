@@ -76,10 +76,13 @@ def cumulative_users(click_rows: DataFrame, bucket_seconds: float = 600) -> Data
     New users per bucket are then summed in bucket order; the bucket table has one row per
     ten minutes of history, so its running sum is small.
     """
-    with_bucket = click_rows.withColumn("bucket", window_start("ts", bucket_seconds))
-    first = with_bucket.groupBy("user_id").agg(F.min("bucket").alias("bucket"))
+    pairs = (click_rows.select("user_id", window_start("ts", bucket_seconds).alias("bucket"))
+             .distinct())
+    # Both branches start from the same distinct (user, bucket) exchange, which Spark
+    # computes once and reuses.
+    first = pairs.groupBy("user_id").agg(F.min("bucket").alias("bucket"))
     new_users = first.groupBy("bucket").agg(F.count(F.lit(1)).alias("new_users"))
-    buckets = with_bucket.select("bucket").distinct()
+    buckets = pairs.select("bucket").distinct()
     merged = buckets.join(new_users, "bucket", "left").fillna(0, ["new_users"])
     w = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return merged.select("bucket", F.sum("new_users").over(w).alias("uv"))

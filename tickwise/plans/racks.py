@@ -22,17 +22,22 @@ from tickwise.operators.windows import (
 from tickwise.sources.tables import read_table
 
 
-def all_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Readings, one row per reading id (copies delivered twice are identical)."""
-    return read_table(spark, sf_dir, "rack_readings").dropDuplicates(["reading_id"])
+def readings_of(spark: SparkSession, sf_dir: str, kind: str) -> DataFrame:
+    """Readings of one kind, one row per reading id.
+
+    The kind filter runs before the de-duplication (copies of a reading are identical, so
+    they share its kind): it reaches the Parquet scan and only that kind is shuffled.
+    """
+    raw = read_table(spark, sf_dir, "rack_readings").where(F.col("kind") == kind)
+    return raw.dropDuplicates(["reading_id"])
 
 
 def temperatures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return all_readings(spark, sf_dir).where(F.col("kind") == "temperature")
+    return readings_of(spark, sf_dir, "temperature")
 
 
 def powers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return all_readings(spark, sf_dir).where(F.col("kind") == "power")
+    return readings_of(spark, sf_dir, "power")
 
 
 def tumbling_window_agg(spark: SparkSession, sf_dir: str, size_seconds: float = 5,
@@ -377,23 +382,35 @@ def select_branch(tagged: DataFrame, branch: str) -> DataFrame:
 
 
 def reading_union(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Temperature and power readings merged into one stream, repeated rows kept."""
+    """Temperature and power readings merged into one stream, repeated rows kept.
+
+    Both inputs live in one table here, so the merge is one scan that keeps either kind;
+    for inputs from separate sources, :func:`merge_streams` unions them by name.
+    """
     raw = read_table(spark, sf_dir, "rack_readings")
     cols = ["reading_id", "rack_id", "kind", "temperature", "voltage", "ts"]
-    t = raw.where(F.col("kind") == "temperature").select(*cols)
-    p = raw.where(F.col("kind") == "power").select(*cols)
-    return t.unionByName(p)
+    return raw.where(F.col("kind").isin("temperature", "power")).select(*cols)
+
+
+def merge_streams(*inputs: DataFrame) -> DataFrame:
+    """Same-shaped inputs merged, duplicates kept (a union by column name)."""
+    out = inputs[0]
+    for df in inputs[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 def reading_connect(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Temperature and power streams of different shape mapped into one measure stream."""
-    raw = read_table(spark, sf_dir, "rack_readings")
-    t = raw.where(F.col("kind") == "temperature").select("reading_id", "rack_id",
-                                                         "temperature", "ts")
-    p = raw.where(F.col("kind") == "power").select("reading_id", "rack_id", "voltage", "ts")
-    tm = t.select("reading_id", "rack_id", F.lit("temperature").alias("measure"),
-                  F.col("temperature").alias("value"), "ts")
-    pm = p.select("reading_id", "rack_id", F.lit("voltage").alias("measure"),
-                  F.col("voltage").alias("value"), "ts")
-    return tm.unionByName(pm)
+    """Temperature and power readings of different shape mapped into one measure stream.
 
+    Each kind goes through its own mapping (temperature to its value, power to its
+    voltage); both come from one scan of the shared table.
+    """
+    raw = read_table(spark, sf_dir, "rack_readings").where(
+        F.col("kind").isin("temperature", "power"))
+    is_temp = F.col("kind") == "temperature"
+    return raw.select(
+        "reading_id", "rack_id",
+        F.when(is_temp, F.lit("temperature")).otherwise(F.lit("voltage")).alias("measure"),
+        F.when(is_temp, F.col("temperature")).otherwise(F.col("voltage")).alias("value"),
+        "ts")
