@@ -190,3 +190,24 @@ def test_quote_pipeline_matches_batch_jobs(spark, data_root, tmp_path):
     # A restart with no new input adds nothing.
     start_quote_pipeline(spark, src, out, ckpt).run_to_end()
     assert spark.read.parquet(f"{out}/ticks").count() == batch_ticks.count()
+
+
+def test_buys_per_hour_stream_equals_batch_for_ordered_clicks(spark, tmp_path):
+    from tickwise.streaming.aggregates import buys_per_hour_stream
+
+    def click(offset, minute, behavior):
+        # Made-up click messages, in event-time order.
+        payload = ('{"user_id": "7", "item_id": "1", "category_id": "2", '
+                   '"behavior": "%s", "ts": "2026-02-02T%02d:%02d:00Z"}'
+                   % (behavior, minute // 60, minute % 60))
+        return {"kafka_partition": 0, "kafka_offset": offset, "kafka_ts": at(minute * 60),
+                "topic": "t", "payload": payload}
+
+    rows = [click(i, i * 7, "buy" if i % 3 else "pv") for i in range(40)]
+    folder = write_tables(spark, str(tmp_path), behavior_log=rows)
+    src = table_path(folder, "behavior_log")
+    append_rows(spark, src, "behavior_log", [click(99, 23 * 60, "pv")])   # closes the hours
+    stream = click_stream(spark, src, "5 seconds", max_files_per_trigger=1, time_column="ts")
+    _to_memory(buys_per_hour_stream(stream), "hourly_live", "append")
+    assert spark_rows(spark.table("hourly_live")) == spark_rows(
+        clickstream.buys_per_hour(spark, folder))

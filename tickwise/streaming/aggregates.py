@@ -59,3 +59,16 @@ def watermarked_window_agg_stream(readings: DataFrame, size: str = "5 seconds",
            .groupBy("rack_id", F.window("ts", size).alias("w"))
            .agg(F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("sum_temp")))
     return agg.select("rack_id", F.col("w.start").alias("window_start"), "n", "sum_temp")
+
+
+def buys_per_hour_stream(clicks: DataFrame) -> DataFrame:
+    """Buys per one-hour window of a click stream, appended once each window closes.
+
+    ``clicks`` carry an event-time watermark on ``ts`` (see ``click_stream`` with
+    ``time_column="ts"``); clicks behind it may be dropped, while the batch job counts all.
+    """
+    buys = clicks.where(F.col("behavior") == "buy")
+    hourly = buys.groupBy(F.window("ts", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return hourly.select(F.col("w.start").alias("window_start"),
+                         F.hour("w.start").alias("hour_of_day"), "n")

@@ -25,11 +25,17 @@ from tickwise.sources.tables import stream_table
 
 
 def click_stream(spark: SparkSession, log_path: str, dedup_horizon: str = "1 hour",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Clean clicks from a stream of raw log files (replays dropped within the horizon)."""
+                 max_files_per_trigger: int | None = None,
+                 time_column: str = "kafka_ts") -> DataFrame:
+    """Clean clicks from a stream of raw log files (replays dropped within the horizon).
+
+    The watermark is set on ``time_column``: arrival time for landing jobs, or the event
+    time ``ts`` (with the disorder allowance as horizon) for event-time windows, which
+    then reuse it.
+    """
     log = stream_table(spark, log_path, "behavior_log", max_files_per_trigger)
     parsed = parse_clicks(log).where(F.col("reason").isNull())
-    return (parsed.withWatermark("kafka_ts", dedup_horizon)
+    return (parsed.withWatermark(time_column, dedup_horizon)
             .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
             .select(*CLICK_COLUMNS))
 
