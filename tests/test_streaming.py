@@ -211,3 +211,23 @@ def test_buys_per_hour_stream_equals_batch_for_ordered_clicks(spark, tmp_path):
     _to_memory(buys_per_hour_stream(stream), "hourly_live", "append")
     assert spark_rows(spark.table("hourly_live")) == spark_rows(
         clickstream.buys_per_hour(spark, folder))
+
+
+def test_change_alert_stream_equals_batch(spark, tmp_path):
+    from tickwise.streaming.stateful import change_alert_stream
+    start = 1769995800000 + 60_000
+    prices = [10.0, 10.7, 10.8, 10.1, 9.3, 9.4, 10.6, 10.0, 10.9, 10.9]
+    rows = [_tick(i, start + i * 20_000, p, 100 * (i + 1)) for i, p in enumerate(prices)]
+    rows[3], rows[4] = rows[4], rows[3]          # a row listed out of event order
+    folder = write_tables(spark, str(tmp_path), quote_ticks=rows[:6])
+    src = table_path(folder, "quote_ticks")
+    append_rows(spark, src, "quote_ticks", rows[6:])
+    # Later files move the watermark on; timers fire in the batch after it passes them.
+    append_rows(spark, src, "quote_ticks", [_tick(98, start + 3_600_000, 10.0, 9_998)])
+    append_rows(spark, src, "quote_ticks", [_tick(99, start + 7_200_000, 10.0, 9_999)])
+    ticks = tick_stream(spark, src, dedup_horizon=None, max_files_per_trigger=1)
+    _to_memory(change_alert_stream(ticks), "alerts_live", "append")
+    live = spark.table("alerts_live")
+    batch = market.change_alert(spark, folder)
+    assert batch.count() > 0
+    assert spark_rows(live) == spark_rows(batch)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (
-    BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampType,
+    BooleanType, DateType, DecimalType, LongType, StringType, StructField, StructType,
+    TimestampType,
 )
 
 from tickwise.plans.market import BAR_COLUMNS
@@ -162,3 +163,90 @@ def order_timeout_stream(orders: DataFrame, within_minutes: float = 15,
     return (events.groupBy("order_id")
             .transformWithStateInPandas(OrderTimeoutProcessor(int(within_minutes * 60_000)),
                                         ORDER_OUTPUT, "Append", "EventTime"))
+
+
+ALERT_OUTPUT = StructType([
+    StructField("msg_offset", LongType()), StructField("first_offset", LongType()),
+    StructField("source", StringType()), StructField("sec_code", StringType()),
+    StructField("ts", TimestampType()), StructField("increase", DecimalType(18, 2))])
+
+PENDING_FLAG = StructType([StructField("ts_ms", LongType()), StructField("msg_offset", LongType()),
+                           StructField("increase", DecimalType(18, 2))])
+LAST_FLAG = StructType([StructField("ts_ms", LongType()), StructField("msg_offset", LongType())])
+
+
+class RepeatedFlagProcessor(StatefulProcessor):
+    """Per security: an alert for each flag that follows the previous flag within a bound.
+
+    Flags reach the processor in arrival order, so they are buffered and released in
+    (time, offset) order once the watermark passes them (an event-time timer per flag
+    time); the last released flag is kept to pair with the next one.
+    """
+
+    def __init__(self, within_ms: int) -> None:
+        self.within_ms = within_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", PENDING_FLAG)
+        self.last = handle.getValueState("last", LAST_FLAG)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = []
+        for pdf in rows:
+            for ts, offset, inc in zip(pdf["ts"], pdf["msg_offset"], pdf["increase"]):
+                ms = _ms(ts)
+                new.append((ms, int(offset), inc))
+                self.handle.registerTimer(ms)
+        if new:
+            self.pending.appendList(new)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        waiting = sorted(self.pending.get()) if self.pending.exists() else []
+        ready = [p for p in waiting if p[0] <= watermark]
+        if not ready:
+            return
+        remaining = [p for p in waiting if p[0] > watermark]
+        if remaining:
+            self.pending.put(remaining)
+        else:
+            self.pending.clear()
+        last = self.last.get() if self.last.exists() else None
+        out = []
+        for ms, offset, inc in ready:
+            if last is not None and ms - last[0] < self.within_ms:
+                out.append((offset, last[1], key[0], key[1], _ts(ms), inc))
+            last = (ms, offset)
+        self.last.update(last)
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in ALERT_OUTPUT.fields])
+
+    def close(self) -> None:
+        pass
+
+
+def change_alert_stream(ticks: DataFrame, low: float = -0.05, high: float = 0.05,
+                        within_seconds: float = 60, disorder: str = "2 seconds") -> DataFrame:
+    """Change-ratio alerts of a tick stream: flags pairing with the previous flag in time."""
+    from tickwise.functions.scalars import ratio2
+
+    spark = ticks.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    inc = ratio2(F.col("price") - F.col("pre_close"), F.col("pre_close"))
+    # Every stock tick, not only the flags, must move event time on to release buffered
+    # flags, so the flag test sits above the watermark.  Spark pushes filter conjuncts that
+    # do not use the event-time column below the watermark; the test is therefore written
+    # as one conjunct over the tick time.
+    flagged = (F.col("ts").isNotNull()
+               & ((F.col("increase") < F.lit(low)) | (F.col("increase") > F.lit(high))))
+    flags = (ticks.where(F.col("kind") == "stock")
+             .select("msg_offset", "source", "sec_code", "ts", inc.alias("increase"))
+             .withWatermark("ts", disorder)
+             .where(F.when(F.col("ts").isNotNull(), flagged))
+             .dropDuplicatesWithinWatermark(["msg_offset"]))
+    return (flags.groupBy("source", "sec_code")
+            .transformWithStateInPandas(RepeatedFlagProcessor(int(within_seconds * 1000)),
+                                        ALERT_OUTPUT, "Append", "EventTime"))
