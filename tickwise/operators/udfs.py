@@ -58,8 +58,43 @@ def window_udaf(df: DataFrame, keys: list[str], ts: str, size_seconds: float, va
 
 
 def window_apply(df: DataFrame, keys: list[str], ts: str, size_seconds: float,
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """A user function over each window's key, bounds and rows (one pandas frame each)."""
+                 fn: Callable[[pd.DataFrame], pd.DataFrame | dict], schema: str) -> DataFrame:
+    """A user function over each window's key, bounds and rows (one pandas frame each).
+
+    ``fn`` returns a frame of output rows, or a dict for a single output row (cheaper when
+    a window yields one summary row).
+
+    Rows are hash-partitioned by (keys, window) and sorted, so each group is contiguous in
+    its partition; Arrow batches stream through once and ``fn`` runs on every group as soon
+    as it is complete.  At most one group is held across a batch boundary, and there is no
+    per-group round trip between Spark and Python.
+    """
+    group = [*keys, "window_start"]
     windowed = df.withColumn("window_start", window_start(ts, size_seconds))
-    return windowed.groupBy(*keys, "window_start").applyInPandas(fn, schema)
-
+    laid_out = windowed.repartition(*group).sortWithinPartitions(*group)
+
+    def apply_all(frame: pd.DataFrame) -> pd.DataFrame:
+        frames, records = [], []
+        for _, rows in frame.groupby(group, sort=False):
+            out = fn(rows.reset_index(drop=True))
+            (records if isinstance(out, dict) else frames).append(out)
+        if records:
+            frames.append(pd.DataFrame.from_records(records))
+        return pd.concat(frames, ignore_index=True)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+            if frame.empty:
+                continue
+            last = frame.iloc[-1]
+            open_group = (frame[group] == last[group]).all(axis=1)
+            carry = frame[open_group]
+            done = frame[~open_group]
+            if len(done):
+                yield apply_all(done)
+        if carry is not None and len(carry):
+            yield apply_all(carry)
+
+    return laid_out.mapInPandas(run, schema)

@@ -70,13 +70,12 @@ TREND_SCHEMA = ("rack_id bigint, window_start timestamp, n bigint, first_temp do
                 "last_temp double, rising boolean")
 
 
-def _trend(rows: pd.DataFrame) -> pd.DataFrame:
+def _trend(rows: pd.DataFrame) -> dict:
     rows = rows.sort_values(["ts", "seq"])
-    temps = rows["temperature"].tolist()
-    return pd.DataFrame({
-        "rack_id": [rows["rack_id"].iloc[0]], "window_start": [rows["window_start"].iloc[0]],
-        "n": [len(temps)], "first_temp": [temps[0]], "last_temp": [temps[-1]],
-        "rising": [all(b > a for a, b in zip(temps, temps[1:]))]})
+    temps = rows["temperature"].to_numpy()
+    return {"rack_id": rows["rack_id"].iloc[0], "window_start": rows["window_start"].iloc[0],
+            "n": len(temps), "first_temp": temps[0], "last_temp": temps[-1],
+            "rising": bool((temps[1:] > temps[:-1]).all())}
 
 
 def rack_window_trend(spark: SparkSession, sf_dir: str, size_seconds: float = 10) -> DataFrame:
