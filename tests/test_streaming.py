@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from tables import append_rows, at, write_tables
 from tickwise.plans import activity, clickstream, market
+from tickwise.sources.clicks import clean_clicks
+from tickwise.sources.quotes import clean_ticks
 from tickwise.sources.tables import stream_table, table_path
 from tickwise.streaming.aggregates import (
     behavior_counts_stream, snapshot_bars_stream, word_count_stream,
 )
 from tickwise.streaming.ingest import (
-    click_stream, idempotent_batches, run_to_end, tick_stream,
+    click_stream, new_messages, run_to_end, tick_stream,
 )
 
 
@@ -27,7 +27,7 @@ def _to_memory(stream, name, mode):
 
 
 def test_click_counts_stream_equals_batch(spark, sf001):
-    clicks = click_stream(spark, table_path(sf001, "behavior_log"))
+    clicks = click_stream(spark, table_path(sf001, "behavior_log"), "1 hour")
     _to_memory(behavior_counts_stream(clicks), "behavior_counts_live", "complete")
     live = spark.table("behavior_counts_live")
     assert spark_rows(live) == spark_rows(clickstream.behavior_counts(spark, sf001))
@@ -66,21 +66,32 @@ def test_snapshot_bars_stream_matches_batch_on_closed_windows(spark, tmp_path):
     assert spark_rows(live) == spark_rows(batch)
 
 
-def test_idempotent_batches_survive_restart(spark, tmp_path):
-    rows = [{"kafka_partition": 0, "kafka_offset": i, "kafka_ts": at(i), "topic": "t",
-             "payload": '{"user_id": "1", "item_id": "2", "category_id": "3", '
-                        '"behavior": "pv", "ts": "2026-02-02T01:00:00Z"}'} for i in range(10)]
-    src = f"{tmp_path}/src"
-    write_tables(spark, str(tmp_path), behavior_log=rows)
-    folder = [p for p in tmp_path.iterdir() if p.name != "src"][0]
-    shutil.copytree(folder / "behavior_log.parquet", src)
-    out, ckpt = f"{tmp_path}/out", f"{tmp_path}/ckpt"
-    run_to_end(idempotent_batches(click_stream(spark, src), out, ckpt))
-    first = spark.read.parquet(out).count()
-    # Restart on the same checkpoint with no new input: nothing is added.
-    run_to_end(idempotent_batches(click_stream(spark, src), out, ckpt))
-    assert first == 10
-    assert spark.read.parquet(out).count() == 10
+@pytest.mark.parametrize("table, keys, day", [
+    ("behavior_log", ["kafka_partition", "kafka_offset"], "kafka_ts"), ("quote_ticks", ["msg_offset"], "arrival_ts")])
+def test_landing_loses_no_message_out_of_order(spark, sf001, tmp_path, table, keys, day):
+    """Files far out of arrival order, with replays in several of them and a stop in between."""
+    rows = spark.read.parquet(table_path(sf001, table)).limit(4000)
+    mixed = rows.unionByName(rows.where(F.col(keys[-1]) % 5 == 0))
+    src, out, ckpt = (f"{tmp_path}/{name}" for name in ("src", "out", "ckpt"))
+    parts = mixed.repartition(8, F.rand(1)).withColumn("part", F.spark_partition_id()).persist()
+
+    def land(first, last):
+        for part in range(first, last):
+            parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(src)
+        if table == "behavior_log":
+            stream = click_stream(spark, src, max_files_per_trigger=1)
+        else:
+            stream = tick_stream(spark, src, max_files_per_trigger=1)
+        folder = F.to_date(day if day in stream.columns else "ts")
+        run_to_end(new_messages(stream.withColumn("day", folder), out, ckpt, keys, "day"))
+
+    land(0, 5)
+    land(5, 8)
+    land(8, 8)
+    clean = clean_clicks(rows) if table == "behavior_log" else clean_ticks(rows)
+    landed = spark.read.parquet(out).select(*clean.columns)
+    parts.unpersist()
+    assert landed.count() > 1000 and spark_rows(landed) == spark_rows(clean)
 
 
 def test_minute_bars_stream_differences_across_batches(spark, tmp_path):
@@ -136,6 +147,8 @@ def test_order_timeout_stream_equals_batch(spark, tmp_path):
             _order("o3", 3, "create", 20),                                    # never paid
             _order("o4", 4, "pay", 30),                                       # no creation
             _order("o5", 5, "pay", 40), _order("o5", 5, "create", 35),        # pay listed first
+            _order("o6", 6, "pay", 45), _order("o6", 6, "create", 50),        # pay before creation
+            _order("o6", 6, "pay", 70),                                       # and a valid one
             _order("o1", 1, "create", 0)]                                     # a repeated row
     folder = write_tables(spark, str(tmp_path), order_events=rows)
     src = table_path(folder, "order_events")

@@ -16,9 +16,11 @@ from tickwise.session import new_work_dir
 from tickwise.sources.quotes import clean_ticks
 from tickwise.sources.tables import read_table, table_path
 from tickwise.streaming.ingest import (
-    click_stream, idempotent_batches, run_to_end, write_partitioned_files,
+    click_stream, new_messages, run_to_end,
 )
 
+MESSAGE = ["kafka_partition", "kafka_offset"]
+
 
 def behavior_rolling_files(spark: SparkSession, sf_dir: str,
                            max_records_per_file: int = 100_000) -> DataFrame:
@@ -26,18 +28,19 @@ def behavior_rolling_files(spark: SparkSession, sf_dir: str,
     root = new_work_dir(spark, "behavior_rolling_files")
     clicks = click_stream(spark, table_path(sf_dir, "behavior_log")).withColumn(
         "bucket", F.date_format("kafka_ts", "yyyy-MM-dd--HH"))
-    run_to_end(write_partitioned_files(clicks, f"{root}/data", f"{root}/checkpoint", "bucket",
-                                       max_records_per_file))
+    run_to_end(new_messages(clicks, f"{root}/data", f"{root}/checkpoint", MESSAGE, "bucket",
+                            max_records_per_file))
     back = spark.read.parquet(f"{root}/data")
     return back.select(F.col("bucket").cast("string").alias("bucket"), "kafka_partition",
                        "kafka_offset", "user_id", "behavior", "ts")
 
 
 def behavior_once_append(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append clean clicks in batches keyed by batch id; a retried batch adds nothing."""
+    """Append clean clicks batch by batch; replays and retried batches add nothing."""
     root = new_work_dir(spark, "behavior_once_append")
-    clicks = click_stream(spark, table_path(sf_dir, "behavior_log"))
-    run_to_end(idempotent_batches(clicks, f"{root}/table", f"{root}/checkpoint"))
+    clicks = click_stream(spark, table_path(sf_dir, "behavior_log")).withColumn(
+        "arrival_day", F.to_date("kafka_ts"))
+    run_to_end(new_messages(clicks, f"{root}/table", f"{root}/checkpoint", MESSAGE, "arrival_day"))
     back = spark.read.parquet(f"{root}/table")
     return back.select("kafka_partition", "kafka_offset", "user_id", "item_id", "category_id",
                        "behavior", "ts")

@@ -6,11 +6,12 @@ last committed batch:
 
 * the file sink commits each batch atomically in its ``_spark_metadata`` log, so a retried
   batch never shows twice to a reader;
-* ``foreachBatch`` sinks write each batch to a folder named by its batch id with overwrite,
-  so replaying a batch after a restart replaces it instead of adding rows.
+* ``new_messages`` writes each batch to folders named by its batch id with overwrite, so
+  replaying a batch after a restart replaces it instead of adding rows.
 
-Replays of the same message are dropped with ``dropDuplicatesWithinWatermark`` on the
-message key; the watermark bounds the de-duplication state.
+A replayed message repeats its row exactly.  Landing jobs therefore look for earlier copies in
+the folders that a batch touches, however late it arrives, and lose no first delivery.  Window
+jobs, which drop late rows anyway, may drop replays within their watermark instead.
 """
 
 from __future__ import annotations
@@ -18,35 +19,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickwise.sources.clicks import CLICK_COLUMNS, parse_clicks
 from tickwise.sources.quotes import TICK_COLUMNS, rejection_reason, to_tick
 from tickwise.sources.tables import stream_table
 
 
-def click_stream(spark: SparkSession, log_path: str, dedup_horizon: str = "1 hour",
+def click_stream(spark: SparkSession, log_path: str, dedup_horizon: str | None = None,
                  max_files_per_trigger: int | None = None,
                  time_column: str = "kafka_ts") -> DataFrame:
-    """Clean clicks from a stream of raw log files (replays dropped within the horizon).
+    """Clean clicks from a stream of raw log files.
 
+    With ``dedup_horizon`` replays are dropped within that horizon, and so are rows behind it.
     The watermark is set on ``time_column``: arrival time for landing jobs, or the event
     time ``ts`` (with the disorder allowance as horizon) for event-time windows, which
     then reuse it.
     """
     log = stream_table(spark, log_path, "behavior_log", max_files_per_trigger)
     parsed = parse_clicks(log).where(F.col("reason").isNull())
-    return (parsed.withWatermark(time_column, dedup_horizon)
-            .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
-            .select(*CLICK_COLUMNS))
+    if dedup_horizon:
+        parsed = (parsed.withWatermark(time_column, dedup_horizon)
+                  .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
+    return parsed.select(*CLICK_COLUMNS)
 
 
-def tick_stream(spark: SparkSession, raw_path: str, dedup_horizon: str | None = "10 minutes",
+def tick_stream(spark: SparkSession, raw_path: str, dedup_horizon: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean ticks from a stream of raw quote files.
 
-    With ``dedup_horizon`` replays are dropped within that arrival-time horizon.  Jobs that
-    keep one tick per window pass ``None``: replays are identical and cannot change the
-    pick, and the stream then carries only the event-time watermark of the window job.
+    With ``dedup_horizon`` replays are dropped within that arrival-time horizon, and so are
+    rows behind it.  Jobs that keep one tick per window need none: replays are identical and
+    cannot change the pick.
     """
     raw = stream_table(spark, raw_path, "quote_ticks", max_files_per_trigger)
     valid = raw.where(rejection_reason(raw).isNull())
@@ -73,16 +77,29 @@ def write_partitioned_files(stream: DataFrame, path: str, checkpoint: str, parti
     return writer.start()
 
 
-def idempotent_batches(stream: DataFrame, table_path: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Append each micro-batch as one transaction-like unit keyed by its batch id.
+def new_messages(stream: DataFrame, table_path: str, checkpoint: str, keys: list[str],
+                 folder: str, max_records_per_file: int = 1_000_000,
+                 available_now: bool = True) -> StreamingQuery:
+    """Append the messages of each micro-batch that the table does not hold yet.
 
-    A batch is written to ``batch_id=<id>`` with overwrite, so a batch that is retried
-    after a failure or a restart replaces its own earlier attempt and adds nothing.
+    ``folder`` is a column that copies of a message share; the table has one folder for each
+    of its values and batch.  A batch looks for earlier copies only in the folders it touches,
+    and leaves out what an earlier attempt at the same batch has written, which it replaces.
     """
+    spark = stream.sparkSession
+    path = table_path.rstrip("/")
+    schema = StructType(stream.schema.fields).add("batch_id", "long")
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(folder, "batch_id").parquet(path)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite")
-         .parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}"))
+        touched = [row[0] for row in batch.select(folder).distinct().collect()]
+        earlier = batch.sparkSession.read.schema(schema).parquet(path).where(
+            F.col(folder).isin(touched) & (F.col("batch_id") != batch_id)).select(*keys)
+        (batch.dropDuplicates(keys).join(earlier, keys, "left_anti")
+         .withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", str(max_records_per_file))
+         .partitionBy(folder, "batch_id").parquet(path))
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:

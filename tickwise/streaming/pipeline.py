@@ -19,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.sources.quotes import rejection_reason
 from tickwise.sources.tables import stream_table
-from tickwise.streaming.ingest import run_to_end, tick_stream, write_partitioned_files
+from tickwise.streaming.ingest import (
+    new_messages, run_to_end, tick_stream, write_partitioned_files,
+)
 from tickwise.streaming.stateful import minute_bars_stream
 
 
@@ -35,21 +37,18 @@ class QuotePipeline:
 
 
 def start_quote_pipeline(spark: SparkSession, raw_path: str, out_root: str,
-                         checkpoint_root: str, dedup_horizon: str = "10 minutes",
-                         allowance: str = "2 seconds", max_files_per_trigger: int | None = None,
+                         checkpoint_root: str, allowance: str = "2 seconds",
+                         max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> QuotePipeline:
     """Start the three queries; outputs go to ``out_root/{ticks,rejects,minute_bars}``."""
-    ticks = tick_stream(spark, raw_path, dedup_horizon, max_files_per_trigger)
-    q_ticks = write_partitioned_files(ticks, f"{out_root}/ticks", f"{checkpoint_root}/ticks",
-                                      "trade_date", available_now=available_now)
+    ticks = tick_stream(spark, raw_path, None, max_files_per_trigger)
+    q_ticks = new_messages(ticks, f"{out_root}/ticks", f"{checkpoint_root}/ticks",
+                           ["msg_offset"], "trade_date", available_now=available_now)
     raw = stream_table(spark, raw_path, "quote_ticks", max_files_per_trigger)
     rejects = (raw.withColumn("reason", rejection_reason(raw)).where(F.col("reason").isNotNull())
-               .withWatermark("arrival_ts", dedup_horizon)
-               .dropDuplicatesWithinWatermark(["msg_offset"])
                .withColumn("day", F.to_date("arrival_ts")))
-    q_rejects = write_partitioned_files(rejects, f"{out_root}/rejects",
-                                        f"{checkpoint_root}/rejects", "day",
-                                        available_now=available_now)
+    q_rejects = new_messages(rejects, f"{out_root}/rejects", f"{checkpoint_root}/rejects",
+                             ["msg_offset"], "day", available_now=available_now)
     rows = tick_stream(spark, raw_path, None, max_files_per_trigger).where(
         F.col("kind") == "stock")
     bars = minute_bars_stream(rows, "1 minute", allowance)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (
-    BooleanType, DateType, DecimalType, LongType, StringType, StructField, StructType,
+    ArrayType, BooleanType, DateType, DecimalType, LongType, StringType, StructField, StructType,
     TimestampType,
 )
 
@@ -85,7 +85,7 @@ ORDER_OUTPUT = StructType([
     StructField("timeout_ts", TimestampType()), StructField("status", StringType())])
 
 ORDER_STATE = StructType([StructField("create_ms", LongType()), StructField("user_id", LongType()),
-                          StructField("first_pay_ms", LongType()),
+                          StructField("pays_ms", ArrayType(LongType())),
                           StructField("decided", BooleanType())])
 
 
@@ -100,10 +100,10 @@ def _ts(ms: int | None):
 class OrderTimeoutProcessor(StatefulProcessor):
     """Per order: paid when a payment comes within the limit, else a timeout from a timer.
 
-    The create row sets an event-time timer at ``create + within``; a payment before it
-    decides the order as paid and cancels the timer; the timer firing (the watermark passing
-    the limit) decides it as timed out.  Payments seen before their creation are kept, so
-    arrival order does not matter while the watermark has not passed them.
+    The earliest create row sets an event-time timer at ``create + within``.  All payments are
+    kept until the order is decided, so one from before the creation hides no later one.  When
+    the watermark passes the timer, an undecided order times out and its state is freed; a
+    payment whose order has no create row by then is freed as well.
     """
 
     def __init__(self, within_ms: int) -> None:
@@ -120,34 +120,41 @@ class OrderTimeoutProcessor(StatefulProcessor):
                              "timeout_ts": [_ts(timeout)], "status": [status]})
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        order_id = key[0]
-        create_ms, user_id, first_pay, decided = (
+        create_ms, user_id, pays, decided = (
             self.state.get() if self.state.exists() else (None, None, None, False))
         if decided:
             return
-        events = pd.concat(list(rows), ignore_index=True).sort_values(["ts", "status"])
-        for status, ts, uid in zip(events["status"], events["ts"], events["user_id"]):
-            ms = _ms(ts)
-            if status == "create" and (create_ms is None or ms < create_ms):
-                if create_ms is not None:
-                    self.handle.deleteTimer(create_ms + self.within_ms)
-                create_ms, user_id = ms, int(uid)
-                self.handle.registerTimer(create_ms + self.within_ms)
-            elif status == "pay" and (first_pay is None or ms < first_pay):
-                first_pay = ms
-        if create_ms is not None and first_pay is not None and first_pay >= create_ms \
-                and first_pay - create_ms < self.within_ms:
-            self.handle.deleteTimer(create_ms + self.within_ms)
-            self.state.update((create_ms, user_id, first_pay, True))
-            yield self._row(order_id, create_ms, user_id, first_pay, "paid")
-            return
-        self.state.update((create_ms, user_id, first_pay, False))
+        pays = set(pays or [])
+        for events in rows:
+            for status, ts, uid in zip(events["status"], events["ts"], events["user_id"]):
+                ms = _ms(ts)
+                if status == "create" and (create_ms is None or ms < create_ms):
+                    create_ms, user_id = ms, int(uid)
+                    self.handle.registerTimer(ms + self.within_ms)
+                elif status == "pay":
+                    pays.add(ms)
+                    self.handle.registerTimer(ms)
+        paid = None if create_ms is None else min(
+            (ms for ms in pays if 0 <= ms - create_ms < self.within_ms), default=None)
+        self.state.update((create_ms, user_id, sorted(pays), paid is not None))
+        if paid is not None:
+            yield self._row(key[0], create_ms, user_id, paid, "paid")
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        create_ms, user_id, _, decided = self.state.get()
-        if not decided:
-            self.state.update((create_ms, user_id, None, True))
-            yield self._row(key[0], create_ms, user_id, None, "timeout")
+        if not self.state.exists():
+            return
+        create_ms, user_id, pays, decided = self.state.get()
+        now = expiredTimerInfo.getExpiryTimeInMs()
+        if create_ms is None:
+            pays = [ms for ms in pays if ms > now]
+            if pays:
+                self.state.update((None, None, pays, False))
+            else:
+                self.state.clear()
+        elif now >= create_ms + self.within_ms:
+            self.state.clear()
+            if not decided:
+                yield self._row(key[0], create_ms, user_id, None, "timeout")
 
     def close(self) -> None:
         pass
