@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tables import event, reading, rel, write_tables
-from tickwise.plans import patterns, racks
+from tables import at, event, reading, rel, write_tables
+from tickwise.plans import dashboards, patterns, racks
+from tickwise.sources.clicks import parse_clicks
 
 
 @pytest.fixture()
@@ -76,8 +77,48 @@ def test_loop_strict_and_relaxed(spark, scratch):
 
 def test_loop_subsets_count(spark, scratch):
     folder = _letters(spark, scratch, "cdaaadab")
-    out = patterns.login_search_trade_subsets(spark, folder).collect()
-    assert sum(int(r.n_matches) for r in out) == 8
+    assert [r.log2_matches for r in patterns.login_search_trade_subsets(spark, folder).collect()] == [3]
+
+
+def test_loop_subsets_of_many_searches(spark, scratch):
+    folder = _letters(spark, scratch, "c" + "a" * 139 + "b" + "a")
+    assert [r.log2_matches for r in patterns.login_search_trade_subsets(spark, folder).collect()] == [138]
+
+
+def test_runs_of_trades_add_up_their_own_amounts(spark, scratch):
+    amounts = [float("inf"), 0.1, 0.2, None, 0.3, 0.4, 0.5]
+    rows = [event(i, 3, "trade", i, i, amount=amount) for i, amount in enumerate(amounts)]
+    out = patterns.frequent_trading(spark, write_tables(spark, scratch, account_events=rows)).collect()
+    totals = {(r.first_event_id, r.n_trades): r.total_amount for r in out}
+    assert sorted(totals) == [(0, 5), (0, 6), (0, 7), (1, 5), (1, 6), (2, 5)]
+    assert totals[0, 5] == float("inf") and totals[1, 5] == 0.1 + 0.2 + 0.3 + 0.4
+
+
+@pytest.mark.parametrize("payload, valid", [
+    ('{"user_id": "1", "item_id": 2, "behavior": " PV", "ts": "2026-02-02T01:00:00Z"}', True),
+    ('{"user_id": -17, "item_id": "2", "category_id": null, "behavior": "pv", "ts": "2026-02-02T01:00:00Z"}', True),
+    ('{"user_id": "1", "item_id": 2, "behavior": 5, "ts": "2026-02-02T01:00:00Z"}', False),
+    ('{"user_id": "1", "item_id": 2, "behavior": {"a": 1}, "ts": "2026-02-02T01:00:00Z"}', False),
+    ('{"user_id": "1", "item_id": 2, "behavior": "pv", "ts": "2026-02-02T01:00:00Z"} x', False),
+    ('{"user_id": "1", "item_id": 2, "behavior": "pv", "ts": "2026-02-02T01:00:00Z"}, {}', False),
+    ('{"user_id": "-17", "item_id": 2, "behavior": "pv", "ts": "2026-02-02T01:00:00Z"}', False),
+    ('{"user_id": "1\\n", "item_id": 2, "behavior": "pv", "ts": "2026-02-02T01:00:00Z"}', False),
+    ('{"user_id": 1.5, "item_id": 2, "behavior": "pv", "ts": "2026-02-02T01:00:00Z"}', False),
+    ('{"item_id": 2, "behavior": "pv", "ts": "2026-02-02T01:00:00Z"}', False),
+    ('"text"', False), ("[]", False), ("", False), (None, False)])
+def test_click_payloads(spark, payload, valid):
+    """Payloads made up for this test."""
+    log = spark.createDataFrame([(0, 1, at(0), payload)],
+                                "kafka_partition int, kafka_offset long, kafka_ts timestamp, payload string")
+    assert (parse_clicks(log).first().reason is None) == valid
+
+
+def test_volume_comparison_on_a_day_without_trading(spark, sf001):
+    """On a Saturday there is no volume of the day, and the past has nineteen days, not twenty."""
+    saturday = dashboards.volume_comparison(spark, sf001, as_of="2026-03-14")
+    friday = dashboards.volume_comparison(spark, sf001, as_of="2026-03-13", days=19)
+    total = lambda frame: frame.selectExpr("sum(today_vol)", "sum(past_vol)").first()
+    assert total(saturday)[0] == 0 and total(saturday)[1] == sum(total(friday)) > 0
 
 
 def test_abusive_messages_overlap(spark, scratch):

@@ -12,24 +12,10 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.scalars import window_start
 
-# Largest dimension (in rows) that is shipped to every task; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def broadcast_dimension(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a dimension table when its row count is within ``max_rows``.
-
-    The count is taken on the (small) dimension itself.  Above the bound the table is
-    returned unchanged and Spark plans a shuffle join instead.
-    """
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def lookup_join(df: DataFrame, dim: DataFrame, on: list[str] | str,
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_join(df: DataFrame, dim: DataFrame, on: list[str] | str) -> DataFrame:
     """Left join to a dimension as it stands now (missing keys give nulls)."""
-    return df.join(broadcast_dimension(dim, max_rows), on, "left")
+    return df.join(dim, on, "left")
 
 
 def window_join(left: DataFrame, right: DataFrame, key: str, size_seconds: float,
@@ -118,8 +104,7 @@ def rule_intervals(rules: DataFrame, key: str | None, ts: str, rule_cols: list[s
 
 def as_of_join(events: DataFrame, rules: DataFrame, event_key: str | None,
                rule_key: str | None, event_ts: str, rule_ts: str, rule_cols: list[str],
-               tie: list[str], how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               tie: list[str], how: str = "inner") -> DataFrame:
     """Join each event to the latest rule row with ``rule_ts <= event_ts``.
 
     Rules become validity intervals (one per version and key; among versions at the same
@@ -131,7 +116,7 @@ def as_of_join(events: DataFrame, rules: DataFrame, event_key: str | None,
     """
     intervals = rule_intervals(rules, rule_key, rule_ts, rule_cols, tie)
     if rule_key:
-        iv = broadcast_dimension(intervals, max_rows)
+        iv = intervals
         cond = ((events[event_key] == iv[rule_key])
                 & (iv["_valid_from"] <= events[event_ts])
                 & (iv["_valid_to"].isNull() | (events[event_ts] < iv["_valid_to"])))
@@ -145,7 +130,7 @@ def as_of_join(events: DataFrame, rules: DataFrame, event_key: str | None,
     end_day = F.coalesce(F.floor((F.unix_micros("_valid_to") - 1) / F.lit(day_us)),
                          F.greatest(F.lit(int(last_day)), first_day))
     spread = intervals.withColumn("_day", F.explode(F.sequence(first_day, end_day)))
-    iv = broadcast_dimension(spread, max_rows)
+    iv = spread
     cond = ((ev["_day"] == iv["_day"]) & (iv["_valid_from"] <= ev[event_ts])
             & (iv["_valid_to"].isNull() | (ev[event_ts] < iv["_valid_to"])))
     return ev.join(iv, cond, how).drop(ev["_day"]).drop(iv["_day"])

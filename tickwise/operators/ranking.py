@@ -51,7 +51,7 @@ def global_row_number(df: DataFrame, order: list[Column], out: str = "rank",
     offsets = sizes.select("_blk", *part,
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (local.join(offsets, ["_blk", *part])
-            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(out, F.col("_offset") + F.col("_local"))
             .drop("_blk", "_local", "_offset"))
 
 

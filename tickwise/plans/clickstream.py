@@ -94,27 +94,15 @@ def cumulative_uv(spark: SparkSession, sf_dir: str) -> DataFrame:
     return uv.select(F.date_format("bucket", "yyyy-MM-dd HH:mm").alias("label"), "uv")
 
 
-def approx_hourly_uv(spark: SparkSession, sf_dir: str, rsd: float = 0.01,
-                     exact_below: int = 1000) -> DataFrame:
+def approx_hourly_uv(spark: SparkSession, sf_dir: str, log_entries: int = 14) -> DataFrame:
     """Approximate distinct users per hour, within a few percent of the exact count.
 
-    Every window gets a mergeable HyperLogLog++ estimate.  A sketch can still miss a user
-    when two hash into one register, which matters only for small counts (one miss among
-    six users is 17%), so windows whose estimate is below ``exact_below`` are counted
-    exactly from their distinct (window, user) pairs.  That exact pass touches at most
-    ``exact_below`` users per small window; large windows keep the sketch, whose relative
-    error (``rsd``) is far inside the bound.
+    Every window gets a mergeable theta sketch of 2^``log_entries`` hashes.  Below that many
+    users a sketch is exact; above, its relative error is about 0.8% at the default size.
     """
-    c = clicks(spark, sf_dir).withColumn("window_start", window_start("ts", 3600))
-    sketch = c.groupBy("window_start").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small = sketch.where(F.col("estimate") < exact_below).select("window_start")
-    exact = (c.select("window_start", "user_id").join(small, "window_start", "left_semi")
-             .distinct().groupBy("window_start").agg(F.count(F.lit(1)).alias("exact")))
-    merged = sketch.join(exact, "window_start", "left")
-    value = F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
-    return merged.select("window_start",
-                         F.greatest(value, F.lit(1.0)).alias("uv_estimate"))
+    users = clicks(spark, sf_dir).withColumn("window_start", window_start("ts", 3600))
+    return users.groupBy("window_start").agg(F.theta_sketch_estimate(
+        F.theta_sketch_agg("user_id", log_entries)).cast("double").alias("uv_estimate"))
 
 
 def category_name(parent: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.scalars import LOCAL_OFFSET_HOURS, RATIO, local_text, ratio2
-from tickwise.operators.joins import broadcast_dimension
 from tickwise.operators.ranking import global_row_number, top_k
 from tickwise.plans.market import (
     daily_candles, differenced_bars, floating_shares, price_changes, sector_levels,
@@ -129,8 +128,9 @@ def volume_comparison(spark: SparkSession, sf_dir: str, as_of: str = "2026-03-20
     """Day volume per minute of day on ``as_of`` against the nineteen trading days before."""
     cal = read_table(spark, sf_dir, "trade_calendar")
     day = F.lit(as_of).cast("date")
-    chosen = (cal.where(F.col("trade_date") <= day).select("trade_date")
-              .orderBy(F.col("trade_date").desc()).limit(days))
+    before = (cal.where(F.col("trade_date") < day).select("trade_date")
+              .orderBy(F.col("trade_date").desc()).limit(days - 1))
+    chosen = before.unionByName(cal.where(F.col("trade_date") == day).select("trade_date"))
     first_day = chosen.agg(F.min("trade_date")).first()[0] or dt.date.fromisoformat(as_of)
     lo, hi = _local_day_bounds_ms(
         dt.datetime.combine(first_day, dt.time(), dt.timezone.utc),
@@ -138,7 +138,7 @@ def volume_comparison(spark: SparkSession, sf_dir: str, as_of: str = "2026-03-20
     raw = read_table(spark, sf_dir, "quote_ticks").where(
         (F.col("event_ms") >= lo) & (F.col("event_ms") < hi) & (F.col("feed") == source))
     bars = differenced_bars(valid_rows(raw, ("stock",)), 60)
-    picked = bars.join(broadcast_dimension(chosen), "trade_date")
+    picked = bars.join(chosen, "trade_date")
     label = local_text("window_start", "HH:mm")
     today = F.sum(F.when(F.col("trade_date") == day, F.col("vol_day")))
     past = F.sum(F.when(F.col("trade_date") != day, F.col("vol_day")))
@@ -224,7 +224,7 @@ def turnover_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stock-days ranked by the day's maximum volume over floating shares."""
     ticks = valid_rows(read_table(spark, sf_dir, "quote_ticks"), ("stock",))
     bars = differenced_bars(ticks, 60)
-    shares = broadcast_dimension(floating_shares(read_table(spark, sf_dir, "sector_members")))
+    shares = floating_shares(read_table(spark, sf_dir, "sector_members"))
     days = (bars.groupBy("source", "sec_code", "trade_date")
             .agg(F.max("vol_day").alias("max_vol"))
             .join(shares, "sec_code")

@@ -21,7 +21,6 @@ from tickwise.functions.scalars import (
     LOCAL_OFFSET_HOURS, PRICE, RATIO, local_date, micros_between, ratio2, ratio2_exact,
     trade_time, window_start,
 )
-from tickwise.operators.joins import broadcast_dimension
 from tickwise.operators.layout import upsert_rows
 from tickwise.sources.quotes import (
     clean_ticks, quarantined_quotes, to_tick, valid_rows, valid_ticks,
@@ -189,7 +188,7 @@ def sector_levels(stock_bars: DataFrame, members: DataFrame,
     so it is a recurrence over days.  That recurrence runs per sector over the sector's
     day-end capitalisations (one value per trading day), a short array per sector.
     """
-    mem = broadcast_dimension(shanghai_members(members))
+    mem = shanghai_members(members)
     joined = stock_bars.join(mem, "sec_code")
 
     def cap(c: str) -> Column:
@@ -348,8 +347,8 @@ def period_candles(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     builds both candle types.  Days are de-duplicated by key first so that a rerun of a day
     counts once.
     """
-    cal = broadcast_dimension(calendar.select("trade_date", "week_first_txdate",
-                                              "month_first_txdate"))
+    cal = calendar.select("trade_date", "week_first_txdate",
+                                              "month_first_txdate")
     days = daily.dropDuplicates(["source", "sec_code", "trade_date"]).join(cal, "trade_date")
     tagged = days.select(
         "*", F.explode(F.array(
@@ -467,7 +466,7 @@ def floating_shares(members: DataFrame) -> DataFrame:
 
 def turnover_alerts(ticks: DataFrame, members: DataFrame, limit: float = 0.01,
                     within_seconds: float = 60, breaches: int = 2) -> DataFrame:
-    shares = broadcast_dimension(floating_shares(members))
+    shares = floating_shares(members)
     turnover = ratio2(F.col("vol_day").cast("decimal(20,0)"), F.col("nego_cap"))
     flagged = (ticks.join(shares, "sec_code")
                .select("msg_offset", "source", "sec_code", "ts", turnover.alias("turnover"))

@@ -10,11 +10,10 @@ each match is a (start, length) pair, and its members are found by equi-joins on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.scalars import add_seconds, micros_between
-from tickwise.operators.joins import broadcast_dimension
 from tickwise.operators.ranking import global_running
 from tickwise.operators.sequences import (
     adjacent_pairs, following, positions, running_count, with_next,
@@ -113,22 +112,19 @@ def frequent_trading(spark: SparkSession, sf_dir: str, n: int = 5,
     reach = counted.where(F.col("_is_row") == 0).select(
         "account_id", F.col("_start").alias("pos"), F.col("_reach").alias("reach"))
     starts = numbered.join(reach, ["account_id", "pos"])
-    runs = starts.select(
+    reached = starts.where(F.col("reach") - F.col("pos") + 1 >= n).select(
         "account_id", F.col("event_id").alias("first_event_id"), "pos",
-        (F.col("csum") - F.coalesce(F.col("amount"), F.lit(0.0))).alias("sum_before"),
-        (F.col("ccount") - F.col("amount").isNotNull().cast("bigint")).alias("count_before"),
-        F.explode(F.sequence(F.lit(n), F.greatest(F.col("reach") - F.col("pos") + 1,
-                                                  F.lit(n - 1)))).alias("n_trades"))
-    runs = runs.where(F.col("n_trades") >= n)
+        F.explode(F.sequence("pos", "reach")).alias("end_pos"))
     ends = numbered.select("account_id", F.col("pos").alias("end_pos"),
-                           F.col("event_id").alias("last_event_id"), "csum", "ccount")
-    joined = runs.join(ends, (runs["account_id"] == ends["account_id"])
-                       & (ends["end_pos"] == runs["pos"] + runs["n_trades"] - 1))
-    total = F.when(joined["ccount"] - F.col("count_before") > 0,
-                   joined["csum"] - F.col("sum_before"))
-    return joined.select(runs["account_id"], "first_event_id", "last_event_id",
-                         F.col("n_trades").cast("int").alias("n_trades"),
-                         total.alias("total_amount"))
+                           F.col("event_id").alias("last_event_id"), "amount")
+    # Each run adds up its own amounts, so neither rounding nor an infinite amount of
+    # another run reaches its total.
+    so_far = Window.partitionBy("first_event_id").orderBy("end_pos")
+    runs = reached.join(ends, ["account_id", "end_pos"]).select(
+        "account_id", "first_event_id", "last_event_id",
+        (F.col("end_pos") - F.col("pos") + 1).cast("int").alias("n_trades"),
+        F.sum("amount").over(so_far).alias("total_amount"))
+    return runs.where(F.col("n_trades") >= n)
 
 
 def login_failure_runs(spark: SparkSession, sf_dir: str, stop_attempts: int = 8) -> DataFrame:
@@ -228,27 +224,19 @@ def login_search_trade_loop(spark: SparkSession, sf_dir: str, mode: str = "stric
 def login_search_trade_subsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The login, search, trade loop where the loop may take any subset of the searches.
 
-    The loop always starts at the first search after the login; every later search may be
-    taken or skipped.  The matches are summarised per (start, last search taken): all
-    2^k subsets of the k searches strictly between share that last search and therefore
-    the same end trade.  ``n_matches`` is exact; listing each subset would be exponential.
+    The loop starts at the first search after the login; every later search may be taken or
+    skipped, as long as a trade follows the last one taken.  With k further searches before
+    the account's last trade that makes 2^k matches, which share one row: ``log2_matches`` is k.
     """
-    rows, searches, trades = _loop_frame(spark, sf_dir)
-    total = searches.groupBy("account_id").agg(F.max("sidx").alias("limit_idx"))
-    starts = _loop_starts(rows, searches.join(total, "account_id"))
-    pairs = starts.select(
-        "account_id", "start_event_id", F.col("sidx").alias("first_idx"),
-        F.col("search_id").alias("first_search_id"),
-        F.explode(F.sequence(F.col("sidx"), F.col("limit_idx"))).alias("last_idx"))
-    lasts = searches.select("account_id", F.col("sidx").alias("last_idx"),
-                            F.col("search_id").alias("last_search_id"),
-                            (F.col("trades_before") + 1).alias("tidx"))
-    ended = pairs.join(lasts, ["account_id", "last_idx"]).join(trades, ["account_id", "tidx"])
-    between = F.greatest(F.col("last_idx") - F.col("first_idx") - 1, F.lit(0))
-    n_matches = F.pow(F.lit(2).cast("decimal(38,0)"), between).cast("decimal(38,0)")
-    return ended.select("account_id", "start_event_id", "first_search_id", "last_search_id",
-                        "end_event_id", between.cast("bigint").alias("n_between"),
-                        n_matches.alias("n_matches"))
+    rows, searches, _ = _loop_frame(spark, sf_dir)
+    trades = rows.groupBy("account_id").agg(F.max("n_trade").alias("all_trades"))
+    last = (searches.join(trades, "account_id").where(F.col("trades_before") < F.col("all_trades"))
+            .groupBy("account_id").agg(F.max("sidx").alias("last_idx"),
+                                       F.max_by("search_id", "sidx").alias("last_search_id")))
+    starts = _loop_starts(rows, searches).join(last, "account_id")
+    return starts.where(F.col("sidx") <= F.col("last_idx")).select(
+        "account_id", "start_event_id", F.col("search_id").alias("first_search_id"),
+        "last_search_id", (F.col("last_idx") - F.col("sidx")).cast("bigint").alias("log2_matches"))
 
 
 def repeated_search(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -284,7 +272,7 @@ def order_timeout(spark: SparkSession, sf_dir: str, within_minutes: float = 15)
 def price_breach(spark: SparkSession, sf_dir: str, within: float = 60) -> DataFrame:
     """Two prices of one goods id above its name's limit within one minute."""
     prices = read_table(spark, sf_dir, "goods_prices")
-    limits = broadcast_dimension(read_table(spark, sf_dir, "goods_limits"))
+    limits = read_table(spark, sf_dir, "goods_limits")
     breaching = prices.join(limits, "name").where(F.col("price") > F.col("limit_price"))
     nxt = with_next(breaching, "goods_id", ["ts", "price"], ["ts", "price"])
     hits = nxt.where(F.col("next_ts").isNotNull() & _within("next_ts", "ts", within))

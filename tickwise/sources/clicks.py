@@ -10,50 +10,56 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-# Payload fields are read as text first, so quoted and unquoted numbers both arrive as
-# their digits and can be validated before the cast.
-PAYLOAD_SCHEMA = StructType([
-    StructField("user_id", StringType()), StructField("item_id", StringType()),
-    StructField("category_id", StringType()), StructField("behavior", StringType()),
-    StructField("ts", StringType()),
-])
-
-TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
-INT_PATTERN = r"^-?\d+$"
+FIELDS = ["user_id", "item_id", "category_id", "behavior", "ts"]
+TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
+DIGITS = r"^[0-9]+\z"
 
 CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "user_id", "item_id", "category_id",
                  "behavior", "ts", "kafka_ts"]
 
 
-def _int_ok(c: Column) -> Column:
-    return c.rlike(INT_PATTERN) & c.try_cast("bigint").isNotNull()
+def _number(value: Column) -> Column:
+    """An integer written as a JSON number or as a string of digits, else null."""
+    text = F.try_variant_get(value, "$", "string")
+    kind = F.schema_of_variant(value)
+    return F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(DIGITS)),
+                  text.try_cast("bigint"))
+
+
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def parse_clicks(log: DataFrame) -> DataFrame:
-    """Parse every message; adds typed fields and ``reason`` (null when valid)."""
-    p = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = log.select("kafka_partition", "kafka_offset", "kafka_ts", "payload", p.alias("p"))
-    is_object = F.trim(F.col("payload")).startswith("{")
-    ts_text = F.col("p.ts")
-    ts = F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    """Parse every message; adds typed fields and ``reason`` (null when valid).
+
+    The payload is read as the only element of a JSON array, which rejects text behind it.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    rows = log.select("kafka_partition", "kafka_offset", "kafka_ts", "payload",
+                      whole.alias("whole")).select(
+        "*", F.schema_of_variant("whole").startswith("ARRAY<OBJECT<").alias("is_object"),
+        F.try_variant_get("whole", "$[1]", "variant").isNotNull().alias("is_list"),
+        *(F.try_variant_get("whole", f"$[0].{name}", "variant").alias(f"raw_{name}")
+          for name in FIELDS))
+    text = _text(F.col("raw_ts"))
+    parsed = rows.select(
+        "kafka_partition", "kafka_offset",
+        *(_number(F.col(f"raw_{name}")).alias(name) for name in FIELDS[:3]),
+        _text(F.col("raw_behavior")).alias("behavior"),
+        F.when(text.rlike(TS_PATTERN), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))).alias("ts"),
+        "kafka_ts", "payload", "is_object", "is_list",
+        (F.schema_of_variant("raw_category_id") != "VOID").alias("has_category"))
     reason = (
-        F.when(F.col("p").isNull() | ~is_object, F.lit("not a JSON object"))
-        .when(F.col("p.user_id").isNull() | ~_int_ok(F.col("p.user_id")), F.lit("bad user_id"))
-        .when(F.col("p.item_id").isNull() | ~_int_ok(F.col("p.item_id")), F.lit("bad item_id"))
-        .when(F.col("p.category_id").isNotNull() & ~_int_ok(F.col("p.category_id")),
-              F.lit("bad category_id"))
-        .when(F.col("p.behavior").isNull(), F.lit("missing behavior"))
-        .when(ts_text.isNull() | ~ts_text.rlike(TS_PATTERN) | ts.isNull(), F.lit("bad ts"))
+        F.when(~F.coalesce("is_object", F.lit(False)) | F.col("is_list"), F.lit("not a JSON object"))
+        .when(F.col("user_id").isNull(), F.lit("bad user_id"))
+        .when(F.col("item_id").isNull(), F.lit("bad item_id"))
+        .when(F.col("has_category") & F.col("category_id").isNull(), F.lit("bad category_id"))
+        .when(F.col("behavior").isNull(), F.lit("missing behavior"))
+        .when(F.col("ts").isNull(), F.lit("bad ts"))
         .otherwise(F.lit(None).cast("string")))
-    return parsed.select(
-        "kafka_partition", "kafka_offset",
-        F.col("p.user_id").try_cast("bigint").alias("user_id"),
-        F.col("p.item_id").try_cast("bigint").alias("item_id"),
-        F.col("p.category_id").try_cast("bigint").alias("category_id"),
-        F.col("p.behavior").alias("behavior"), ts.alias("ts"), "kafka_ts", "payload",
-        reason.alias("reason"))
+    return parsed.select(*CLICK_COLUMNS, "payload", reason.alias("reason"))
 
 
 def clean_clicks(log: DataFrame) -> DataFrame:
