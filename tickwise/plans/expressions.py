@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tickwise.functions.scalars import (
     PRICE, local_text, ratio2, trade_time, window_start,
 )
-from tickwise.sources.clicks import PAYLOAD_SCHEMA
 from tickwise.sources.quotes import valid_ticks
 from tickwise.sources.tables import read_table
 
+# The click payload, every field read as text.
+PAYLOAD_SCHEMA = "user_id string, item_id string, category_id string, behavior string, ts string"
+
 
 def string_functions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Listing names and codes: trimming, substrings, prefixes, concatenation, splitting, LIKE."""
