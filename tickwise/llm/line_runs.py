@@ -82,7 +82,8 @@ def without_runs(documents: DataFrame, runs: DataFrame, id_column: str,
         return "\n".join(kept) if some else ""
 
     text = F.col("row").getField(text_column)
-    joined = rows.join(gone, F.col("id").eqNullSafe(F.col("doc"))
+    # One plan at every size: the texts meet their runs by id, whether or not these are few.
+    joined = rows.hint("merge").join(gone, F.col("id").eqNullSafe(F.col("doc"))
                        & (F.col("text_version") == F.col("version")), "left")
     joined = joined.select("row", F.col("gone").isNotNull().alias("is_cut"),
                            cut(F.when(F.col("gone").isNotNull(), text), F.col("gone")).alias("cut"))
