@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tickwise.llm.tables import row_batches
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Block bounds come from this many keys at most, and from this many characters of each.
-BOUND_SAMPLE, BOUND_CHARS = 10_000, 200
+# Block bounds come from this many keys for each block, and from this many characters of each.
+KEYS_PER_BOUND, BOUND_CHARS = 20, 200
 
 _OUT = pa.schema([("id", pa.string()), ("host", pa.string()), ("path", pa.string()),
                   ("rule", pa.string()), ("verdict", pa.string())])
@@ -55,9 +55,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_column: str, url_column: st
         F.col(id_column).cast("string").alias("id"), url_host(F.col(url_column)).alias("host"),
         url_path(F.col(url_column)).alias("path")).withColumn("key", _host_key(F.col("host")))
     spread = F.xxhash64("id", "path")
-    sample = sorted(row[0] for row in keyed.select(
-        F.substring("key", 1, BOUND_CHARS), spread.alias("order")).orderBy("order").limit(
-            BOUND_SAMPLE).collect())
+    sample = sorted(row["key"] for row in keyed.groupBy(
+        F.pmod(spread, F.lit(KEYS_PER_BOUND * blocks)).alias("draw")).agg(
+            F.min_by(F.substring("key", 1, BOUND_CHARS), spread).alias("key")).collect())
     bounds = [sample[i * len(sample) // blocks] for i in range(1, blocks)] if sample else []
 
     @F.udf("int", useArrow=True)
