@@ -18,8 +18,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or the classifier."""
     model = quality_model.train_quality(
         docs, read_table(spark, sf_dir, "labels"), "doc_id", "text", "quality")
-    judged = quality_model.judge_quality(_rows(docs), model, "row", "text")
-    return judged.filter("kept").select("id.*")
+    judged = quality_model.judge_quality(_rows(docs), model, "rest", "text", keep_text=True)
+    return _documents(judged.filter("kept"), docs)
 
 
 def drop_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     found = decontamination.benchmark_matches(
-        _rows(docs), read_table(spark, sf_dir, "benchmark"), "row", "text", "item_id", "text")
-    return found.filter(~decontamination.is_contaminated(
-        F.col("n_words"), decontamination.matched_words("spans"))).select("id.*")
+        _rows(docs), read_table(spark, sf_dir, "benchmark"), "rest", "text", "item_id", "text",
+        keep_text=True)
+    return _documents(found.filter(~decontamination.is_contaminated(
+        F.col("n_words"), decontamination.matched_words("spans"))), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,5 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _rows(docs: DataFrame) -> DataFrame:
-    """Each document whole in column row, with its text beside it."""
-    return docs.select(F.struct("*").alias("row"), "text")
+    """Each document's text, with its other columns together in one."""
+    return docs.select(F.struct(*(name for name in docs.columns if name != "text")).alias("rest"), "text")
+
+
+def _documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` back from ``rows``, whose column id holds all but the text."""
+    return rows.select(*("text" if name == "text" else F.col("id").getField(name).alias(name)
+                         for name in docs.columns))

@@ -31,7 +31,8 @@ PAIR_SLOTS = 1 << 20
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_column: str,
                       text_column: str, item_column: str, item_text_column: str,
-                      window: int = 13, block_words: int = 5_000_000) -> DataFrame:
+                      window: int = 13, block_words: int = 5_000_000,
+                      keep_text: bool = False) -> DataFrame:
     """Columns id, n_words, spans and items for every row of ``documents``.
 
     Words are runs of digits, letters (A-Z lowered) and characters beyond ASCII.  A document
@@ -41,7 +42,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_column: str
     as texts have no words when null.  Equal items and repeated ids count once.
 
     The benchmark goes to the tasks in blocks of ``block_words`` words, one pass over the
-    documents each; the documents are never shuffled.
+    documents each; the documents are never shuffled.  ``keep_text`` adds the text as a column.
     """
     result = documents.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"),
@@ -58,7 +59,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_column: str
     if not searched:
         shared = documents.sparkSession.sparkContext.broadcast(_Needles([], window))
         result = result.mapInArrow(_search(shared), schema)
-    return result.drop("text")
+    return result if keep_text else result.drop("text")
 
 
 def matched_words(spans: str) -> Column:
@@ -145,7 +146,7 @@ def _search(shared):
             while at < len(batch):
                 numbers, counts, first = [], [], at
                 while at < len(batch) and sum(counts) < SHARD_WORDS:
-                    found = words(utf8(batch.column(1).slice(at, 1))[0])
+                    found = words(next(utf8(batch.column(1).slice(at, 1))))
                     counts.append(len(found))
                     numbers.append(np.fromiter(
                         map(needles.numbers.get, found, repeat(0)), np.int32, len(found)))

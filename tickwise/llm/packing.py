@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from tickwise.llm.tables import row_batches, utf8
 
 # Words kept with their token ids in each Python process.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 # Task number and sequence number share the 63 bits of a sequence id.
 SEQUENCES_PER_TASK = 1 << 40
 
@@ -141,7 +141,9 @@ class _WordTokens(dict):
     def ids(self, text: bytes) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        # The tokenizer lowers letters itself; only special tokens depend on their case.
+        words = text.split() if b"<|" in text else text.lower().split()
+        return b"".join(map(self.__getitem__, words))
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ SLOT_BITS = 17  # Slots for each of the three kinds of n-grams.
 SLOTS = 1 << SLOT_BITS
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\r\x0b\x0c"
-WORDS_KNOWN = 1 << 20
+WORDS_KNOWN = 1 << 18
 MIX = np.uint32(0x9E3779B1)  # Multiplier that spreads keys over their upper bits.
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -114,8 +115,26 @@ def ngram_slots(text: bytes, hashes: np.ndarray) -> list[np.ndarray]:
     return [hashes >> shift, (pairs >> shift) + SLOTS, (triples >> shift) + 2 * SLOTS]
 
 
+class _Examples:
+    """Labelled texts with the slots of their n-grams and the share of each."""
+
+    def __init__(self, table: pa.Table):
+        table = table.combine_chunks()
+        slots, shares = (pa.concat_arrays(table[name].chunks or [pa.array([], table[name].type)])
+                         for name in ("slots", "shares"))
+        self.good = table["good"].to_numpy().astype(bool)
+        self.slots, self.shares = slots.flatten().to_numpy(), shares.flatten().to_numpy()
+        self.row = np.repeat(np.arange(len(self.good)), np.diff(slots.offsets.to_numpy()))
+
+    def one_sided(self) -> bool:
+        return len(set(self.good.tolist())) < 2
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, weights[self.slots] * self.shares, len(self.good))
+
+
 def train_quality(documents: DataFrame, labels: DataFrame, id_column: str, text_column: str,
-                  quality_column: str, most_rows: int = 5000) -> QualityModel:
+                  quality_column: str, most_rows: int = 3000) -> QualityModel:
     """Fit on ``most_rows`` labelled documents at most, those with the smallest id hashes.
 
     One in four of them calibrates.  Labels are 0 or 1; rows without a label or text are left
@@ -144,34 +163,33 @@ def train_quality(documents: DataFrame, labels: DataFrame, id_column: str, text_
 
     table = rows.mapInArrow(
         features, "held boolean, good int, slots array<int>, shares array<float>").toArrow()
-    held, good = (table[name].to_numpy().astype(bool) for name in ("held", "good"))
-    if len(set(good[~held].tolist())) < 2:
+    held = table["held"]
+    train, rest = (_Examples(table.filter(part)) for part in (pc.invert(held), held))
+    del table, held
+    if train.one_sided():
         return QualityModel(None)
-    lists = table["slots"].combine_chunks()
-    slots, shares = lists.flatten().to_numpy(), table["shares"].combine_chunks().flatten().to_numpy()
-    row = np.repeat(np.arange(len(good)), np.diff(lists.offsets.to_numpy()))
-    weights = _fitted(row, slots, shares, good, ~held)
-    scores = np.bincount(row, weights[slots] * shares, len(good))
-    calibrate = held if len(set(good[held].tolist())) == 2 else ~held
-    return QualityModel(weights.astype(np.float32), *_calibrated(scores[calibrate], good[calibrate]))
+    weights = _fitted(train)
+    calibrate = train if rest.one_sided() else rest
+    return QualityModel(weights.astype(np.float32),
+                        *_calibrated(calibrate.scores(weights), calibrate.good))
 
 
 def judge_quality(documents: DataFrame, model: QualityModel, id_column: str, text_column: str,
                   least_words: int = 50, most_repeated: float = 0.5,
-                  least_probability: float = 0.5) -> DataFrame:
+                  least_probability: float = 0.5, keep_text: bool = False) -> DataFrame:
     """Columns id, the base counts, base_failed, probability and kept for every row.
 
     Words are what white space (ASCII) separates.  ``word_chars`` are their code points,
     ``n_dup_lines`` lines with a word that equal an earlier line, and ``n_repeat_words`` words
     in three-word windows that occur twice or more in the text.  A text fails with fewer than
     ``least_words`` words or a larger part of repeated words than ``most_repeated``; otherwise
-    the classifier decides.  A null text has no words.
+    the classifier decides.  A null text has no words.  ``keep_text`` adds the text as a column.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = StructType([rows.schema["id"], *StructType.fromDDL(", ".join(
         [*(f"{name} long" for name in COUNTS), "base_failed boolean", "probability double",
-         "kept boolean"])).fields])
+         "kept boolean"])).fields, *[rows.schema["text"]][:keep_text]])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = TextReader()
@@ -188,22 +206,22 @@ def judge_quality(documents: DataFrame, model: QualityModel, id_column: str, tex
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, np.array(counts, np.int64).reshape(-1, 5).T.copy()),
                  pa.array(failed), pa.array(chances),
-                 pa.array(~failed & (chances >= least_probability))], names=schema.names)
+                 pa.array(~failed & (chances >= least_probability)),
+                 *[batch.column(1)][:keep_text]], names=schema.names)
 
     return rows.mapInArrow(judge, schema)
 
 
-def _fitted(row: np.ndarray, slots: np.ndarray, shares: np.ndarray, good: np.ndarray,
-            used: np.ndarray, rounds: int = 150, rate: float = 2.0, decay: float = 1e-6) -> np.ndarray:
+def _fitted(texts: _Examples, rounds: int = 150, rate: float = 2.0,
+            decay: float = 1e-6) -> np.ndarray:
     """Logistic regression by gradient steps scaled to each slot (Adagrad)."""
-    used_entries = used[row]
-    row, slots, shares = row[used_entries], slots[used_entries], shares[used_entries]
-    weights, squares = np.zeros(3 * SLOTS), np.full(3 * SLOTS, 1e-12)
-    balance = np.where(good, 0.5 / max(1, (good & used).sum()), 0.5 / max(1, (~good & used).sum()))
+    weights, squares, good = np.zeros(3 * SLOTS), np.full(3 * SLOTS, 1e-12), texts.good
+    balance = np.where(good, 0.5 / good.sum(), 0.5 / (~good).sum())
     for _ in range(rounds):
-        scores = np.bincount(row, weights[slots] * shares, len(good))
-        error = (1 / (1 + np.exp(-np.clip(scores, -50, 50))) - good) * balance
-        gradient = np.bincount(slots, error[row] * shares, 3 * SLOTS) + decay * weights
+        chance = 1 / (1 + np.exp(-np.clip(texts.scores(weights), -50, 50)))
+        error = ((chance - good) * balance)[texts.row]
+        error *= texts.shares
+        gradient = np.bincount(texts.slots, error, 3 * SLOTS) + decay * weights
         squares += gradient ** 2
         weights -= rate * gradient / np.sqrt(squares)
     return weights

@@ -30,9 +30,10 @@ def written(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def utf8(column: pa.Array) -> list[bytes | None]:
-    """The texts of an Arrow string column as UTF-8 bytes."""
-    return column.cast(pa.binary()).to_pylist()
+def utf8(column: pa.Array) -> Iterator[bytes | None]:
+    """The texts of an Arrow string column as UTF-8 bytes, few of them in memory at a time."""
+    for at in range(0, len(column), 200):
+        yield from column.slice(at, 200).cast(pa.binary()).to_pylist()
 
 
 def record_batch(columns: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
