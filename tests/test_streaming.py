@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from tables import append_rows, at, write_tables
-from tickwise.plans import activity, clickstream, market
+from tickwise.plans import activity, clickstream, landing, market
 from tickwise.sources.clicks import clean_clicks
 from tickwise.sources.quotes import clean_ticks
 from tickwise.sources.tables import stream_table, table_path
@@ -244,3 +244,10 @@ def test_change_alert_stream_equals_batch(spark, tmp_path):
     batch = market.change_alert(spark, folder)
     assert batch.count() > 0
     assert spark_rows(live) == spark_rows(batch)
+
+
+def test_stepwise_tick_ingest_agrees_with_batch(spark, sf001, tmp_path):
+    rows = spark.read.parquet(table_path(sf001, "quote_ticks")).limit(1500)
+    rows.unionByName(rows.limit(300)).repartition(4, F.rand(2)).write.parquet(table_path(str(tmp_path), "quote_ticks"))
+    states = landing.quote_ingest_stream(spark, str(tmp_path), steps=3).groupBy("state").count().collect()
+    assert [(row["state"], row["count"] > 100) for row in states] == [("same", True)]

@@ -18,6 +18,7 @@ from tickwise.sources.tables import read_table, table_path
 from tickwise.streaming.ingest import (
     click_stream, new_messages, run_to_end,
 )
+from tickwise.streaming.pipeline import start_landing
 
 MESSAGE = ["kafka_partition", "kafka_offset"]
 
@@ -46,6 +47,33 @@ def behavior_once_append(spark: SparkSession, sf_dir: str) -> DataFrame:
                        "behavior", "ts")
 
 
+def quote_ingest_stream(spark: SparkSession, sf_dir: str, steps: int = 8) -> DataFrame:
+    """Stream the raw quotes into the tick table in steps and compare it with the batch table.
+
+    Each step lands a part of the input, resumes both streams (clean ticks and rejects) from
+    their checkpoints and stops them again.  ``state`` tells for every message whether the
+    tables agree: same, lost, extra, repeated or changed.
+    """
+    root = new_work_dir(spark, "quote_ingest_stream")
+    raw = read_table(spark, sf_dir, "quote_ticks")
+    parts = raw.withColumn("step", F.monotonically_increasing_id() % steps)
+    for step in range(steps):
+        parts.where(F.col("step") == step).drop("step").write.mode("append").parquet(f"{root}/raw")
+        for query in start_landing(spark, f"{root}/raw", root, f"{root}/checkpoints"):
+            run_to_end(query)
+    batch = clean_ticks(raw)
+    columns = batch.columns
+    streamed = spark.read.parquet(f"{root}/ticks").select(*columns).groupBy("msg_offset").agg(
+        F.count("*").alias("n"), F.min(F.struct(*columns)).alias("live"))
+    both = streamed.join(batch.select(F.col("msg_offset"), F.struct(*columns).alias("whole")),
+                         "msg_offset", "full")
+    state = (F.when(F.col("live").isNull(), "lost").when(F.col("n") > 1, "repeated")
+             .when(F.col("whole").isNull(), "extra")
+             .when(F.col("live").eqNullSafe(F.col("whole")), "same").otherwise("changed"))
+    return both.select(F.coalesce("live", "whole").alias("tick"), state.alias("state")).select(
+        "tick.*", "state")
+
+
 def catalog_table_clone(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save clean ticks as a catalog table, query it by name and clone its schema empty."""
     suffix = uuid.uuid4().hex[:12]

@@ -36,11 +36,10 @@ class QuotePipeline:
             run_to_end(query)
 
 
-def start_quote_pipeline(spark: SparkSession, raw_path: str, out_root: str,
-                         checkpoint_root: str, allowance: str = "2 seconds",
-                         max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> QuotePipeline:
-    """Start the three queries; outputs go to ``out_root/{ticks,rejects,minute_bars}``."""
+def start_landing(spark: SparkSession, raw_path: str, out_root: str, checkpoint_root: str,
+                  max_files_per_trigger: int | None = None,
+                  available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the queries of clean ticks and of rejects, each message once in either table."""
     ticks = tick_stream(spark, raw_path, None, max_files_per_trigger)
     q_ticks = new_messages(ticks, f"{out_root}/ticks", f"{checkpoint_root}/ticks",
                            ["msg_offset"], "trade_date", available_now=available_now)
@@ -49,6 +48,16 @@ def start_quote_pipeline(spark: SparkSession, raw_path: str, out_root: str,
                .withColumn("day", F.to_date("arrival_ts")))
     q_rejects = new_messages(rejects, f"{out_root}/rejects", f"{checkpoint_root}/rejects",
                              ["msg_offset"], "day", available_now=available_now)
+    return q_ticks, q_rejects
+
+
+def start_quote_pipeline(spark: SparkSession, raw_path: str, out_root: str,
+                         checkpoint_root: str, allowance: str = "2 seconds",
+                         max_files_per_trigger: int | None = None,
+                         available_now: bool = True) -> QuotePipeline:
+    """Start the three queries; outputs go to ``out_root/{ticks,rejects,minute_bars}``."""
+    q_ticks, q_rejects = start_landing(spark, raw_path, out_root, checkpoint_root,
+                                       max_files_per_trigger, available_now)
     rows = tick_stream(spark, raw_path, None, max_files_per_trigger).where(
         F.col("kind") == "stock")
     bars = minute_bars_stream(rows, "1 minute", allowance)
