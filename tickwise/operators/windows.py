@@ -49,7 +49,7 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: Column | float,
     """
     gap = gap_seconds if isinstance(gap_seconds, Column) else F.lit(float(gap_seconds))
     ends = df.withColumn("_end", F.timestamp_micros(
-        F.unix_micros(F.col(ts)) + (gap * F.lit(1_000_000)).cast("bigint")))
+        F.unix_micros(F.col(ts)) + F.round(gap * F.lit(1_000_000)).cast("bigint")))
     prior = global_running(ends, [F.col(ts), F.col(tie)], [(F.col("_end"), "max", "_prior")],
                            inclusive=False, partition=[key])
     starts = prior.withColumn("_new", F.col("_prior").isNull() | (F.col(ts) > F.col("_prior")))

@@ -1,16 +1,15 @@
-"""Jobs with user-supplied logic: per-task setup, table functions, aggregates, window functions.
+"""Rack and camera jobs with their own per-row and per-window arithmetic.
 
-These use the user-function operators of :mod:`tickwise.operators.udfs` where the logic is
-the user's own; everything around them (reads, de-duplication, windows) stays in Spark.
+Everything here is built-in column expressions.  Logic that expressions cannot state goes
+through the user-function operators of :mod:`tickwise.operators.udfs`.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.udfs import flat_map_udtf, map_with_setup, window_apply, window_udaf
+from tickwise.operators.windows import tumbling
 from tickwise.plans.racks import temperatures
 from tickwise.plans.traffic import parsed_passes
 
@@ -19,66 +18,45 @@ from tickwise.plans.traffic import parsed_passes
 CALIBRATION = {0: (0.0, 1.0), 1: (-0.5, 1.01), 2: (0.3, 0.99), 3: (0.0, 1.02)}
 
 
-def _load_calibration() -> dict[int, tuple[float, float]]:
-    return dict(CALIBRATION)
-
-
-def _calibrate(table: dict[int, tuple[float, float]], batch: pd.DataFrame) -> pd.Series:
-    model = (batch["rack_id"] % 10).astype("int64")
-    offset = model.map(lambda m: table.get(m, (0.0, 1.0))[0])
-    scale = model.map(lambda m: table.get(m, (0.0, 1.0))[1])
-    return (offset + scale * batch["temperature"]).round(3)
-
-
-def calibrated_temperatures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Temperature readings corrected by their rack model's calibration (loaded once per task)."""
+def calibrated_temperatures(spark: SparkSession, sf_dir: str,
+                            calibration: dict[int, tuple[float, float]] = CALIBRATION) -> DataFrame:
+    """Temperature readings corrected by their rack model's calibration."""
     t = temperatures(spark, sf_dir).select("reading_id", "rack_id", "ts", "temperature")
-    return map_with_setup(t, "calibrated", ["rack_id", "temperature"], _load_calibration,
-                          _calibrate, "double")
-
-
-class PlateParts:
-    """Splits a plate like 'ZZ-K8299' into its region and serial; other forms give no row."""
-
-    def eval(self, pass_id: int, car_no: str | None):
-        if car_no and "-" in car_no:
-            region, _, serial = car_no.partition("-")
-            if region and serial:
-                yield pass_id, region, serial
+    model = F.col("rack_id") % 10
+    calibrated = F.col("temperature")
+    for number, (offset, scale) in calibration.items():
+        calibrated = F.when(model == number, F.lit(offset) + F.lit(scale) * F.col("temperature")
+                            ).otherwise(calibrated)
+    return t.withColumn("calibrated", F.round(calibrated, 3))
 
 
 def plate_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Region and serial of every well-formed plate (zero or one row per pass)."""
-    passes = parsed_passes(spark, sf_dir).select("pass_id", "device_id", "car_no")
-    out = flat_map_udtf(passes, PlateParts, "pass_no bigint, region string, serial string",
-                        ["pass_id", "car_no"], ["device_id"])
-    return out.select("device_id", F.col("pass_no").alias("pass_id"), "region", "serial")
-
-
-def _mean_abs_deviation(values: pd.Series) -> float:
-    return float((values - values.mean()).abs().mean())
+    """Region and serial of every plate like 'ZZ-K8299'; other forms give no row."""
+    region = F.substring_index("car_no", "-", 1)
+    parts = parsed_passes(spark, sf_dir).select(
+        "device_id", "pass_id", region.alias("region"),
+        F.substr("car_no", F.char_length(region) + 2).alias("serial"))
+    return parts.where((F.col("region") != "") & (F.col("serial") != ""))
 
 
 def rack_window_mad(spark: SparkSession, sf_dir: str, size_seconds: float = 5) -> DataFrame:
     """Mean absolute deviation of temperature per rack and tumbling window."""
-    t = temperatures(spark, sf_dir)
-    return window_udaf(t, ["rack_id"], "ts", size_seconds, "temperature", _mean_abs_deviation,
-                       "mad_temp")
-
-
-TREND_SCHEMA = ("rack_id bigint, window_start timestamp, n bigint, first_temp double, "
-                "last_temp double, rising boolean")
-
-
-def _trend(rows: pd.DataFrame) -> dict:
-    rows = rows.sort_values(["ts", "seq"])
-    temps = rows["temperature"].to_numpy()
-    return {"rack_id": rows["rack_id"].iloc[0], "window_start": rows["window_start"].iloc[0],
-            "n": len(temps), "first_temp": temps[0], "last_temp": temps[-1],
-            "rising": bool((temps[1:] > temps[:-1]).all())}
+    t = tumbling(temperatures(spark, sf_dir), "ts", size_seconds)
+    mean = F.avg("temperature").over(Window.partitionBy("rack_id", "window_start"))
+    off = t.select("rack_id", "window_start", F.abs(F.col("temperature") - mean).alias("off"))
+    return off.groupBy("rack_id", "window_start").agg(F.avg("off").alias("mad_temp"))
 
 
 def rack_window_trend(spark: SparkSession, sf_dir: str, size_seconds: float = 10) -> DataFrame:
-    """Per rack and window: first and last temperature and whether every step rose."""
-    t = temperatures(spark, sf_dir).select("rack_id", "ts", "seq", "temperature")
-    return window_apply(t, ["rack_id"], "ts", size_seconds, _trend, TREND_SCHEMA)
+    """Per rack and window: first and last temperature and whether every step rose.
+
+    A step from or to an unknown temperature did not rise.
+    """
+    t = tumbling(temperatures(spark, sf_dir), "ts", size_seconds)
+    w = Window.partitionBy("rack_id", "window_start").orderBy("ts", "seq")
+    rose = F.coalesce(F.col("temperature") > F.lag("temperature").over(w), F.row_number().over(w) == 1)
+    steps = t.select("rack_id", "window_start", "ts", "seq", "temperature", rose.alias("rose"))
+    order = F.struct("ts", "seq")
+    return steps.groupBy("rack_id", "window_start").agg(
+        F.count("*").alias("n"), F.min_by("temperature", order).alias("first_temp"),
+        F.max_by("temperature", order).alias("last_temp"), F.bool_and("rose").alias("rising"))

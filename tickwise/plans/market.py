@@ -25,7 +25,8 @@ from tickwise.operators.layout import upsert_rows
 from tickwise.sources.quotes import (
     clean_ticks, quarantined_quotes, to_tick, valid_rows, valid_ticks,
 )
-from tickwise.session import ensure_checkpoint_dir
+from tickwise.session import ensure_checkpoint_dir, new_work_dir
+from tickwise.sources.stores import saved_by_day
 from tickwise.sources.tables import read_table
 from tickwise.sources.topics import route_by_exchange, to_messages
 
@@ -171,22 +172,24 @@ def stock_price_change(spark: SparkSession, sf_dir: str, size_seconds: float = 6
 # ---------------------------------------------------------------------------------------
 
 def shanghai_members(members: DataFrame) -> DataFrame:
-    """Distinct (sector, stock) pairs of Shanghai members with their floating shares."""
-    return (members.where(F.col("sec_abbr") == "ss")
-            .groupBy("sector_code", "sec_code")
-            .agg(F.max("sector_name").alias("sector_name"),
-                 F.max("nego_cap").alias("nego_cap"),
-                 F.max("pre_sector_nego_cap").alias("pre_sector_nego_cap")))
+    """Distinct (sector, stock) pairs of Shanghai members with known floating shares."""
+    pairs = (members.where((F.col("sec_abbr") == "ss") & F.col("nego_cap").isNotNull())
+             .groupBy("sector_code", "sec_code")
+             .agg(F.max("sector_name").alias("sector_name"),
+                  F.max("nego_cap").alias("nego_cap"),
+                  F.max("pre_sector_nego_cap").alias("base_cap")))
+    return pairs.withColumn("base_cap", F.max("base_cap").over(Window.partitionBy("sector_code")))
 
 
 def sector_levels(stock_bars: DataFrame, members: DataFrame,
                   base_level: int = SECTOR_BASE_LEVEL) -> DataFrame:
     """Sector bars priced by floating market value from member stock bars.
 
-    ``stock_bars`` are differenced bars of Shanghai stocks.  The previous close of a sector
-    is its last close on its previous trading day with bars; it feeds the next day's level,
-    so it is a recurrence over days.  That recurrence runs per sector over the sector's
-    day-end capitalisations (one value per trading day), a short array per sector.
+    ``stock_bars`` are differenced bars of Shanghai stocks.  A level is the previous close
+    times the growth in floating value since then.  Both come from the latest earlier
+    trading day that ended above zero, or from ``base_level`` and the members' stored sector
+    value, so they form a recurrence over days.  It runs per sector over the day-end values
+    (one per trading day), a short array per sector.
     """
     mem = shanghai_members(members)
     joined = stock_bars.join(mem, "sec_code")
@@ -200,7 +203,7 @@ def sector_levels(stock_bars: DataFrame, members: DataFrame,
                        F.max("ts").alias("ts"),
                        F.sum(cap("open")).cast("decimal(30,2)").alias("cap_open"),
                        F.sum(cap("close")).cast("decimal(30,2)").alias("cap_close"),
-                       F.max("pre_sector_nego_cap").alias("base_cap"),
+                       F.max("base_cap").cast("decimal(30,2)").alias("base_cap"),
                        F.sum("vol_day").alias("vol_day"),
                        F.sum("amt_day").alias("amt_day")))
 
@@ -216,26 +219,31 @@ def sector_levels(stock_bars: DataFrame, members: DataFrame,
     days = (day_end.groupBy("sector_code")
             .agg(F.array_sort(F.collect_list(F.struct("trade_date", "cap_close", "base_cap")))
                  .alias("days")))
-    level = "decimal(18,2)"
-    # acc: struct(prev_close for the next day, list of (trade_date, pre_close))
-    start = F.struct(F.lit(base_level).cast(level).alias("close"),
-                     F.array().cast(f"array<struct<trade_date:date,pre_close:{level}>>")
-                     .alias("out"))
+    level, value = "decimal(18,2)", "decimal(30,2)"
+    # The close and floating value that the next day starts from, and each day's own start.
+    start = F.struct(
+        F.lit(base_level).cast(level).alias("close"), F.lit(None).cast(value).alias("cap"),
+        F.array().cast(f"array<struct<trade_date:date,pre_close:{level},prior_cap:{value}>>")
+        .alias("out"))
 
     def step(acc, d):
-        close = _level_expr(acc["close"], d["cap_close"], d["base_cap"]).cast(level)
-        entry = F.struct(d["trade_date"].alias("trade_date"), acc["close"].alias("pre_close"))
-        return F.struct(close.alias("close"), F.array_append(acc["out"], entry).alias("out"))
+        prior_cap = F.coalesce(acc["cap"], d["base_cap"])
+        close = _level_expr(acc["close"], d["cap_close"], prior_cap)
+        entry = F.struct(d["trade_date"].alias("trade_date"), acc["close"].alias("pre_close"),
+                         prior_cap.alias("prior_cap"))
+        return F.struct(F.when(close > 0, close).otherwise(acc["close"]).alias("close"),
+                        F.when(close > 0, d["cap_close"]).otherwise(acc["cap"]).alias("cap"),
+                        F.array_append(acc["out"], entry).alias("out"))
 
     pre = (days.select("sector_code", F.aggregate("days", start, step)["out"].alias("out"))
            .select("sector_code", F.explode("out").alias("d"))
-           .select("sector_code", "d.trade_date", "d.pre_close"))
+           .select("sector_code", "d.*"))
 
     bars = per_window.join(pre, ["sector_code", "trade_date"])
     bars = bars.select(
         "window_start", "sector_code", "sector_name", "trade_date", "ts", "pre_close",
-        _level_expr(F.col("pre_close"), F.col("cap_open"), F.col("base_cap")).alias("open"),
-        _level_expr(F.col("pre_close"), F.col("cap_close"), F.col("base_cap")).alias("close"),
+        _level_expr(F.col("pre_close"), F.col("cap_open"), F.col("prior_cap")).alias("open"),
+        _level_expr(F.col("pre_close"), F.col("cap_close"), F.col("prior_cap")).alias("close"),
         "vol_day", "amt_day")
     w_day = Window.partitionBy("sector_code", "trade_date").orderBy("window_start")
     running = w_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -254,10 +262,10 @@ def sector_levels(stock_bars: DataFrame, members: DataFrame,
         trade_time("ts").alias("trade_time"))
 
 
-def _level_expr(pre_close: Column, cap: Column, base_cap: Column) -> Column:
-    """round(pre_close * cap / base_cap, 2), half-up and exact; null when out of range."""
+def _level_expr(pre_close: Column, cap: Column, prior_cap: Column) -> Column:
+    """round(pre_close * cap / prior_cap, 2), half-up and exact; null when out of range."""
     num = F.try_multiply(pre_close.cast("decimal(18,2)"), cap.cast("decimal(30,2)"))
-    return ratio2_exact(num, base_cap.cast("decimal(24,2)"), "decimal(18,2)")
+    return ratio2_exact(num, prior_cap.cast("decimal(30,2)"), "decimal(18,2)")
 
 
 def sector_bars(spark: SparkSession, sf_dir: str, size_seconds: float) -> DataFrame:
@@ -411,16 +419,25 @@ def repeated_flags(flags: DataFrame, keys: list[str], order: list[str], time_col
     """Keep flags that follow another flag of the same key by less than ``within``.
 
     With ``breaches`` 1 every flag is an alert and names itself as the first.
+
+    An earlier flag that near lies in the same time bucket of width ``within`` or in the one
+    before, so flags are ordered per (key, bucket) and each bucket also gets the last flag of
+    the bucket before it: a busy stock spreads over its buckets.
     """
     if breaches <= 1:
         return flags.withColumn(first_col, F.col(id_col))
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prev_t = F.lag(time_col).over(w)
-    prev_id = F.lag(id_col).over(w)
-    out = flags.select("*", prev_t.alias("_prev_t"), prev_id.alias(first_col))
-    return out.where(F.col("_prev_t").isNotNull()
-                     & (micros_between(time_col, "_prev_t") < int(within_seconds * 1_000_000))
-                     ).drop("_prev_t")
+    within = max(1, int(round(within_seconds * 1_000_000)))
+    bucketed = flags.withColumn("_bucket", F.floor(F.unix_micros(time_col) / F.lit(within)))
+    lasts = (bucketed.groupBy(*keys, "_bucket").agg(F.max(F.struct(*order)).alias("last"))
+             .select(*keys, (F.col("_bucket") + 1).alias("_bucket"), "last.*",
+                     F.lit(True).alias("_carried")))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    seen = (bucketed.withColumn("_carried", F.lit(False))
+            .unionByName(lasts, allowMissingColumns=True)
+            .select("*", F.lag(time_col).over(w).alias("_prev_t"),
+                    F.lag(id_col).over(w).alias(first_col)))
+    return seen.where(~F.col("_carried") & (micros_between(time_col, "_prev_t") < within)).drop(
+        "_bucket", "_carried", "_prev_t")
 
 
 def amplitude_alerts(ticks: DataFrame, limit: float = 0.05, size_seconds: float = 2,
@@ -437,10 +454,16 @@ def amplitude_alerts(ticks: DataFrame, limit: float = 0.05, size_seconds: float
                       "amplitude")
 
 
+def _alert_table(alerts: DataFrame, name: str, time_col: str) -> DataFrame:
+    return saved_by_day(alerts, local_date(time_col), new_work_dir(alerts.sparkSession, name))
+
+
 def amplitude_alert(spark: SparkSession, sf_dir: str, limit: float = 0.05,
-                    breaches: int = 2) -> DataFrame:
-    """Stocks whose two-second amplitude exceeds the limit twice within sixty seconds."""
-    return amplitude_alerts(_ticks(spark, sf_dir, ("stock",)), limit=limit, breaches=breaches)
+                    within_seconds: float = 60, breaches: int = 2) -> DataFrame:
+    """Alert table of stocks whose two-second amplitude exceeds the limit twice within a minute."""
+    alerts = amplitude_alerts(_ticks(spark, sf_dir, ("stock",)), limit=limit,
+                              within_seconds=within_seconds, breaches=breaches)
+    return _alert_table(alerts, "amplitude_alert", "window_start")
 
 
 def change_alerts(ticks: DataFrame, low: float = -0.05, high: float = 0.05,
@@ -454,9 +477,12 @@ def change_alerts(ticks: DataFrame, low: float = -0.05, high: float = 0.05,
     return out.select("msg_offset", "first_offset", "source", "sec_code", "ts", "increase")
 
 
-def change_alert(spark: SparkSession, sf_dir: str, breaches: int = 2) -> DataFrame:
-    """Stocks whose change ratio leaves its limits twice within sixty seconds."""
-    return change_alerts(_ticks(spark, sf_dir, ("stock",)), breaches=breaches)
+def change_alert(spark: SparkSession, sf_dir: str, low: float = -0.05, high: float = 0.05,
+                 within_seconds: float = 60, breaches: int = 2) -> DataFrame:
+    """Alert table of stocks whose change ratio leaves its limits twice within a minute."""
+    alerts = change_alerts(_ticks(spark, sf_dir, ("stock",)), low=low, high=high,
+                           within_seconds=within_seconds, breaches=breaches)
+    return _alert_table(alerts, "change_alert", "ts")
 
 
 def floating_shares(members: DataFrame) -> DataFrame:
@@ -464,8 +490,9 @@ def floating_shares(members: DataFrame) -> DataFrame:
     return members.groupBy("sec_code").agg(F.max("nego_cap").alias("nego_cap"))
 
 
-def turnover_alerts(ticks: DataFrame, members: DataFrame, limit: float = 0.01,
+def turnover_alerts(ticks: DataFrame, members: DataFrame, limit: float = -1,
                     within_seconds: float = 60, breaches: int = 2) -> DataFrame:
+    """Turnover above the limit twice within a minute; by default every known turnover is."""
     shares = floating_shares(members)
     turnover = ratio2(F.col("vol_day").cast("decimal(20,0)"), F.col("nego_cap"))
     flagged = (ticks.join(shares, "sec_code")
@@ -477,10 +504,13 @@ def turnover_alerts(ticks: DataFrame, members: DataFrame, limit: float = 0.01,
     return out.select("msg_offset", "first_offset", "source", "sec_code", "ts", "turnover")
 
 
-def turnover_alert(spark: SparkSession, sf_dir: str, breaches: int = 2) -> DataFrame:
-    """Stocks whose day volume over floating shares exceeds the limit twice within 60 s."""
-    return turnover_alerts(_ticks(spark, sf_dir, ("stock",)),
-                           read_table(spark, sf_dir, "sector_members"), breaches=breaches)
+def turnover_alert(spark: SparkSession, sf_dir: str, limit: float = -1,
+                   within_seconds: float = 60, breaches: int = 2) -> DataFrame:
+    """Alert table of stocks whose turnover exceeds the limit twice within a minute."""
+    alerts = turnover_alerts(_ticks(spark, sf_dir, ("stock",)),
+                             read_table(spark, sf_dir, "sector_members"), limit=limit,
+                             within_seconds=within_seconds, breaches=breaches)
+    return _alert_table(alerts, "turnover_alert", "ts")
 
 
 def quote_feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

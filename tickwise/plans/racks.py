@@ -80,9 +80,14 @@ def sliding_window_agg(spark: SparkSession, sf_dir: str, size_seconds: float = 5
 
 def session_windows(spark: SparkSession, sf_dir: str, gap_seconds: float = 2,
                     per_row: bool = False) -> DataFrame:
-    """Sessions of a rack's readings separated by gaps longer than the gap."""
+    """Sessions of a rack's readings separated by gaps longer than the gap.
+
+    With ``per_row`` a reading's gap is a tenth of its temperature in seconds, to the
+    millisecond; an unknown or negative temperature gives no gap.
+    """
     t = temperatures(spark, sf_dir)
-    gap = (F.col("temperature") / F.lit(10.0)) if per_row else gap_seconds
+    own_gap = F.greatest(F.coalesce(F.round(F.col("temperature") / 10, 3), F.lit(0.0)), F.lit(0.0))
+    gap = own_gap if per_row else gap_seconds
     tagged = sessions(t, "rack_id", "ts", gap, "reading_id")
     return tagged.groupBy("rack_id", "session_start").agg(
         F.max("_end").alias("session_end"), F.count(F.lit(1)).alias("n"),

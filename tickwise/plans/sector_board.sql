@@ -32,8 +32,9 @@ SELECT window_start, source, sec_code, t.sec_name AS sec_name, t.trade_date AS t
 FROM b WINDOW w AS (PARTITION BY source, sec_code, t.trade_date ORDER BY window_start)),
 mem AS (
   SELECT sector_code, sec_code, max(sector_name) AS sector_name, max(nego_cap) AS nego_cap,
-         max(pre_sector_nego_cap) AS base
-  FROM sector_members WHERE sec_abbr = 'ss' GROUP BY sector_code, sec_code),
+         max(max(pre_sector_nego_cap)) OVER (PARTITION BY sector_code) AS base
+  FROM sector_members WHERE sec_abbr = 'ss' AND nego_cap IS NOT NULL
+  GROUP BY sector_code, sec_code),
 pw AS (
   SELECT m.sector_code, sb.window_start, max(m.sector_name) AS sector_name,
          max(sb.trade_date) AS trade_date, max(sb.ts) AS ts,
@@ -44,22 +45,20 @@ de AS (
   SELECT sector_code, trade_date, arg_max(cap_close, window_start) AS cap_last, max(base) AS base,
          row_number() OVER (PARTITION BY sector_code ORDER BY trade_date) AS rn
   FROM pw GROUP BY sector_code, trade_date),
-rec(sector_code, rn, trade_date, pre_cents) AS (
-  SELECT sector_code, rn, trade_date, 100000::HUGEINT FROM de WHERE rn = 1
+rec(sector_code, rn, trade_date, pre_cents, prior) AS (
+  SELECT sector_code, rn, trade_date, 100000::HUGEINT, (base * 100)::HUGEINT FROM de WHERE rn = 1
   UNION ALL
   SELECT d.sector_code, d.rn, d.trade_date,
-         CASE WHEN p.pre_cents IS NULL THEN NULL ELSE
-           (SELECT CASE WHEN x < 1000000000000000000 THEN x END FROM (SELECT
-             (p.pre_cents * (prev.cap_last * 100)::HUGEINT * 2 + (prev.base * 100)::HUGEINT)
-             // (2 * (prev.base * 100)::HUGEINT) AS x)) END
-  FROM rec p JOIN de prev ON prev.sector_code = p.sector_code AND prev.rn = p.rn
-  JOIN de d ON d.sector_code = p.sector_code AND d.rn = p.rn + 1),
+         CASE WHEN e.level > 0 THEN e.level ELSE e.pre_cents END,
+         CASE WHEN e.level > 0 THEN e.cap ELSE e.prior END
+  FROM (SELECT p.sector_code, p.rn, p.pre_cents, p.prior, (prev.cap_last * 100)::HUGEINT AS cap,
+               (p.pre_cents * (prev.cap_last * 100)::HUGEINT * 2 + p.prior) // (2 * p.prior) AS level
+        FROM rec p JOIN de prev ON prev.sector_code = p.sector_code AND prev.rn = p.rn) e
+  JOIN de d ON d.sector_code = e.sector_code AND d.rn = e.rn + 1),
 lv AS (
   SELECT pw.*, rec.pre_cents,
-         CASE WHEN rec.pre_cents IS NOT NULL THEN
-           (rec.pre_cents * (cap_open * 100)::HUGEINT * 2 + (base * 100)::HUGEINT) // (2 * (base * 100)::HUGEINT) END AS open_c,
-         CASE WHEN rec.pre_cents IS NOT NULL THEN
-           (rec.pre_cents * (cap_close * 100)::HUGEINT * 2 + (base * 100)::HUGEINT) // (2 * (base * 100)::HUGEINT) END AS close_c
+         (rec.pre_cents * (cap_open * 100)::HUGEINT * 2 + rec.prior) // (2 * rec.prior) AS open_c,
+         (rec.pre_cents * (cap_close * 100)::HUGEINT * 2 + rec.prior) // (2 * rec.prior) AS close_c
   FROM pw JOIN rec USING (sector_code, trade_date)),
 lv2 AS (
   SELECT *, CASE WHEN open_c < 1000000000000000000 THEN (open_c::DECIMAL(38,0) * 0.01::DECIMAL(3,2))::DECIMAL(18,2) END AS open,

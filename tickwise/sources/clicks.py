@@ -59,7 +59,10 @@ def parse_clicks(log: DataFrame) -> DataFrame:
         .when(F.col("behavior").isNull(), F.lit("missing behavior"))
         .when(F.col("ts").isNull(), F.lit("bad ts"))
         .otherwise(F.lit(None).cast("string")))
-    return parsed.select(*CLICK_COLUMNS, "payload", reason.alias("reason"))
+    checked = parsed.select(F.struct(*CLICK_COLUMNS, "payload", reason.alias("reason")).alias("row"))
+    # Filters on a generator's output stay above it; pushed further down, they would parse
+    # the payload again for every field that they touch.
+    return checked.select(F.inline(F.array("row")))
 
 
 def clean_clicks(log: DataFrame) -> DataFrame:
