@@ -19,16 +19,15 @@ CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "user_id", "item_id", "categ
                  "behavior", "ts", "kafka_ts"]
 
 
-def _number(value: Column) -> Column:
+def _number(name: str) -> Column:
     """An integer written as a JSON number or as a string of digits, else null."""
-    text = F.try_variant_get(value, "$", "string")
-    kind = F.schema_of_variant(value)
+    kind, text = F.col(f"{name}_kind"), F.col(f"{name}_text")
     return F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(DIGITS)),
                   text.try_cast("bigint"))
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+def _text(name: str) -> Column:
+    return F.when(F.col(f"{name}_kind") == "STRING", F.col(f"{name}_text"))
 
 
 def parse_clicks(log: DataFrame) -> DataFrame:
@@ -37,22 +36,27 @@ def parse_clicks(log: DataFrame) -> DataFrame:
     The payload is read as the only element of a JSON array, which rejects text behind it.
     """
     whole = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    fields = ", ".join(f"{name}: variant" for name in FIELDS)
     rows = log.select("kafka_partition", "kafka_offset", "kafka_ts", "payload",
                       whole.alias("whole")).select(
-        "*", F.schema_of_variant("whole").startswith("ARRAY<OBJECT<").alias("is_object"),
-        F.try_variant_get("whole", "$[1]", "variant").isNotNull().alias("is_list"),
-        *(F.try_variant_get("whole", f"$[0].{name}", "variant").alias(f"raw_{name}")
+        "kafka_partition", "kafka_offset", "kafka_ts", "payload",
+        F.try_variant_get("whole", "$[0]", f"struct<{fields}>").alias("click"),
+        F.try_variant_get("whole", "$[1]", "variant").isNotNull().alias("is_list"))
+    read = rows.select(
+        "kafka_partition", "kafka_offset", "kafka_ts", "payload",
+        (F.col("click").isNull() | F.col("is_list")).alias("no_object"),
+        *(F.schema_of_variant(f"click.{name}").alias(f"{name}_kind") for name in FIELDS),
+        *(F.try_variant_get(f"click.{name}", "$", "string").alias(f"{name}_text")
           for name in FIELDS))
-    text = _text(F.col("raw_ts"))
-    parsed = rows.select(
-        "kafka_partition", "kafka_offset",
-        *(_number(F.col(f"raw_{name}")).alias(name) for name in FIELDS[:3]),
-        _text(F.col("raw_behavior")).alias("behavior"),
-        F.when(text.rlike(TS_PATTERN), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))).alias("ts"),
-        "kafka_ts", "payload", "is_object", "is_list",
-        (F.schema_of_variant("raw_category_id") != "VOID").alias("has_category"))
+    ts = _text("ts")
+    parsed = read.select(
+        "kafka_partition", "kafka_offset", *(_number(name).alias(name) for name in FIELDS[:3]),
+        _text("behavior").alias("behavior"),
+        F.when(ts.rlike(TS_PATTERN), F.try_to_timestamp(ts, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))).alias("ts"),
+        "kafka_ts", "payload", "no_object",
+        (F.col("category_id_kind") != "VOID").alias("has_category"))
     reason = (
-        F.when(~F.coalesce("is_object", F.lit(False)) | F.col("is_list"), F.lit("not a JSON object"))
+        F.when(F.col("no_object"), F.lit("not a JSON object"))
         .when(F.col("user_id").isNull(), F.lit("bad user_id"))
         .when(F.col("item_id").isNull(), F.lit("bad item_id"))
         .when(F.col("has_category") & F.col("category_id").isNull(), F.lit("bad category_id"))
