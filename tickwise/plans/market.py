@@ -455,7 +455,8 @@ def amplitude_alerts(ticks: DataFrame, limit: float = 0.05, size_seconds: float
 
 
 def _alert_table(alerts: DataFrame, name: str, time_col: str) -> DataFrame:
-    return saved_by_day(alerts, local_date(time_col), new_work_dir(alerts.sparkSession, name))
+    return saved_by_day(alerts.withColumn("trade_date", local_date(time_col)),
+                        new_work_dir(alerts.sparkSession, name)).drop("trade_date")
 
 
 def amplitude_alert(spark: SparkSession, sf_dir: str, limit: float = 0.05,
