@@ -7,8 +7,9 @@ from itertools import groupby
 
 import pytest
 
-from tables import at, reading, rel, write_tables
-from tickwise.plans import custom, racks
+from tables import append_rows, at, reading, rel, write_tables
+from tickwise.operators import udfs
+from tickwise.plans import custom, market, racks
 from tickwise.plans.market import repeated_flags
 
 
@@ -70,3 +71,39 @@ def test_plates_split_at_the_first_dash(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), camera_passes=rows)
     got = custom.plate_parts(spark, folder).select("pass_id", "region", "serial").collect()
     assert {tuple(r) for r in got} == {(0, "ZZ", "K8299"), (1, "ZZ", "K-1")}
+
+
+def test_new_quotes_get_new_minute_bars(spark, tmp_path):
+    def quote(offset, minute):
+        prices = dict.fromkeys(["pre_close_px", "open_price", "high_price", "low_price",
+                                "trade_price", "close_px"], 10.0)
+        return {"msg_offset": offset, "feed": "sse", "arrival_ts": at(0), "md_stream_id": "MD002",
+                "security_id": "600001", "symbol": "A", "trade_volume": 100 * offset,
+                "total_value_traded": 1000 * offset, "event_ms": 1772416800000 + 60_000 * minute} | prices
+
+    folder = write_tables(spark, str(tmp_path), quote_ticks=[quote(1, 0), quote(2, 1)])
+    bars = market.minute_bars(spark, folder, "stock")
+    assert sorted(r.vol for r in bars.collect()) == [0, 100]
+    append_rows(spark, f"{folder}/quote_ticks.parquet", "quote_ticks", [quote(4, 2)])
+    assert sorted(r.vol for r in market.minute_bars(spark, folder, "stock").collect()) == [0, 100, 200]
+
+
+def test_user_functions_run_per_batch_row_and_window(spark):
+    rows = spark.createDataFrame([(1, at(0), 2.0), (1, at(1), 4.0), (2, at(0), 5.0)],
+                                 "k long, ts timestamp, v double")
+    doubled = udfs.map_with_setup(rows, "out", ["v"], lambda: 2, lambda factor, batch: batch["v"] * factor,
+                                  "double")
+    assert sorted(r.out for r in doubled.collect()) == [4.0, 8.0, 10.0]
+
+    class Repeat:
+        def eval(self, n: int):
+            for i in range(n):
+                yield (i,)
+
+    repeated = udfs.flat_map_udtf(rows, Repeat, "i int", ["k"], ["k"])
+    assert sorted(tuple(r) for r in repeated.collect()) == [(1, 0), (1, 0), (2, 0), (2, 1)]
+    spread = udfs.window_udaf(rows, ["k"], "ts", 10, "v", lambda v: v.max() - v.min(), "spread")
+    assert {(r.k, r.spread) for r in spread.collect()} == {(1, 2.0), (2, 0.0)}
+    sizes = udfs.window_apply(rows, ["k"], "ts", 10, lambda g: {"k": g["k"].iloc[0], "n": len(g)},
+                              "k long, n long")
+    assert {tuple(r) for r in sizes.collect()} == {(1, 2), (2, 1)}

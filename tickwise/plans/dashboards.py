@@ -1,8 +1,9 @@
 """Dashboard and OLAP queries over the bar, change and candle tables.
 
-"Recent" means ``as_of - 20 days < ts <= as_of``.  Ticks are first cut to whole local
-trading days around that range with a filter on ``event_ms`` that reaches the Parquet scan;
-whole days keep day-total differencing exact.  Top-k queries rank with a total order and
+"Recent" means ``as_of - 20 days < ts <= as_of``.  Boards and rankings read the stored minute
+bars, of which only the folders of recent days are opened.  Reports on one security filter
+its quotes in the scan instead, in whole trading days, which keeps day-total differencing
+exact.  Top-k queries rank with a total order and
 never sort the full input: Spark keeps k rows per task before merging.
 """
 
@@ -13,11 +14,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.scalars import LOCAL_OFFSET_HOURS, RATIO, local_text, ratio2
+from tickwise.functions.scalars import LOCAL_OFFSET_HOURS, RATIO, local_date, local_text, ratio2
 from tickwise.operators.ranking import global_row_number, top_k
 from tickwise.plans.market import (
-    daily_candles, differenced_bars, floating_shares, price_changes, sector_levels,
-    snapshot_bars,
+    daily_candles, differenced_bars, floating_shares, minute_bars, sector_minute_bars,
+    snapshot_bars, snapshot_changes,
 )
 from tickwise.sources.quotes import valid_rows
 from tickwise.sources.tables import read_table
@@ -55,7 +56,8 @@ def recent_ticks(spark: SparkSession, sf_dir: str, as_of: str, kinds: tuple[str,
 def recent(df: DataFrame, as_of: str, days: int = RECENT_DAYS) -> DataFrame:
     end = F.lit(as_of).cast("timestamp")
     start = end - F.expr(f"INTERVAL {days} DAYS")
-    return df.where((F.col("ts") > start) & (F.col("ts") <= end))
+    return df.where((F.col("ts") > start) & (F.col("ts") <= end)
+                    & F.col("trade_date").between(local_date(start), local_date(end)))
 
 
 def newest_first(*cols: str) -> list[Column]:
@@ -64,7 +66,7 @@ def newest_first(*cols: str) -> list[Column]:
 
 def index_board(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, k: int = 10) -> DataFrame:
     """Ten newest recent index minute bars per exchange, with change and change ratio."""
-    bars = recent(differenced_bars(recent_ticks(spark, sf_dir, as_of, ("index",)), 60), as_of)
+    bars = recent(minute_bars(spark, sf_dir, "index"), as_of)
     ranked = top_k(bars, newest_first("trade_time", "sec_code"), k, partition=["source"])
     change = F.round(F.col("close") - F.col("pre_close"), 2).cast(RATIO)
     return ranked.select(
@@ -79,18 +81,15 @@ def sector_board(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, k: int =
     The sector level of a day depends on every earlier day (its previous close), so the
     sector bars are built over the whole history and cut to the recent range afterwards.
     """
-    ticks = valid_rows(read_table(spark, sf_dir, "quote_ticks"), ("stock",)).where(
-        F.col("feed") == "sse")
-    bars = sector_levels(differenced_bars(ticks, 60), read_table(spark, sf_dir, "sector_members"))
-    ranked = top_k(recent(bars, as_of), newest_first("trade_time", "sector_code"), k)
+    ranked = top_k(recent(sector_minute_bars(spark, sf_dir), as_of), newest_first("trade_time", "sector_code"), k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "sector_code", "sector_name",
                          "trade_time", "open", "high", "low", "close", "vol", "amt")
 
 
 def _recent_changes(spark: SparkSession, sf_dir: str, as_of: str,
                     source: str | None = None) -> DataFrame:
-    ticks = recent_ticks(spark, sf_dir, as_of, ("stock",), source)
-    return recent(price_changes(ticks, 60), as_of)
+    bars = _recent_stock_bars(spark, sf_dir, as_of, source)
+    return snapshot_changes(bars.withColumnRenamed("close", "price"))
 
 
 def change_board(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, source: str = "sse",
@@ -131,13 +130,7 @@ def volume_comparison(spark: SparkSession, sf_dir: str, as_of: str = "2026-03-20
     before = (cal.where(F.col("trade_date") < day).select("trade_date")
               .orderBy(F.col("trade_date").desc()).limit(days - 1))
     chosen = before.unionByName(cal.where(F.col("trade_date") == day).select("trade_date"))
-    first_day = chosen.agg(F.min("trade_date")).first()[0] or dt.date.fromisoformat(as_of)
-    lo, hi = _local_day_bounds_ms(
-        dt.datetime.combine(first_day, dt.time(), dt.timezone.utc),
-        dt.datetime.combine(dt.date.fromisoformat(as_of), dt.time(12), dt.timezone.utc))
-    raw = read_table(spark, sf_dir, "quote_ticks").where(
-        (F.col("event_ms") >= lo) & (F.col("event_ms") < hi) & (F.col("feed") == source))
-    bars = differenced_bars(valid_rows(raw, ("stock",)), 60)
+    bars = minute_bars(spark, sf_dir, "stock").where(F.col("source") == source)
     picked = bars.join(chosen, "trade_date")
     label = local_text("window_start", "HH:mm")
     today = F.sum(F.when(F.col("trade_date") == day, F.col("vol_day")))
@@ -149,8 +142,8 @@ def volume_comparison(spark: SparkSession, sf_dir: str, as_of: str = "2026-03-20
 
 def _recent_stock_bars(spark: SparkSession, sf_dir: str, as_of: str,
                        source: str | None) -> DataFrame:
-    return recent(differenced_bars(recent_ticks(spark, sf_dir, as_of, ("stock",), source), 60),
-                  as_of)
+    bars = recent(minute_bars(spark, sf_dir, "stock"), as_of)
+    return bars.where(F.col("source") == source) if source else bars
 
 
 def stock_board(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, source: str = "sse",
@@ -222,8 +215,7 @@ def company_profile(spark: SparkSession, sf_dir: str, code: str = "699990") -> D
 
 def turnover_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stock-days ranked by the day's maximum volume over floating shares."""
-    ticks = valid_rows(read_table(spark, sf_dir, "quote_ticks"), ("stock",))
-    bars = differenced_bars(ticks, 60)
+    bars = minute_bars(spark, sf_dir, "stock")
     shares = floating_shares(read_table(spark, sf_dir, "sector_members"))
     days = (bars.groupBy("source", "sec_code", "trade_date")
             .agg(F.max("vol_day").alias("max_vol"))
@@ -239,7 +231,7 @@ def turnover_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_extremes(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """Per stock and day, extremes of price and day totals; the first ten by code."""
-    bars = differenced_bars(valid_rows(read_table(spark, sf_dir, "quote_ticks"), ("stock",)), 60)
+    bars = minute_bars(spark, sf_dir, "stock")
     agg = (bars.groupBy("source", "sec_code", "trade_date")
            .agg(F.max("high").alias("max_high"), F.min("low").alias("min_low"),
                 F.max("vol_day").alias("max_vol_day"), F.min("vol_day").alias("min_vol_day"),

@@ -27,7 +27,7 @@ from tickwise.sources.quotes import (
 )
 from tickwise.session import ensure_checkpoint_dir, new_work_dir
 from tickwise.sources.stores import saved_by_day
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_table, table_version
 from tickwise.sources.topics import route_by_exchange, to_messages
 
 BAR_COLUMNS = ["window_start", "source", "sec_code", "sec_name", "trade_date", "ts",
@@ -150,9 +150,29 @@ def index_minute_bars(spark: SparkSession, sf_dir: str, size_seconds: float = 60
     return differenced_bars(_rows(spark, sf_dir, ("index",)), size_seconds)
 
 
+def minute_bars(spark: SparkSession, sf_dir: str, kind: str) -> DataFrame:
+    """The stored minute bars of all stocks or indices, one folder per trading day.
+
+    The first reader builds the catalog table; boards, rankings, archives and sector bars
+    share it.  Its name holds a mark of the exact quote files, so new quotes get a new table.
+    Drop the table when its files in the work folder are cleaned up.
+    """
+    name = f"{kind}_minute_bars_{table_version(spark, sf_dir, 'quote_ticks')}"
+    if not spark.catalog.tableExists(name):
+        build = {"stock": stock_minute_bars, "index": index_minute_bars}[kind]
+        (build(spark, sf_dir).hint("rebalance", "trade_date")
+         .write.format("parquet").mode("ignore").partitionBy("trade_date")
+         .option("path", new_work_dir(spark, name)).saveAsTable(name))
+    return spark.table(name).select(*BAR_COLUMNS)
+
+
 def price_changes(ticks: DataFrame, size_seconds: float = 60) -> DataFrame:
     """Per security and window, the latest quote's change, change ratio and amplitude."""
-    latest = latest_per_window(ticks, size_seconds)
+    return snapshot_changes(latest_per_window(ticks, size_seconds))
+
+
+def snapshot_changes(latest: DataFrame) -> DataFrame:
+    """Change, change ratio and amplitude of each window's latest quote."""
     updown = (F.col("price") - F.col("pre_close")).cast(PRICE)
     return latest.select(
         "window_start", "source", "sec_code", "sec_name", "trade_date", "ts", "price",
@@ -269,9 +289,11 @@ def _level_expr(pre_close: Column, cap: Column, prior_cap: Column) -> Column:
 
 
 def sector_bars(spark: SparkSession, sf_dir: str, size_seconds: float) -> DataFrame:
-    rows = valid_rows(read_table(spark, sf_dir, "quote_ticks"), ("stock",)).where(
-        F.col("feed") == "sse")
-    stock_bars = differenced_bars(rows, size_seconds)
+    if size_seconds == 60:
+        bars = minute_bars(spark, sf_dir, "stock")
+    else:
+        bars = stock_second_bars(spark, sf_dir, size_seconds)
+    stock_bars = bars.where(F.col("source") == "sse")
     members = read_table(spark, sf_dir, "sector_members")
     return sector_levels(stock_bars, members).select(*SECTOR_BAR_COLUMNS)
 
@@ -527,7 +549,7 @@ def quote_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 def minute_bar_messages(spark: SparkSession, sf_dir: str, sse_topic: str = "sse_minute_bars",
                         other_topic: str = "szse_minute_bars") -> DataFrame:
     """Minute stock bars as topic messages: Shanghai bars to one topic, others to a second."""
-    bars = stock_minute_bars(spark, sf_dir)
+    bars = minute_bars(spark, sf_dir, "stock")
     key = F.concat_ws(":", F.col("source"), F.col("sec_code"))
     return to_messages(bars, route_by_exchange(F.col("source"), sse_topic, other_topic), key)
 

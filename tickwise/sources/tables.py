@@ -7,6 +7,7 @@ same folder agree, and so that a malformed file fails loudly instead of changing
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType,
@@ -72,6 +73,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> str:
+    """A short mark of a table's exact files; it changes when a file is added or rewritten."""
+    files = spark.read.format("binaryFile").load(table_path(folder, name))
+    n, mark = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n}_{(mark or 0) % 2 ** 64:016x}"
+
+
 def stream_table(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet files of one table as a stream with its declared schema.
