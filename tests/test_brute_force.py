@@ -1,4 +1,4 @@
-"""Range-blocked operators agree with straightforward per-key loops on random inputs.
+"""Block-wise operators agree with straightforward per-key loops on random inputs.
 
 Inputs are small but use few keys and many blocks, so keys span several blocks and the
 block-edge paths are exercised; ties, nulls and repeated values are included.
@@ -13,13 +13,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tables import at, event, reading, rel, write_tables
+from tickwise.operators import ranking
 from tickwise.operators.ranking import global_row_number, global_running
 from tickwise.operators.sequences import following
 from tickwise.plans import activity, patterns, racks
 
 
 @pytest.fixture()
-def many_blocks(spark):
+def many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BLOCK_SECONDS", 7)
+    monkeypatch.setattr(ranking, "BLOCK_VALUES", 6)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "13")
     yield
@@ -41,7 +44,7 @@ def test_following_and_running_match_loops(spark, many_blocks):
     df = spark.createDataFrame(rows, "k long, t long, s long, v double")
     nb = following(df, "k", ["t", "s"], ["s", "v"], 3, out="nx")
     prev = following(df, "k", ["t", "s"], ["s"], 2, reverse=True, out="pv")
-    run = global_running(df, [F.col("t"), F.col("s")], [(F.col("v"), "max", "mx"),
+    run = global_running(df, ["t", "s"], [(F.col("v"), "max", "mx"),
                                                          (F.col("v"), "sum", "sm")],
                          partition=["k"])
     num = global_row_number(df, [F.col("t"), F.col("s")], out="rn", partition=["k"])
@@ -127,7 +130,8 @@ def test_expiring_buffer_matches_definition(spark, scratch_folder, many_blocks):
     rows = [event(i, rnd.choice([1, 1, 2]), "search", rnd.randint(0, 60), i, detail="q")
             for i in range(120)]
     folder = write_tables(spark, scratch_folder, account_events=rows)
-    got = {r.event_id: r.buffered for r in activity.expiring_buffer(spark, folder).collect()}
+    got = {r.event_id: r.buffered
+           for r in activity.expiring_buffer(spark, folder, block_seconds=20).collect()}
     for e in rows:
         same = [d for d in rows if d["account_id"] == e["account_id"]]
         clears = [rel(d["ts"]) + 5 for d in same]

@@ -2,7 +2,7 @@
 
 A bounded-delay watermark seen by a row is the largest event time among the rows that
 arrived before it, minus the delay.  That is an exclusive running maximum over the global
-arrival order, computed in range blocks (per-block running max plus the small table of
+arrival order, computed in blocks (per-block running max plus the small table of
 earlier blocks' maxima) so no single task sees the whole stream.
 """
 
@@ -18,7 +18,7 @@ from tickwise.operators.ranking import global_running
 def with_watermark(df: DataFrame, ts: str, arrival_order: list[str], delay_seconds: float,
                    out: str = "watermark") -> DataFrame:
     """Add the watermark each row meets on arrival (null for the first row)."""
-    prior = global_running(df, [F.col(c) for c in arrival_order],
+    prior = global_running(df, arrival_order,
                            [(F.col(ts), "max", "_prior_max")], inclusive=False)
     return prior.withColumn(out, add_seconds("_prior_max", -delay_seconds)).drop("_prior_max")
 

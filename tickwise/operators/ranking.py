@@ -1,18 +1,23 @@
 """Ranking and global-order helpers.
 
-A bare ``Window.orderBy`` (no partition) runs in a single task.  These helpers keep global
-orderings distributed: the data is range-partitioned on the ordering, each range block is
-numbered locally, and the few per-block totals are turned into offsets that are broadcast
-back (one row per block and partition value; adaptive execution broadcasts it when small).
+A bare ``Window.orderBy`` (no partition) runs in a single task, and so does the window of a
+key that holds a large share of the rows.  These helpers cut an ordering into blocks, work
+inside each block, and carry the few per-block totals forward.  Blocks of a time or a counter
+have fixed bounds; only a ranking by an arbitrary value needs sampled ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tickwise.session import ensure_checkpoint_dir
 
+# Width of a block in an ordering by time or by a whole number (a sequence number, say).
+BLOCK_SECONDS = 300
+BLOCK_VALUES = 200_000
+
 
 def _block_count(df: DataFrame, blocks: int | None) -> int:
     if blocks:
@@ -55,49 +60,48 @@ def global_row_number(df: DataFrame, order: list[Column], out: str = "rank",
             .drop("_blk", "_local", "_offset"))
 
 
-def global_running(df: DataFrame, order: list[Column], values: list[tuple[Column, str, str]],
-                   blocks: int | None = None, inclusive: bool = True,
-                   partition: list[str] | None = None) -> DataFrame:
+def fixed_blocks(df: DataFrame, first: str) -> DataFrame:
+    """Tag each row with the block ``_blk`` of ``first``, the leading column of an ordering.
+
+    ``first`` is a timestamp or a whole number.  Its block depends on the row alone, so any
+    number of uses agree without a stored copy.
+    """
+    if isinstance(df.schema[first].dataType, TimestampType):
+        block = F.unix_micros(first) / F.lit(int(BLOCK_SECONDS * 1_000_000))
+    else:
+        block = F.col(first) / F.lit(BLOCK_VALUES)
+    return df.withColumn("_blk", F.floor(block))
+
+
+def global_running(df: DataFrame, order: list[str], values: list[tuple[Column, str, str]],
+                   inclusive: bool = True, partition: list[str] | None = None) -> DataFrame:
     """Running aggregates over the whole DataFrame (or per ``partition``) in ``order``.
 
     ``values`` holds ``(expression, kind, output name)`` with kind ``max``, ``min`` or
-    ``sum``.  Two levels: a running aggregate inside each range block, and the aggregate of
-    all earlier blocks (a small table) combined with it.  ``inclusive=False`` aggregates
-    strictly earlier rows only.
+    ``sum``.  Two levels: a running aggregate inside each block of the first order column, and
+    the aggregate of all earlier blocks (one row per block and partition value) combined with
+    it.  ``inclusive=False`` aggregates strictly earlier rows only.  Partition columns and the
+    first order column must not be null.
     """
     part = list(partition or [])
     aggs = {"max": F.max, "sum": F.sum, "min": F.min}
-    base = df
-    for i, (expr, _, _) in enumerate(values):
-        base = base.withColumn(f"_v{i}", expr)
-    tagged = range_blocks(base, [F.col(c) for c in part] + order, blocks)
-    end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy("_blk", *part).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, end)
-    local = tagged
-    for i, (_, kind, _) in enumerate(values):
-        local = local.withColumn(f"_in{i}", aggs[kind](f"_v{i}").over(w))
-    totals = local.groupBy("_blk", *part).agg(
-        *[aggs[kind](f"_v{i}").alias(f"_t{i}") for i, (_, kind, _) in enumerate(values)])
-    earlier = (Window.partitionBy(*part) if part else Window.partitionBy(F.lit(0))).orderBy(
-        "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select("_blk", *part, *[
-        aggs[kind](f"_t{i}").over(earlier).alias(f"_b{i}") for i, (_, kind, _) in
-        enumerate(values)])
-    joined = local.join(before, ["_blk", *part])
-    drop = ["_blk"]
-    for i, (_, kind, out) in enumerate(values):
-        b, a = F.col(f"_b{i}"), F.col(f"_in{i}")
-        if kind == "max":
-            result = F.greatest(b, a)
-        elif kind == "min":
-            result = F.least(b, a)
-        else:
-            result = F.when(b.isNull() & a.isNull(), F.lit(None)).otherwise(
-                F.coalesce(b, F.lit(0)) + F.coalesce(a, F.lit(0)))
-        joined = joined.withColumn(out, result)
-        drop += [f"_v{i}", f"_in{i}", f"_b{i}"]
-    return joined.drop(*drop)
+    blocks = fixed_blocks(df, order[0])
+    keys = [*part, "_blk"]
+    local = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    earlier = Window.partitionBy(*(part or [F.lit(0)])).orderBy("_blk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    totals = blocks.groupBy(*keys).agg(
+        *[aggs[kind](expr).alias(f"_t{i}") for i, (expr, kind, _) in enumerate(values)])
+    before = totals.select(*keys, *[aggs[kind](f"_t{i}").over(earlier).alias(f"_b{i}")
+                                    for i, (_, kind, _) in enumerate(values)])
+    inside = blocks.select("*", *[aggs[kind](expr).over(local).alias(f"_in{i}")
+                                  for i, (expr, kind, _) in enumerate(values)])
+    combine = {"max": F.greatest, "min": F.least,
+               "sum": lambda a, b: F.coalesce(a + b, a, b)}
+    return inside.join(before, keys).select(*df.columns, *[
+        combine[kind](F.col(f"_b{i}"), F.col(f"_in{i}")).alias(out)
+        for i, (_, kind, out) in enumerate(values)])
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, out: str = "rank",

@@ -1,10 +1,9 @@
 """Event-sequence operators: neighbours, adjacency, followed-by and run enumeration.
 
 All operators work per key in a total order.  A hot key (one account or rack holding a
-large share of rows) must not land in one task, so neighbour lookups are range-blocked:
-the data is range-partitioned on (key, order), neighbours are found inside each block, and
-rows at a block edge take their missing neighbours from the few edge rows of the adjacent
-blocks of the same key (a small table joined back).
+large share of rows) must not land in one task, so each key's order is cut into blocks of fixed
+bounds: neighbours are found inside each block, and rows at a block edge take their missing
+neighbours from the few edge rows of the next blocks of the same key.
 """
 
 from __future__ import annotations
@@ -12,36 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.ranking import global_row_number, global_running, range_blocks
+from tickwise.operators.ranking import fixed_blocks, global_running
 
 
 def following(df: DataFrame, key: str, order: list[str], cols: list[str], n: int,
-              reverse: bool = False, out: str = "_nbr", blocks: int | None = None) -> DataFrame:
+              reverse: bool = False, out: str = "_nbr") -> DataFrame:
     """Add ``out``: an array of up to ``n`` structs of ``cols`` from the rows after each row.
 
     ``reverse=True`` gives the rows before it instead (nearest first).
     """
-    ordering = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
-    tagged = range_blocks(df, [F.col(key)] + ordering, blocks)
-    item = F.struct(*[F.col(c) for c in cols])
-    w_local = Window.partitionBy("_blk", key).orderBy(*ordering)
-    local = tagged.withColumn(
-        "_local", F.collect_list(item).over(w_local.rowsBetween(1, n)))
-    local = local.withColumn("_pos", F.row_number().over(w_local))
-    # The first n rows of each (block, key), and for each block the heads of the next
-    # n blocks that hold the key: enough to complete any row near the block's end.
-    heads = (local.where(F.col("_pos") <= n)
-             .groupBy("_blk", key)
-             .agg(F.array_sort(F.collect_list(F.struct(F.col("_pos"), item.alias("i"))))
-                  .alias("_h")))
-    heads = heads.select("_blk", key, F.transform("_h", lambda s: s["i"]).alias("_h"))
-    w_blocks = Window.partitionBy(key).orderBy("_blk").rowsBetween(1, n)
-    carry = heads.select("_blk", key, F.flatten(F.collect_list("_h").over(w_blocks))
-                         .alias("_carry"))
-    joined = local.join(carry, ["_blk", key], "left")
-    merged = F.slice(F.concat(F.col("_local"), F.coalesce(
-        F.col("_carry"), F.array().cast(joined.schema["_local"].dataType))), 1, n)
-    return joined.withColumn(out, merged).drop("_blk", "_local", "_pos", "_carry")
+    def ordering(*names: str) -> list[Column]:
+        return [F.col(c).desc() if reverse else F.col(c).asc() for c in names]
+
+    item = F.struct(*cols)
+    blocks = fixed_blocks(df, order[0])
+    inside = Window.partitionBy(key, "_blk").orderBy(*ordering(*order))
+    local = blocks.withColumn("_local", F.collect_list(item).over(inside.rowsBetween(1, n)))
+    # The first n rows of the next n blocks of the key complete any row near a block's end.
+    heads = (blocks.select(key, "_blk", item.alias("_item"), F.row_number().over(inside).alias("_pos"))
+             .where(F.col("_pos") <= n).groupBy(key, "_blk")
+             .agg(F.array_sort(F.collect_list(F.struct("_pos", "_item")))["_item"].alias("_head")))
+    ahead = Window.partitionBy(key).orderBy(*ordering("_blk")).rowsBetween(1, n)
+    carry = heads.select(key, "_blk", F.flatten(F.collect_list("_head").over(ahead)).alias("_carry"))
+    return local.join(carry, [key, "_blk"]).select(
+        *df.columns, F.slice(F.concat("_local", "_carry"), 1, n).alias(out))
 
 
 def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str],
@@ -79,14 +72,14 @@ def adjacent_pairs(df: DataFrame, key: str, order: list[str], cols: list[str],
 
 
 def positions(df: DataFrame, key: str, order: list[str], out: str = "pos") -> DataFrame:
-    """Position of each row within its key in ``order`` (from 1), range-blocked."""
-    return global_row_number(df, [F.col(c) for c in order], out=out, partition=[key])
+    """Position of each row within its key in ``order`` (from 1)."""
+    return global_running(df, order, [(F.lit(1).cast("bigint"), "sum", out)], partition=[key])
 
 
 def running_count(df: DataFrame, key: str, order: list[str], flag: Column, out: str,
                   inclusive: bool = True) -> DataFrame:
-    """Running count of rows where ``flag`` holds, per key in order (range-blocked)."""
-    res = global_running(df, [F.col(c) for c in order],
+    """Running count of rows where ``flag`` holds, per key in order."""
+    res = global_running(df, order,
                          [(F.when(flag, 1).otherwise(0).cast("bigint"), "sum", out)],
                          inclusive=inclusive, partition=[key])
     return res.withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("bigint"))

@@ -45,15 +45,15 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: Column | float,
 
     A row starts a new session when its time is later than every earlier row's
     ``ts + gap`` (rows exactly at that end join the session).  The running maximum of
-    earlier ends is range-blocked, so a busy key is not one task.
+    earlier ends is taken in blocks, so a busy key is not one task.
     """
     gap = gap_seconds if isinstance(gap_seconds, Column) else F.lit(float(gap_seconds))
     ends = df.withColumn("_end", F.timestamp_micros(
         F.unix_micros(F.col(ts)) + F.round(gap * F.lit(1_000_000)).cast("bigint")))
-    prior = global_running(ends, [F.col(ts), F.col(tie)], [(F.col("_end"), "max", "_prior")],
+    prior = global_running(ends, [ts, tie], [(F.col("_end"), "max", "_prior")],
                            inclusive=False, partition=[key])
     starts = prior.withColumn("_new", F.col("_prior").isNull() | (F.col(ts) > F.col("_prior")))
-    tagged = global_running(starts, [F.col(ts), F.col(tie)],
+    tagged = global_running(starts, [ts, tie],
                             [(F.when(F.col("_new"), F.col(ts)), "max", "session_start")],
                             partition=[key])
     return tagged.drop("_prior", "_new")

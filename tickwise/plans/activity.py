@@ -5,52 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.scalars import add_seconds
-from tickwise.operators.ranking import global_running, top_k
-from tickwise.operators.sequences import positions, running_count
+from tickwise.operators.ranking import top_k
 from tickwise.sources.tables import read_table
 
 ORDER = ["ts", "seq"]
 
 
-def expiring_buffer(spark: SparkSession, sf_dir: str, after_seconds: float = 5) -> DataFrame:
+def expiring_buffer(spark: SparkSession, sf_dir: str, after_seconds: float = 5,
+                    block_seconds: float = 600) -> DataFrame:
     """Per event, how many of the account's events are buffered right after it is added.
 
-    Every event schedules a clear of the whole buffer ``after`` seconds later.  For an
-    event e the last clear that has fired is ``L = t* + after`` where t* is the latest
-    event time at or before ``e.ts - after``; the buffer then holds the events up to e
-    with ``ts >= L``.  Both lookups are running aggregates over the events merged with
-    probe rows, computed per account in range blocks.
+    Every event schedules a clear of the whole buffer ``after`` seconds later, so two events
+    share a buffer when the same clear was the last one before both.  An event's count thus
+    depends on the events of the last 2 * ``after`` seconds only.  Accounts are cut into blocks
+    of time, and each block also gets the last events of the one before.
     """
-    ev = read_table(spark, sf_dir, "account_events").select("event_id", "account_id", "ts", "seq")
-    ev = positions(ev, "account_id", ORDER, "pos")
-    # Probe at e.ts - after: sorts after events at the same time (they have fired).
-    probes = ev.select("account_id", add_seconds("ts", -after_seconds).alias("ts"),
-                       F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("seq"),
-                       F.col("event_id").alias("_for"))
-    rows = ev.select("account_id", "ts", F.lit(0).alias("_kind"), "seq",
-                     F.lit(None).cast("bigint").alias("_for"))
-    last_before = global_running(
-        probes.unionByName(rows), [F.col("ts"), F.col("_kind"), F.col("seq")],
-        [(F.when(F.col("_kind") == 0, F.col("ts")), "max", "_t_star")], partition=["account_id"])
-    clears = last_before.where(F.col("_kind") == 1).select(
-        F.col("_for").alias("event_id"),
-        add_seconds("_t_star", after_seconds).alias("_clear"))
-    with_clear = ev.join(clears, "event_id")
-    # Probe at the clear time: sorts before events at that time (they stay buffered).
-    probes2 = with_clear.where(F.col("_clear").isNotNull()).select(
-        "account_id", F.col("_clear").alias("ts"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("bigint").alias("seq"), F.col("event_id").alias("_for"))
-    rows2 = ev.select("account_id", "ts", F.lit(1).alias("_kind"), "seq",
-                      F.lit(None).cast("bigint").alias("_for"))
-    counted = running_count(probes2.unionByName(rows2), "account_id", ["ts", "_kind", "seq"],
-                            F.col("_kind") == 1, "_cleared")
-    cleared = counted.where(F.col("_kind") == 0).select(F.col("_for").alias("event_id"),
-                                                        "_cleared")
-    out = with_clear.join(cleared, "event_id", "left")
-    return out.select("event_id", "account_id",
-                      (F.col("pos") - F.coalesce(F.col("_cleared"), F.lit(0))).cast("bigint")
-                      .alias("buffered"))
+    after, block = int(after_seconds * 1_000_000), int(max(block_seconds, 4 * after_seconds) * 1_000_000)
+    at = F.unix_micros("ts")
+    own, next_one = F.floor(at / block), F.floor((at + 3 * after) / block)
+    events = read_table(spark, sf_dir, "account_events").select(
+        "event_id", "account_id", "seq", at.alias("at"), own.alias("own"),
+        F.explode(F.array_distinct(F.array(own, next_one))).alias("block"))
+    in_block = Window.partitionBy("account_id", "block")
+    by_time = in_block.orderBy("at")
+    seen = events.select(
+        "*", F.max("at").over(by_time.rangeBetween(-2 * after, -after)).alias("cleared_by"),
+        F.count("at").over(by_time.rangeBetween(Window.unboundedPreceding, -after)).alias("older"),
+        F.row_number().over(in_block.orderBy("at", "seq")).alias("pos"))
+    same_buffer = Window.partitionBy("account_id", "block", "cleared_by").orderBy("at", "seq")
+    buffered = F.when(F.col("cleared_by").isNull(), F.col("pos") - F.col("older")).otherwise(
+        F.row_number().over(same_buffer))
+    return seen.select("event_id", "account_id", "own", "block",
+                       buffered.cast("bigint").alias("buffered")).where(
+        F.col("own") == F.col("block")).select("event_id", "account_id", "buffered")
 
 
 def order_status_fold(spark: SparkSession, sf_dir: str, seed: str = "default") -> DataFrame:

@@ -30,7 +30,7 @@ def order_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.struct("ts", "kafka_ts", "kafka_partition", "kafka_offset", "item_id", "category_id",
                  "behavior").alias("click"))
     line = seen.unionByName(orders, allowMissingColumns=True)
-    credited = global_running(line, [F.col("ts"), F.col("is_order")],
+    credited = global_running(line, ["ts", "is_order"],
                               [(F.col("click"), "max", "last")], partition=["user_id"])
     return credited.where(F.col("is_order") == 1).select(
         "order.order_id", "user_id", F.col("ts").alias("create_ts"), "order.amount",

@@ -2,8 +2,8 @@
 
 Users and items are Zipf-skewed, so nothing here partitions by a single user, item or
 behaviour: counts are partial-aggregated before the shuffle, first occurrences are found
-with a map-side ``min`` per user, and ordered-by-arrival outputs use range-blocked running
-aggregates (see :mod:`tickwise.operators.ranking`).
+with a map-side ``min`` per user, and ordered-by-arrival outputs use running aggregates in
+blocks of time (see :mod:`tickwise.operators.ranking`).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.scalars import window_start
 from tickwise.operators.joins import as_of_join, first_match
-from tickwise.operators.ranking import global_row_number, global_running
+from tickwise.operators.ranking import global_running
 from tickwise.session import new_work_dir
 from tickwise.sources.clicks import clean_clicks, quarantined_clicks
 from tickwise.sources.stores import keyed_rows, write_keyed_store
@@ -157,9 +157,9 @@ def versioned_rule_join(spark: SparkSession, sf_dir: str, keyed: bool = True) ->
 def behavior_count_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The per-behaviour count as a change log: retract the old count, add the new one."""
     c = clicks(spark, sf_dir).select("behavior", *ARRIVAL_ORDER)
-    numbered = global_row_number(c, [F.col(x) for x in ARRIVAL_ORDER], out="k",
-                                 partition=["behavior"])
-    k = F.col("k").cast("bigint")
+    numbered = global_running(c, ARRIVAL_ORDER, [(F.lit(1).cast("bigint"), "sum", "k")],
+                              partition=["behavior"])
+    k = F.col("k")
     entries = F.array(
         F.struct((2 * k - 2).alias("seq"), F.lit(False).alias("is_add"), (k - 1).alias("cnt")),
         F.struct((2 * k - 1).alias("seq"), F.lit(True).alias("is_add"), k.alias("cnt")))
@@ -181,7 +181,7 @@ def running_distinct_users(spark: SparkSession, sf_dir: str) -> DataFrame:
                       F.col("f.kafka_offset").alias("kafka_offset"),
                       F.lit(1).alias("is_first")))
     flagged = c.join(firsts, ["kafka_partition", "kafka_offset"], "left")
-    out = global_running(flagged, [F.col(x) for x in ARRIVAL_ORDER],
+    out = global_running(flagged, ARRIVAL_ORDER,
                          [(F.coalesce(F.col("is_first"), F.lit(0)).cast("bigint"), "sum",
                            "users_so_far"),
                           (F.col("ts"), "max", "max_ts")])

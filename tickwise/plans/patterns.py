@@ -2,7 +2,7 @@
 
 Every pattern is a DataFrame job over the whole table, per key in a total order
 ``(ts, seq)`` (or the order the pattern names).  Neighbour lookups and running counts are
-range-blocked (:mod:`tickwise.operators.sequences`) so one busy account does not end up in a
+cut into blocks (:mod:`tickwise.operators.sequences`) so one busy account does not end up in a
 single task.  Patterns whose matches nest (runs, loops) are enumerated from positions:
 each match is a (start, length) pair, and its members are found by equi-joins on
 (key, position), never by pairing all rows of a key.
@@ -77,18 +77,6 @@ def abusive_messages(spark: SparkSession, sf_dir: str, flag: str = "TMD", n: int
         F.col("ts").alias("first_ts"), last["ts"].alias("last_ts"))
 
 
-def _numbered_with_sums(rows: DataFrame, key: str, order: list[str], amount: str) -> DataFrame:
-    """Positions plus running sums of a value (and of its non-null count) per key, in one
-    range-blocked pass."""
-    out = global_running(
-        rows, [F.col(c) for c in order],
-        [(F.lit(1).cast("bigint"), "sum", "pos"),
-         (F.coalesce(F.col(amount), F.lit(0.0)), "sum", "csum"),
-         (F.col(amount).isNotNull().cast("bigint"), "sum", "ccount")],
-        partition=[key])
-    return out.withColumn("pos", F.col("pos").cast("int"))
-
-
 def frequent_trading(spark: SparkSession, sf_dir: str, n: int = 5,
                      within_hours: float = 24) -> DataFrame:
     """Every run of n or more successive trades of one account within the time bound.
@@ -99,7 +87,7 @@ def frequent_trading(spark: SparkSession, sf_dir: str, n: int = 5,
     """
     trades = events(spark, sf_dir, "trade").select("event_id", "account_id", "ts", "seq",
                                                    "amount")
-    numbered = _numbered_with_sums(trades, "account_id", ORDER, "amount")
+    numbered = positions(trades, "account_id", ORDER)
     within_s = within_hours * 3600
     probes = numbered.select("account_id", add_seconds("ts", within_s).alias("ts"),
                              F.lit(None).cast("bigint").alias("seq"),
@@ -165,7 +153,7 @@ def _loop_frame(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame,
     counters = [(F.lit(1).cast("bigint"), "sum", "pos"),
                 ((F.col("kind") == "search").cast("bigint"), "sum", "n_search"),
                 ((F.col("kind") == "trade").cast("bigint"), "sum", "n_trade")]
-    rows = global_running(rows, [F.col(c) for c in ORDER], counters, partition=["account_id"])
+    rows = global_running(rows, ORDER, counters, partition=["account_id"])
     searches = rows.where(F.col("kind") == "search").select(
         "account_id", F.col("n_search").alias("sidx"), F.col("pos").alias("spos"),
         F.col("event_id").alias("search_id"), F.col("n_trade").alias("trades_before"))

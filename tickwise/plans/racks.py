@@ -97,7 +97,7 @@ def session_windows(spark: SparkSession, sf_dir: str, gap_seconds: float = 2,
 def count_window(spark: SparkSession, sf_dir: str, n: int = 2) -> DataFrame:
     """At every n-th reading of a rack (arrival order), the sum of all its readings so far."""
     t = temperatures(spark, sf_dir)
-    numbered = global_running(t, [F.col("seq")],
+    numbered = global_running(t, ["seq"],
                               [(F.col("temperature"), "sum", "sum_temp"),
                                (F.lit(1).cast("bigint"), "sum", "position")],
                               partition=["rack_id"])
@@ -292,7 +292,7 @@ def recent_history(spark: SparkSession, sf_dir: str, ttl_seconds: float = 10) ->
 def running_max(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reading with its rack's running max and running sum in arrival order."""
     t = temperatures(spark, sf_dir)
-    out = global_running(t, [F.col("seq")],
+    out = global_running(t, ["seq"],
                          [(F.col("temperature"), "max", "running_max"),
                           (F.col("temperature"), "sum", "running_sum")],
                          partition=["rack_id"])

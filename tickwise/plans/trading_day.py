@@ -69,7 +69,7 @@ def feed_disorder(spark: SparkSession, sf_dir: str, allowance_seconds: float = 2
     """
     messages = (read_table(spark, sf_dir, "quote_ticks").where(F.col("event_ms").isNotNull())
                 .select("feed", "arrival_ts", "msg_offset", "event_ms").distinct())
-    seen = global_running(messages, [F.col("arrival_ts"), F.col("msg_offset")],
+    seen = global_running(messages, ["arrival_ts", "msg_offset"],
                           [(F.col("event_ms"), "max", "newest")], inclusive=False,
                           partition=["feed"])
     behind = F.greatest(F.coalesce(F.col("newest") - F.col("event_ms"), F.lit(0)), F.lit(0))

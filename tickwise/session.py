@@ -39,7 +39,7 @@ def build_session(app_name: str = "tickwise", master: str | None = None,
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
-    # Reliable checkpoints written for range blocks are removed once no plan refers to them.
+    # Reliable checkpoints written for sampled blocks are removed once no plan refers to them.
     builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in _RUNTIME_CONF.items():
         builder = builder.config(key, value)
