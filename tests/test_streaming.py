@@ -251,3 +251,47 @@ def test_stepwise_tick_ingest_agrees_with_batch(spark, sf001, tmp_path):
     rows.unionByName(rows.limit(300)).repartition(4, F.rand(2)).write.parquet(table_path(str(tmp_path), "quote_ticks"))
     states = landing.quote_ingest_stream(spark, str(tmp_path), steps=3).groupBy("state").count().collect()
     assert [(row["state"], row["count"] > 100) for row in states] == [("same", True)]
+
+
+def test_alert_watch_equals_the_batch_alerts_however_quotes_arrive(spark, data_root, tmp_path):
+    quotes = spark.read.parquet(table_path(f"{data_root}/sf0.001", "quote_ticks"))
+    members = spark.read.parquet(table_path(f"{data_root}/sf0.001", "sector_members"))
+    folder, work = f"{tmp_path}/tables", f"{tmp_path}/work"
+    members.write.parquet(table_path(folder, "sector_members"))
+    # Two deliveries, out of order, the second with replays of the first.
+    for part in (quotes.where("msg_offset % 3 = 0"), quotes.where("msg_offset % 6 != 0")):
+        part.write.mode("append").parquet(table_path(folder, "quote_ticks"))
+        live = landing.alert_watch(spark, folder, work)
+    batch = {"amplitude": market.amplitude_alert(spark, folder).selectExpr(
+                 "source", "sec_code", "window_start", "first_window", "cast(null as bigint)", "amplitude")}
+    ticks = market.quote_feed_ingest(spark, folder).selectExpr("msg_offset first_offset", "ts first_ts")
+    for name, value in (("change", "increase"), ("turnover", "turnover")):
+        batch[name] = getattr(market, f"{name}_alert")(spark, folder).join(ticks, "first_offset").select(
+            "source", "sec_code", "ts", "first_ts", "msg_offset", value)
+    for name, rows in batch.items():
+        expected = spark_rows(rows)
+        assert expected or name != "turnover"
+        assert spark_rows(live.where(F.col("alert") == name).drop("alert")) == expected
+
+
+def test_clicks_take_the_category_of_their_arrival(spark, tmp_path):
+    def click(offset, minute, category):
+        # Made-up click messages.
+        payload = '{"user_id": 7, "item_id": 1, "category_id": %s, "behavior": "pv", "ts": "2026-02-02T00:00:00Z"}'
+        return {"kafka_partition": 0, "kafka_offset": offset, "kafka_ts": at(minute * 60), "topic": "t",
+                "payload": payload % category}
+
+    def category(parent, minute):
+        return {"sub_category_id": 5, "parent_category_id": parent, "updated_at": at(minute * 60)}
+
+    folder = write_tables(spark, str(tmp_path), category_dim=[category(1, 10)],
+                          behavior_log=[click(0, 9, 5), click(1, 10, 5), click(2, 11, "null")])
+    landing.enriched_clicks(spark, folder, f"{tmp_path}/work")
+    append_rows(spark, table_path(folder, "category_dim"), "category_dim", [category(9, 20), category(3, 10.5)])
+    append_rows(spark, table_path(folder, "behavior_log"), "behavior_log",
+                [click(1, 10, 5), click(3, 19, 5), click(4, 20, 5), click(5, 30, 6)])
+    rows = landing.enriched_clicks(spark, folder, f"{tmp_path}/work").collect()
+    assert {r.kafka_offset: (r.parent_category_id, r.category_name) for r in rows} == {
+        0: (None, "其他"), 1: (1, "服饰鞋包"), 2: (None, "其他"), 3: (3, "家电"),
+        4: (9, "其他"), 5: (None, "其他")}
+    assert len(rows) == 6

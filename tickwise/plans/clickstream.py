@@ -112,13 +112,19 @@ def category_name(parent: Column) -> Column:
     return expr
 
 
-def category_buys_of(buy_rows: DataFrame, dim: DataFrame) -> DataFrame:
-    """Buys per parent-category name, using the dimension row valid at arrival time."""
+def with_category(click_rows: DataFrame, dim: DataFrame) -> DataFrame:
+    """Add the parent category and its name, by the dimension row valid at arrival time."""
     dim_rows = dim.select("sub_category_id", "updated_at", "parent_category_id").distinct()
-    joined = as_of_join(buy_rows, dim_rows, "category_id", "sub_category_id", "kafka_ts",
+    joined = as_of_join(click_rows, dim_rows, "category_id", "sub_category_id", "kafka_ts",
                         "updated_at", ["parent_category_id"], [], how="left")
-    named = joined.select(category_name(F.col("_r.parent_category_id")).alias("category_name"))
-    return named.groupBy("category_name").agg(F.count(F.lit(1)).alias("n"))
+    parent = F.col("_r.parent_category_id")
+    return joined.select(*click_rows.columns, parent.alias("parent_category_id"),
+                         category_name(parent).alias("category_name"))
+
+
+def category_buys_of(buy_rows: DataFrame, dim: DataFrame) -> DataFrame:
+    """Buys per parent-category name, using the dimension row valid at arrival time."""
+    return with_category(buy_rows, dim).groupBy("category_name").agg(F.count(F.lit(1)).alias("n"))
 
 
 def category_buys(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -234,13 +240,19 @@ def upsert_documents(existing: DataFrame | None, updates: DataFrame) -> DataFram
 
 
 def search_index_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Click reports as JSON documents with ids for a search index, upserted by id."""
+    """Click reports as JSON documents with ids, written as one folder of JSON lines per index."""
     b = buys(spark, sf_dir)
     dim = read_table(spark, sf_dir, "category_dim")
     uv = cumulative_users(clicks(spark, sf_dir)).select(
         F.date_format("bucket", "yyyy-MM-dd HH:mm").alias("label"), "uv")
-    docs = search_documents(hourly_buys(b), uv, category_buys_of(b, dim))
-    return upsert_documents(None, docs)
+    docs = upsert_documents(None, search_documents(hourly_buys(b), uv, category_buys_of(b, dim)))
+    path = new_work_dir(spark, "search_index_docs")
+    (docs.select("index_name", F.to_json(F.struct(F.col("doc_id").alias("id"), "doc")).alias("line"))
+     .write.partitionBy("index_name").text(path))
+    lines = spark.read.text(path)
+    return lines.select(F.col("index_name").cast("string").alias("index_name"),
+                        F.from_json("value", "id string, doc string").alias("line")).select(
+        "index_name", F.col("line.id").alias("doc_id"), "line.doc")
 
 
 def click_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:

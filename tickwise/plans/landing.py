@@ -12,12 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.plans.clickstream import with_category
 from tickwise.session import new_work_dir
 from tickwise.sources.quotes import clean_ticks
 from tickwise.sources.tables import read_table, table_path
-from tickwise.streaming.ingest import (
-    click_stream, new_messages, run_to_end,
-)
+from tickwise.streaming.alerts import read_alerts, watch_alerts
+from tickwise.streaming.ingest import click_stream, new_messages, run_to_end
 from tickwise.streaming.pipeline import start_landing
 
 MESSAGE = ["kafka_partition", "kafka_offset"]
@@ -47,6 +47,35 @@ def behavior_once_append(spark: SparkSession, sf_dir: str) -> DataFrame:
                        "behavior", "ts")
 
 
+def enriched_clicks(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Stream clean clicks into a table with the parent category they had on arrival.
+
+    Every micro-batch reads the category table anew, so changes made while the stream runs are
+    seen; clicks already written keep their category.  Called again with the same ``folder``,
+    the stream goes on where it stopped.
+    """
+    root = folder or new_work_dir(spark, "enriched_clicks")
+    clicks = click_stream(spark, table_path(sf_dir, "behavior_log")).withColumn(
+        "arrival_day", F.to_date("kafka_ts"))
+    run_to_end(new_messages(
+        clicks, f"{root}/table", f"{root}/checkpoint", MESSAGE, "arrival_day",
+        enrich=lambda batch: with_category(batch, read_table(spark, sf_dir, "category_dim"))))
+    return spark.read.parquet(f"{root}/table").select(
+        *MESSAGE, "user_id", "item_id", "category_id", "behavior", "parent_category_id",
+        "category_name")
+
+
+def alert_watch(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Watch the quote stream for amplitude, change and turnover alerts, kept in one table.
+
+    Called again with the same ``folder``, the watch goes on where it stopped.
+    """
+    root = folder or new_work_dir(spark, "alert_watch")
+    run_to_end(watch_alerts(spark, table_path(sf_dir, "quote_ticks"),
+                            table_path(sf_dir, "sector_members"), root))
+    return read_alerts(spark, root)
+
+
 def quote_ingest_stream(spark: SparkSession, sf_dir: str, steps: int = 8) -> DataFrame:
     """Stream the raw quotes into the tick table in steps and compare it with the batch table.
 

@@ -462,15 +462,19 @@ def repeated_flags(flags: DataFrame, keys: list[str], order: list[str], time_col
         "_bucket", "_carried", "_prev_t")
 
 
-def amplitude_alerts(ticks: DataFrame, limit: float = 0.05, size_seconds: float = 2,
-                     within_seconds: float = 60, breaches: int = 2) -> DataFrame:
+def amplitude_flags(ticks: DataFrame, limit: float = 0.05, size_seconds: float = 2) -> DataFrame:
+    """Windows of a stock whose day range exceeds the limit as a share of the last close."""
     wins = (ticks.withColumn("window_start", window_start("ts", size_seconds))
             .groupBy("source", "sec_code", "pre_close", "window_start")
             .agg(F.max("high").alias("hi"), F.min("low").alias("lo")))
-    flagged = (wins.select("source", "sec_code", "pre_close", "window_start",
-                           ratio2(F.col("hi") - F.col("lo"), F.col("pre_close")).alias("amplitude"))
-               .where(F.col("amplitude") > F.lit(limit)))
-    out = repeated_flags(flagged, ["source", "sec_code"], ["window_start", "pre_close"],
+    return (wins.select("source", "sec_code", "pre_close", "window_start",
+                        ratio2(F.col("hi") - F.col("lo"), F.col("pre_close")).alias("amplitude"))
+            .where(F.col("amplitude") > F.lit(limit)))
+
+
+def amplitude_alerts(ticks: DataFrame, limit: float = 0.05, size_seconds: float = 2,
+                     within_seconds: float = 60, breaches: int = 2) -> DataFrame:
+    out = repeated_flags(amplitude_flags(ticks, limit, size_seconds), ["source", "sec_code"], ["window_start", "pre_close"],
                          "window_start", "window_start", "first_window", within_seconds, breaches)
     return out.select("source", "sec_code", "window_start", "first_window", "pre_close",
                       "amplitude")
@@ -489,13 +493,17 @@ def amplitude_alert(spark: SparkSession, sf_dir: str, limit: float = 0.05,
     return _alert_table(alerts, "amplitude_alert", "window_start")
 
 
+def change_flags(ticks: DataFrame, low: float = -0.05, high: float = 0.05) -> DataFrame:
+    """Ticks whose change against the last close leaves the limits."""
+    inc = ratio2(F.col("price") - F.col("pre_close"), F.col("pre_close"))
+    return (ticks.select("msg_offset", "source", "sec_code", "ts", inc.alias("increase"))
+            .where((F.col("increase") < F.lit(low)) | (F.col("increase") > F.lit(high)))
+            .dropDuplicates(["msg_offset"]))
+
+
 def change_alerts(ticks: DataFrame, low: float = -0.05, high: float = 0.05,
                   within_seconds: float = 60, breaches: int = 2) -> DataFrame:
-    inc = ratio2(F.col("price") - F.col("pre_close"), F.col("pre_close"))
-    flagged = (ticks.select("msg_offset", "source", "sec_code", "ts", inc.alias("increase"))
-               .where((F.col("increase") < F.lit(low)) | (F.col("increase") > F.lit(high)))
-               .dropDuplicates(["msg_offset"]))
-    out = repeated_flags(flagged, ["source", "sec_code"], ["ts", "msg_offset"], "ts",
+    out = repeated_flags(change_flags(ticks, low, high), ["source", "sec_code"], ["ts", "msg_offset"], "ts",
                          "msg_offset", "first_offset", within_seconds, breaches)
     return out.select("msg_offset", "first_offset", "source", "sec_code", "ts", "increase")
 
@@ -513,16 +521,19 @@ def floating_shares(members: DataFrame) -> DataFrame:
     return members.groupBy("sec_code").agg(F.max("nego_cap").alias("nego_cap"))
 
 
-def turnover_alerts(ticks: DataFrame, members: DataFrame, limit: float = -1,
-                    within_seconds: float = 60, breaches: int = 2) -> DataFrame:
-    """Turnover above the limit twice within a minute; by default every known turnover is."""
+def turnover_flags(ticks: DataFrame, members: DataFrame, limit: float = -1) -> DataFrame:
+    """Ticks whose turnover exceeds the limit; by default every known turnover does."""
     shares = floating_shares(members)
     turnover = ratio2(F.col("vol_day").cast("decimal(20,0)"), F.col("nego_cap"))
-    flagged = (ticks.join(shares, "sec_code")
-               .select("msg_offset", "source", "sec_code", "ts", turnover.alias("turnover"))
-               .where(F.col("turnover") > F.lit(limit))
-               .dropDuplicates(["msg_offset"]))
-    out = repeated_flags(flagged, ["source", "sec_code"], ["ts", "msg_offset"], "ts",
+    return (ticks.join(shares, "sec_code")
+            .select("msg_offset", "source", "sec_code", "ts", turnover.alias("turnover"))
+            .where(F.col("turnover") > F.lit(limit))
+            .dropDuplicates(["msg_offset"]))
+
+
+def turnover_alerts(ticks: DataFrame, members: DataFrame, limit: float = -1,
+                    within_seconds: float = 60, breaches: int = 2) -> DataFrame:
+    out = repeated_flags(turnover_flags(ticks, members, limit), ["source", "sec_code"], ["ts", "msg_offset"], "ts",
                          "msg_offset", "first_offset", within_seconds, breaches)
     return out.select("msg_offset", "first_offset", "source", "sec_code", "ts", "turnover")
 

@@ -16,6 +16,8 @@ jobs, which drop late rows anyway, may drop replays within their watermark inste
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,27 +81,36 @@ def write_partitioned_files(stream: DataFrame, path: str, checkpoint: str, parti
 
 def new_messages(stream: DataFrame, table_path: str, checkpoint: str, keys: list[str],
                  folder: str, max_records_per_file: int = 1_000_000,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True,
+                 enrich: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+                 then: Callable[[list], None] | None = None) -> StreamingQuery:
     """Append the messages of each micro-batch that the table does not hold yet.
 
     ``folder`` is a column that copies of a message share; the table has one folder for each
     of its values and batch.  A batch looks for earlier copies only in the folders it touches,
     and leaves out what an earlier attempt at the same batch has written, which it replaces.
+
+    ``enrich`` adds columns to the new messages of a batch, from tables as they stand then.
+    ``then`` is called with the folders a batch has touched once it is written, and again
+    when a batch is repeated.
     """
     spark = stream.sparkSession
     path = table_path.rstrip("/")
-    schema = StructType(stream.schema.fields).add("batch_id", "long")
+    columns = enrich(spark.createDataFrame([], stream.schema)).schema
+    schema = StructType(columns.fields).add("batch_id", "long")
     spark.createDataFrame([], schema).write.mode("append").partitionBy(folder, "batch_id").parquet(path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         touched = [row[0] for row in batch.select(folder).distinct().collect()]
         earlier = batch.sparkSession.read.schema(schema).parquet(path).where(
             F.col(folder).isin(touched) & (F.col("batch_id") != batch_id)).select(*keys)
-        (batch.dropDuplicates(keys).join(earlier, keys, "left_anti")
+        (enrich(batch.dropDuplicates(keys).join(earlier, keys, "left_anti"))
          .withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", str(max_records_per_file))
          .partitionBy(folder, "batch_id").parquet(path))
+        if then:
+            then(touched)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
