@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.ranking import global_running
 from tickwise.plans.clickstream import clicks
-from tickwise.plans.patterns import order_timeout
+from tickwise.plans.patterns import order_outcomes
 from tickwise.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def order_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     first = creates.groupBy("order_id").agg(F.max_by(
         F.struct("user_id", "ts", "amount"),
         F.struct(-F.unix_micros("ts"), "amount", "user_id")).alias("first"))
-    paid = order_timeout(spark, sf_dir).where(F.col("status") == "paid").select("order_id")
+    paid = order_outcomes(spark, sf_dir).where(F.col("status") == "paid").select("order_id")
     orders = first.join(paid, "order_id").select(
         F.col("first.user_id").alias("user_id"), F.col("first.ts").alias("ts"),
         F.lit(1).alias("is_order"), F.struct("order_id", "first.amount").alias("order"))

@@ -21,14 +21,13 @@ from tickwise.functions.scalars import (
     LOCAL_OFFSET_HOURS, PRICE, RATIO, local_date, micros_between, ratio2, ratio2_exact,
     trade_time, window_start,
 )
-from tickwise.operators.layout import upsert_rows
 from tickwise.sources.quotes import (
     clean_ticks, quarantined_quotes, to_tick, valid_rows, valid_ticks,
 )
 from tickwise.session import ensure_checkpoint_dir, new_work_dir
-from tickwise.sources.stores import saved_by_day
+from tickwise.sources.stores import saved_by, saved_by_day
 from tickwise.sources.tables import read_table, table_version
-from tickwise.sources.topics import route_by_exchange, to_messages
+from tickwise.sources.topics import route_by_exchange, to_messages, write_topic_files
 
 BAR_COLUMNS = ["window_start", "source", "sec_code", "sec_name", "trade_date", "ts",
                "pre_close", "open", "high", "low", "close", "vol", "amt", "vol_day",
@@ -183,8 +182,15 @@ def snapshot_changes(latest: DataFrame) -> DataFrame:
 
 
 def stock_price_change(spark: SparkSession, sf_dir: str, size_seconds: float = 60) -> DataFrame:
-    """Per stock and minute: change, change ratio and amplitude against the previous close."""
-    return price_changes(_rows(spark, sf_dir, ("stock",)), size_seconds)
+    """Per stock and minute: change, change ratio and amplitude against the previous close.
+
+    The rows are written as a table and, from there, as JSON messages to the change topic.
+    """
+    folder = new_work_dir(spark, "stock_price_change")
+    changes = saved_by_day(price_changes(_rows(spark, sf_dir, ("stock",)), size_seconds), f"{folder}/table")
+    key = F.concat_ws(":", "source", "sec_code")
+    write_topic_files(to_messages(changes, F.lit("stock_price_change"), key), f"{folder}/topics")
+    return changes
 
 
 # ---------------------------------------------------------------------------------------
@@ -341,9 +347,13 @@ def daily_candles(ticks: DataFrame) -> DataFrame:
         F.col("ts").alias("updated_at"))
 
 
-def security_daily_kline(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily candles per stock and index from the day's latest valid snapshot."""
-    return daily_candles(_rows(spark, sf_dir, ("stock", "index")))
+def security_daily_kline(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Candle table per stock and index from the day's latest valid snapshot.
+
+    Run again on the same ``table``, it replaces the candles of its days.
+    """
+    return saved_by_day(daily_candles(_rows(spark, sf_dir, ("stock", "index"))),
+                        table or new_work_dir(spark, "daily_candles"))
 
 
 def sector_daily_candles(sector_bars_df: DataFrame) -> DataFrame:
@@ -360,9 +370,10 @@ def sector_daily_candles(sector_bars_df: DataFrame) -> DataFrame:
         F.col("ts").alias("updated_at"))
 
 
-def sector_daily_kline(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily sector candles from each sector's last minute bar of the day."""
-    return sector_daily_candles(sector_minute_bars(spark, sf_dir))
+def sector_daily_kline(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Sector candle table from each sector's last minute bar of the day."""
+    return saved_by_day(sector_daily_candles(sector_minute_bars(spark, sf_dir)),
+                        table or new_work_dir(spark, "sector_candles"))
 
 
 PERIOD_COLUMNS = ["k_type", "source", "sec_code", "period_start", "trade_date", "sec_name",
@@ -374,12 +385,10 @@ def period_candles(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """Week and month candles from daily candles and the trading calendar.
 
     One pass: each day is tagged with its week and its month start and a single grouping
-    builds both candle types.  Days are de-duplicated by key first so that a rerun of a day
-    counts once.
+    builds both candle types.  ``daily`` has one row per security and day.
     """
-    cal = calendar.select("trade_date", "week_first_txdate",
-                                              "month_first_txdate")
-    days = daily.dropDuplicates(["source", "sec_code", "trade_date"]).join(cal, "trade_date")
+    cal = calendar.select("trade_date", "week_first_txdate", "month_first_txdate")
+    days = daily.join(cal, "trade_date")
     tagged = days.select(
         "*", F.explode(F.array(
             F.struct(F.lit("week").alias("k"), F.col("week_first_txdate").alias("p")),
@@ -400,15 +409,16 @@ def period_candles(daily: DataFrame, calendar: DataFrame) -> DataFrame:
         "last.updated_at")
 
 
-def period_kline(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Week and month candles per stock and index."""
+def period_kline(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Table of week and month candles per stock and index, built from the daily candle table."""
     daily = security_daily_kline(spark, sf_dir)
     cal = read_table(spark, sf_dir, "trade_calendar")
-    return period_candles(daily, cal).select(*PERIOD_COLUMNS)
+    return saved_by(period_candles(daily, cal).select(*PERIOD_COLUMNS),
+                    table or new_work_dir(spark, "period_candles"), "k_type", "period_start")
 
 
 def roll_period_dates(candles: DataFrame, calendar: DataFrame, as_of: str) -> DataFrame:
-    """Re-date still-open week and month candles to ``as_of`` (a trading day)."""
+    """The week and month candles open on ``as_of`` (a trading day), re-dated to it."""
     day = calendar.where(F.col("trade_date") == F.lit(as_of).cast("date"))
     bounds = day.select(F.explode(F.array(
         F.struct(F.lit("week").alias("k_type"), F.col("week_first_txdate").alias("first"),
@@ -418,18 +428,17 @@ def roll_period_dates(candles: DataFrame, calendar: DataFrame, as_of: str) -> Da
     joined = candles.join(
         F.broadcast(bounds),
         (candles["k_type"] == bounds["k_type"])
-        & candles["period_start"].between(bounds["first"], bounds["last"]), "left")
-    return joined.select(
-        candles["k_type"], "source", "sec_code", "period_start",
-        F.when(bounds["first"].isNotNull(), F.lit(as_of).cast("date"))
-        .otherwise(candles["trade_date"]).alias("trade_date"),
-        "close")
+        & candles["period_start"].between(bounds["first"], bounds["last"]), "left_semi")
+    return joined.withColumn("trade_date", F.lit(as_of).cast("date"))
 
 
 def kline_date_roll(spark: SparkSession, sf_dir: str, as_of: str = "2026-03-18") -> DataFrame:
-    """Re-date the still-open week and month candles to the current trading day."""
-    cal = read_table(spark, sf_dir, "trade_calendar")
-    return roll_period_dates(period_kline(spark, sf_dir), cal, as_of)
+    """Re-date the still-open week and month candles of the candle table to the trading day."""
+    table = new_work_dir(spark, "period_candles")
+    candles = period_kline(spark, sf_dir, table)
+    rolled = roll_period_dates(candles, read_table(spark, sf_dir, "trade_calendar"), as_of)
+    return saved_by(rolled, table, "k_type", "period_start").select(
+        "k_type", "source", "sec_code", "period_start", "trade_date", "close")
 
 
 # ---------------------------------------------------------------------------------------
@@ -566,13 +575,11 @@ def minute_bar_messages(spark: SparkSession, sf_dir: str, sse_topic: str = "sse_
 
 
 def candle_table_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The daily candle table after the latest trading day is computed and upserted again.
+    """The daily candle table after its latest trading day is computed and written again.
 
-    A rerun replaces the day's candles by key, so the table keeps one row per key.
+    A rerun replaces the day's candles, so the table keeps one row per key.
     """
-    daily = security_daily_kline(spark, sf_dir)
-    last_day = daily.agg(F.max("trade_date")).first()[0]
-    rerun = daily_candles(_ticks(spark, sf_dir, ("stock", "index"))).where(
-        F.col("trade_date") == F.lit(last_day))
-    return upsert_rows(daily, rerun, ["k_type", "source", "sec_code", "trade_date"],
-                       ["updated_at"])
+    table = new_work_dir(spark, "daily_candles")
+    last_day = security_daily_kline(spark, sf_dir, table).agg(F.max("trade_date")).first()[0]
+    ticks = _ticks(spark, sf_dir, ("stock", "index")).where(F.col("trade_date") == F.lit(last_day))
+    return saved_by_day(daily_candles(ticks), table)

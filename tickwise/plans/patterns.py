@@ -18,6 +18,8 @@ from tickwise.operators.ranking import global_running
 from tickwise.operators.sequences import (
     adjacent_pairs, following, positions, running_count, with_next,
 )
+from tickwise.session import new_work_dir
+from tickwise.sources.stores import saved_by
 from tickwise.sources.tables import read_table
 
 ORDER = ["ts", "seq"]
@@ -238,21 +240,29 @@ def repeated_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def order_timeout(spark: SparkSession, sf_dir: str, within_minutes: float = 15) -> DataFrame:
-    """Each created order paired with its payment within the limit, else a timeout."""
-    orders = read_table(spark, sf_dir, "order_events")
-    creates = (orders.where(F.col("status") == "create").groupBy("order_id")
-               .agg(F.min("ts").alias("create_ts"),
-                    F.min_by("user_id", F.struct("ts", "user_id")).alias("user_id")))
-    pays = orders.where(F.col("status") == "pay").select("order_id", F.col("ts").alias("p"))
-    first_pay = (pays.join(creates.select("order_id", "create_ts"), "order_id")
-                 .where(F.col("p") >= F.col("create_ts"))
-                 .groupBy("order_id").agg(F.min("p").alias("pay")))
-    joined = creates.join(first_pay, "order_id", "left")
-    limit = add_seconds("create_ts", within_minutes * 60)
-    paid = F.col("pay").isNotNull() & (F.col("pay") < limit)
-    return joined.select(
-        "order_id", "user_id", "create_ts",
-        F.when(paid, F.col("pay")).alias("pay_ts"),
+    """Paid and timed-out orders (:func:`order_outcomes`), each kind written to its own output."""
+    return saved_by(order_outcomes(spark, sf_dir, within_minutes),
+                    new_work_dir(spark, "order_timeout"), "status")
+
+
+def order_outcomes(spark: SparkSession, sf_dir: str, within_minutes: float = 15) -> DataFrame:
+    """Each created order paired with its payment within the limit, else a timeout.
+
+    One grouping collects an order's creation and its few distinct payment times.
+    """
+    def of(status: str, value: Column) -> Column:
+        return F.when(F.col("status") == status, value)
+
+    orders = read_table(spark, sf_dir, "order_events").groupBy("order_id").agg(
+        F.min(of("create", F.struct("ts", "user_id"))).alias("created"),
+        F.collect_set(of("pay", F.col("ts"))).alias("pays")).where(F.col("created").isNotNull())
+    create = F.col("created.ts")
+    pay = F.array_min(F.filter("pays", lambda at: at >= create))
+    limit = add_seconds(create, within_minutes * 60)
+    paid = F.coalesce(pay < limit, F.lit(False))
+    return orders.select(
+        "order_id", "created.user_id", create.alias("create_ts"),
+        F.when(paid, pay).alias("pay_ts"),
         F.when(~paid, limit).alias("timeout_ts"),
         F.when(paid, F.lit("paid")).otherwise(F.lit("timeout")).alias("status"))
 

@@ -19,6 +19,8 @@ from tickwise.operators.ranking import global_running
 from tickwise.operators.windows import (
     ordered_list, sessions, slice_end, sliding, tumbling, window_boundaries,
 )
+from tickwise.session import new_work_dir
+from tickwise.sources.stores import saved_by
 from tickwise.sources.tables import read_table
 
 
@@ -376,10 +378,11 @@ def window_cogroup(spark: SparkSession, sf_dir: str, size_seconds: float = 5) ->
 
 
 def hot_reading_split(spark: SparkSession, sf_dir: str, limit: float = 100) -> DataFrame:
-    """Temperature readings tagged hot or normal; each branch is a filter on the tag."""
+    """Temperature readings tagged hot or normal, each branch written to its own output."""
     t = temperatures(spark, sf_dir)
     branch = F.when(F.col("temperature") >= limit, "hot").otherwise("normal")
-    return t.select("reading_id", "rack_id", "temperature", branch.alias("branch"))
+    return saved_by(t.select("reading_id", "rack_id", "temperature", branch.alias("branch")),
+                    new_work_dir(spark, "hot_reading_split"), "branch")
 
 
 def select_branch(tagged: DataFrame, branch: str) -> DataFrame:

@@ -18,6 +18,8 @@ from tickwise.streaming.ingest import new_messages, tick_stream
 # Far longer than the minute between two flags, so a slice needs only the one before it.
 SLICE_SECONDS = 3600
 STOCK = ["source", "sec_code"]
+ALERT_SCHEMA = ("alert string, source string, sec_code string, ts timestamp, first_ts timestamp, "
+                "msg_offset bigint, value decimal(18,2)")
 
 
 def _slice(ts: str) -> Column:
@@ -61,5 +63,4 @@ def watch_alerts(spark: SparkSession, quotes: str, members: str, folder: str,
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/alerts").select(
-        "alert", *STOCK, "ts", "first_ts", "msg_offset", "value")
+    return spark.read.schema(ALERT_SCHEMA + ", slice bigint").parquet(f"{folder}/alerts").drop("slice")
