@@ -13,6 +13,7 @@ from tickwise.llm import decontamination, line_runs, near_copies, repeated_units
 from tickwise.llm.components import components
 
 LONG_LINE = "one line of many words " * 12
+HALF_LINE = "half as many words here " * 6
 DOC = "doc long, text string, rank string"
 
 
@@ -25,15 +26,16 @@ def _texts(seed: int, n: int, lines: int, letters: str) -> list[tuple]:
 
 @pytest.mark.parametrize("min_lines", [1, 2, 3, 5])
 def test_line_runs_match_a_plain_search(spark, min_lines):
-    rows = _texts(min_lines, 60, 14, "abcdefg" if min_lines < 3 else "abc")
+    rows = _texts(min_lines, 60, 14, [*("abcdefg" if min_lines < 3 else "abc"), HALF_LINE])
     texts = {doc: [line.strip() for line in (text or "").split("\n") if line.strip()] for doc, text, _ in rows}
     gone, seen = set(), {}
     for doc in sorted(texts):
         lines = texts[doc]
         for at in range(len(lines)):
-            for size in {min_lines, 1} if len(lines[at].split()) >= 50 else {min_lines}:
+            for size in range(1, min_lines + 1):
                 run = tuple(lines[at:at + size])
-                if len(run) == size and seen.setdefault((size, run), (doc, at)) != (doc, at):
+                counts = size == min_lines or len(" ".join(run).split()) >= 50
+                if counts and len(run) == size and seen.setdefault((size, run), (doc, at)) != (doc, at):
                     gone |= {(doc, at + i) for i in range(size)}
     frame = spark.createDataFrame(rows, DOC)
     runs = line_runs.repeated_line_runs(frame, "doc", "text", min_lines=min_lines).collect()
@@ -48,6 +50,15 @@ def test_line_runs_match_a_plain_search(spark, min_lines):
     assert cut.filter("text is null").count() == 1
 
 
+def test_two_lines_that_together_are_long_are_a_run(spark):
+    first, second = "first " * 30, "second " * 25
+    texts = [f"{first}\n{second}\nOne end.", f"{first}\n\n{second}", f"New.\n{first}\n{second}\nOther end.",
+             f"{second}\n{first}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    runs = line_runs.repeated_line_runs(frame, "doc", "text").drop("version").collect()
+    assert sorted(map(tuple, runs)) == [(1, 0, 1, 0), (2, 1, 2, 0)]
+
+
 def test_line_runs_of_nothing(spark):
     frame = spark.createDataFrame([], DOC)
     runs = line_runs.repeated_line_runs(frame, "doc", "text")

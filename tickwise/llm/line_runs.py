@@ -1,18 +1,21 @@
 """Removal of repeated line runs, found with a suffix array over sequences of line ids.
 
-Each document is a sequence of line ids and every line starts a suffix.  Prefix doubling
-sorts the suffixes by their first 1, 2, 4, ... lines: a suffix's rank at the next depth is the
-place of the pair (its rank, the rank of the suffix that many lines on).  Suffixes with one
-rank share that many lines: they form an interval of the array whose longest common prefix
-is at least the depth.  A suffix that shares its prefix with no other can't begin a repeated
-run and leaves the array, so only repeated text is sorted more than once.
-
-Doubling stops at the least length of a run.  Longer runs are unions of runs of that length,
-each of which has its own earlier copy, so deeper ranks would remove the same lines.
+Each document is a sequence of line ids and every line starts a suffix.  The suffixes are
+sorted by their first 1, 2, 3, ... lines: a suffix's rank at the next depth is the place of the
+pair (its rank, the rank of the suffix one line on).  Suffixes with one rank share that many
+lines: they form an interval of the array whose longest common prefix is at least the depth.
+A suffix that shares its prefix with no other can't begin a repeated run and leaves the array,
+so only repeated text is sorted more than once.
+
+No depth is skipped, since a run of few lines counts if these hold enough words.  Sorting stops
+at the number of lines from which every run counts.  Longer runs are unions of runs of that
+length, each of which has its own earlier copy, so deeper ranks would remove the same lines.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ def repeated_line_runs(documents: DataFrame, id_column: str, text_column: str,
     from 0 over the lines that aren't blank), copy_of (the smallest id with an earlier copy
     of a part of the run).
 
-    A run counts from ``min_lines`` lines, or from one line of ``min_words`` words.  Lines
+    A run counts from ``min_lines`` lines, or if its lines together hold ``min_words`` words.  Lines
     compare without outer blanks; blank lines are stepped over.  The earliest copy, by id and
     then by line, stays; so the first occurrence of every line stays.  A run that overlaps its
     own copy (one line over and over) is cut back to its first lines.  Null and empty texts
@@ -42,15 +45,16 @@ def repeated_line_runs(documents: DataFrame, id_column: str, text_column: str,
     lines = _lines(documents.select(
         F.col(id_column).alias("doc"), F.col(text_column).alias("text")))
     array = written(_ranked(lines, "hash_a", "hash_b").dropDuplicates([*_DOC, "place"]))
-    copies, depth = _later_copies(array.filter(F.col("n_words") >= min_words), 1), 1
-    while depth < min_lines:
-        step = min(depth, min_lines - depth)
-        ahead = Window.partitionBy(*_DOC).orderBy("place").rangeBetween(step, step)
-        pairs = array.withColumn("next_rank", F.max("rank").over(ahead)).filter(
-            "next_rank is not null").withColumnRenamed("rank", "own_rank")
-        array = written(_ranked(pairs, "own_rank", "next_rank"))
-        depth += step
-    return _merged(copies.unionByName(_later_copies(array, depth)))
+    copies = []
+    for depth in range(1, min_lines):
+        copies.append(_later_copies(array.filter(F.col("n_words") >= min_words), depth))
+        ahead = Window.partitionBy(*_DOC).orderBy("place").rangeBetween(1, 1)
+        pairs = array.select(
+            *_DOC, "place", "line_words", F.col("rank").alias("own_rank"),
+            F.max("rank").over(ahead).alias("next_rank"),
+            (F.col("line_words") + F.max("n_words").over(ahead)).alias("n_words"))
+        array = written(_ranked(pairs.filter("next_rank is not null"), "own_rank", "next_rank"))
+    return _merged(reduce(DataFrame.unionByName, [*copies, _later_copies(array, min_lines)]))
 
 
 def without_runs(documents: DataFrame, runs: DataFrame, id_column: str,
@@ -93,7 +97,10 @@ def without_runs(documents: DataFrame, runs: DataFrame, id_column: str,
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """One row per line that isn't blank: its place among these, two hashes and its words."""
+    """One row per line that isn't blank: its place among these, two hashes and its words.
+
+    ``n_words`` counts the words of a suffix's first lines, as many as it is sorted by: one here.
+    """
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
     line = F.col("item")
     return documents.select(
@@ -101,7 +108,8 @@ def _lines(documents: DataFrame) -> DataFrame:
         F.posexplode(F.filter(trimmed, lambda line: line != "")).alias("place", "item")
     ).select(*_DOC, "place", F.xxhash64(line).alias("hash_a"),
              F.xxhash64(F.lit(1), line).alias("hash_b"),
-             (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("n_words"))
+             (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("line_words")
+             ).withColumn("n_words", F.col("line_words"))
 
 
 def _ranked(suffixes: DataFrame, left: str, right: str) -> DataFrame:
@@ -112,7 +120,7 @@ def _ranked(suffixes: DataFrame, left: str, right: str) -> DataFrame:
         F.col(left).alias("l"), F.col(right).alias("r"),
         F.monotonically_increasing_id().alias("rank")))
     return suffixes.join(ranks, (F.col(left) == F.col("l")) & (F.col(right) == F.col("r"))).select(
-        *_DOC, "place", "n_words", "rank")
+        *_DOC, "place", "line_words", "n_words", "rank")
 
 
 def _later_copies(array: DataFrame, depth: int) -> DataFrame:
