@@ -117,6 +117,23 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert main_text.main_text(f"<p>{SENTENCE}") == SENTENCE.strip()
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><article>{}</article></div>',
+    '<article class="post comments-open">{}</article>',
+    '<main><div class="entry share-enabled">{}</div></main>',
+    '<div class="content has-sidebar"><div class="post comments-open">{}</div></div>'])
+def test_labels_of_the_layout_keep_the_article(page):
+    article = (f'<div class="entry-header"><h1>Headline</h1></div><p>{SENTENCE * 4}'
+               f'<span class="share">Share!</span></p><div class="sidebar">{SENTENCE}</div><p>End.</p>')
+    html = f'<div class="cookie-notice">{SENTENCE}</div>{page.format(article)}<div class="comments">{SENTENCE}</div>'
+    assert main_text.main_text(html) == f"Headline {SENTENCE * 4}End."
+
+
+def test_labels_on_every_block_leave_the_text():
+    blocks = "".join(f'<div class="text-widget"><p>{i} {SENTENCE}</p></div>' for i in range(5))
+    assert main_text.main_text(blocks) == " ".join(f"{i} {SENTENCE.strip()}" for i in range(5))
+
+
 def test_main_texts_of_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p"), (5, "<p>a<br>b</p>" * 3000), (5, "<nav>x</nav>")]
     frame = spark.createDataFrame([(*row, "clash") for row in rows], "page long, html string, text string")

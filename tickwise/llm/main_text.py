@@ -5,7 +5,8 @@ lines; each line has a ratio of text characters to tags.  A Gaussian smooths the
 neighbouring lines, and lines above a threshold between the two clusters of ratios are content.
 The article element with most content, or else the innermost block that holds nearly all of
 it, is the page's main region; its lines are the text, short ones included.  Elements that by
-name or label are not article text are left out wherever they stand.
+name are not article text are left out wherever they stand.  Labels also mark the layout around an
+article, so they count only inside the main region, and not on an element with most of its content.
 """
 
 from __future__ import annotations
@@ -32,14 +33,15 @@ LEFT_OUT = frozenset(
     "iframe object svg canvas audio video dialog".split())
 # Words in an element's class, id or role that mark it as no article text.
 LABELS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|consent|"
+    r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|consent|"
     r"disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notices?|paywall|popup|"
     r"promo\w*|recommended|related|replies|search|share|sharing|sidebar|signup|social|"
-    r"sponsor\w*|subscribe|widget|complementary|alert)(?:$|[\s_-])", re.IGNORECASE)
+    r"sponsor\w*|subscribe|widget|complementary|alert)(?=$|[\s_-])", re.IGNORECASE)
 ARTICLES = frozenset(["article", "main"])
 REGIONS = frozenset("article body div main section table td".split())
 SIGMA = 2.0  # Lines over which the ratios are smoothed.
 SHARE = 0.9  # Part of the content that a page's main region must hold.
+MOST = 0.5  # An element with more than this part of the content is kept whatever its label.
 
 
 def main_texts(pages: DataFrame, html_column: str, keep: list[str]) -> DataFrame:
@@ -65,25 +67,35 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not page.texts:
+    if not page.lines:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for text, tags in zip(page.texts, page.tags)])
-    smooth = _smoothed(ratios)
-    weights = np.where(smooth >= _threshold(smooth), [len(text) for text in page.texts], 0)
-    region = _region(page, weights)
-    return " ".join(text for text, path in zip(page.texts, page.paths) if region in path)
+    sizes = [[len(" ".join(text.split())) for _, text in line] for line in page.lines]
+    held = _held(page, sizes)
+    articles = {r for r, kind in enumerate(page.kinds) if kind in ARTICLES and held[r]}
+    kept = _unlabelled(page, 0, sizes, {r for article in articles for r in page.path(article)})
+    weights = _content(page, sizes, kept)
+    region = _article(page, held, _held(page, weights))
+    if region is None:
+        region = _block(page, _held(page, weights))
+    else:
+        kept = _unlabelled(page, region, sizes, set())
+    return _joined(page.lines, {r for r in kept if region in page.path(r)})
 
 
 class _Page(HTMLParser):
-    """Collects the lines of a page that may be article text, with their tags and regions."""
+    """Collects the lines of a page that may be article text, with their tags.
+
+    A line is a list of pieces, each with its innermost region.  Regions are the blocks that can
+    hold an article and all elements with a label.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.texts, self.tags, self.paths = [], [], []
-        self.kinds = ["page"]
+        self.lines, self.tags = [], []
+        self.kinds, self.labels = ["page"], [set()]
         self._open = [("", 0, False)]  # name, innermost region, left out
-        self._parents = [-1]
-        self._words, self._tags = [], 0
+        self.parents = [-1]
+        self._pieces, self._tags = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -94,15 +106,23 @@ class _Page(HTMLParser):
         if tag in ("p", "li") and self._open[-1][0] == tag:
             self._open.pop()
         _, region, out = self._open[-1]
+        labels = set()
         if not out:
-            inside_article = any(self.kinds[r] in ARTICLES for r in self._path(region))
-            out = (tag in LEFT_OUT and not (tag == "header" and inside_article)) or any(
-                name in ("class", "id", "role") and value and LABELS.search(value)
-                for name, value in attrs) and tag not in ("html", "body")
-        if tag in REGIONS:
+            in_article = any(self.kinds[r] in ARTICLES for r in self.path(region))
+            out = tag in LEFT_OUT and not (tag == "header" and in_article)
+            if tag not in ("html", "body"):
+                labels = {word.lower() for name, value in attrs if name in ("class", "id", "role") and value
+                          for word in LABELS.findall(value)}
+            if in_article:
+                labels.discard("header")
+        if tag in REGIONS or labels:
             self.kinds.append(tag)
-            self._parents.append(region)
+            self.labels.append(labels)
+            self.parents.append(region)
             region = len(self.kinds) - 1
+        if tag == "h1":  # A header with the headline belongs to the article.
+            for r in self.path(region):
+                self.labels[r].discard("header")
         self._open.append((tag, region, out))
 
     def handle_endtag(self, tag):
@@ -115,25 +135,34 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not self._open[-1][2]:
-            self._words.append(data)
+        _, region, out = self._open[-1]
+        if not out:
+            if self._pieces and self._pieces[-1][0] == region:
+                self._pieces[-1][1].append(data)
+            else:
+                self._pieces.append((region, [data]))
 
     def end_line(self):
-        text = " ".join("".join(self._words).split())
-        if text:
-            self.texts.append(text)
+        line = [(region, "".join(words)) for region, words in self._pieces]
+        if any(text.strip() for _, text in line):
+            self.lines.append(line)
             self.tags.append(self._tags)
-            self.paths.append(self._path(self._open[-1][1]))
-        self._words, self._tags = [], 0
+        self._pieces, self._tags = [], 0
 
-    def _path(self, region: int) -> list[int]:
+    def path(self, region: int) -> list[int]:
         path = []
         while region >= 0:
             path.append(region)
-            region = self._parents[region]
+            region = self.parents[region]
         return path
 
 
+def _joined(lines: list[list[tuple[int, str]]], regions: set[int]) -> str:
+    """The text of the pieces in ``regions``."""
+    texts = ("".join(text for region, text in line if region in regions) for line in lines)
+    return " ".join(" ".join(texts).split())
+
+
 def _smoothed(values: np.ndarray) -> np.ndarray:
     reach = int(3 * SIGMA)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SIGMA) ** 2)
@@ -155,12 +184,60 @@ def _threshold(values: np.ndarray) -> float:
     return cut
 
 
-def _region(page: _Page, weights: np.ndarray) -> int:
-    held = np.zeros(len(page.kinds))
-    for path, weight in zip(page.paths, weights):
-        held[path] += weight
-    for kind in ("article", "main"):
-        found = [r for r, name in enumerate(page.kinds) if name == kind and held[r] > 0]
-        if found:
-            return max(found, key=lambda r: (held[r], -r))
-    return max(r for r in range(len(held)) if held[r] >= SHARE * weights.sum())
+def _content(page: _Page, sizes: list[list[int]], regions: set[int]) -> list[list[int]]:
+    """The sizes of the pieces in ``regions``, or 0 on lines with a low text-to-tag ratio."""
+    sizes = [[size if region in regions else 0 for (region, _), size in zip(line, own)]
+             for line, own in zip(page.lines, sizes)]
+    texts = np.array([sum(own) for own in sizes])
+    lines = np.flatnonzero(texts)
+    smooth = _smoothed(texts[lines] / np.maximum(1, np.array(page.tags)[lines]))
+    content = set(lines[smooth >= _threshold(smooth)].tolist())
+    return [own if at in content else [0] * len(own) for at, own in enumerate(sizes)]
+
+
+def _held(page: _Page, sizes: list[list[int]]) -> np.ndarray:
+    """The size of the text in each region with all below it."""
+    own = np.zeros(len(page.kinds))
+    for line, parts in zip(page.lines, sizes):
+        for (region, _), size in zip(line, parts):
+            own[region] += size
+    held = np.zeros(len(own))
+    for region in np.flatnonzero(own):
+        held[page.path(region)] += own[region]
+    return held
+
+
+def _unlabelled(page: _Page, top: int, sizes: list[list[int]], around: set[int]) -> set[int]:
+    """The regions in ``top`` that no label leaves out; all of them if labels leave no text.
+
+    Labels don't count on the regions ``around`` an article, nor on those with most of the text
+    unless there is an article elsewhere.
+    """
+    held = _held(page, sizes)
+    inside, kept = {top}, {top}
+    for region in range(top + 1, len(held)):  # Parents come first.
+        if page.parents[region] in inside:
+            inside.add(region)
+            if page.parents[region] in kept and (
+                    not page.labels[region] or region in around or held[region] > MOST * held[top] and (
+                        not around or any(page.kinds[r] in ARTICLES for r in page.path(region)))):
+                kept.add(region)
+    has_text = any(size and region in kept for line, parts in zip(page.lines, sizes)
+                   for (region, _), size in zip(line, parts))
+    return kept if has_text else inside
+
+
+def _article(page: _Page, held: np.ndarray, content: np.ndarray) -> int | None:
+    """The article or main element with most content, first of those outside labelled elements."""
+    labelled = lambda r: any(page.labels[a] and held[a] <= MOST * held[0] for a in page.path(r))
+    found = {kind: [r for r, name in enumerate(page.kinds) if name == kind and content[r] > 0]
+             for kind in ("article", "main")}
+    clean = {kind: [r for r in regions if not labelled(r)] for kind, regions in found.items()}
+    regions = clean["article"] or clean["main"] or found["article"] or found["main"]
+    return max(regions, key=lambda r: (content[r], -r), default=None)
+
+
+def _block(page: _Page, held: np.ndarray) -> int:
+    """The innermost block with nearly all content."""
+    return max(r for r, kind in enumerate(page.kinds)
+               if (r == 0 or kind in REGIONS) and held[r] >= SHARE * held[0])
