@@ -134,6 +134,15 @@ def test_labels_on_every_block_leave_the_text():
     assert main_text.main_text(blocks) == " ".join(f"{i} {SENTENCE.strip()}" for i in range(5))
 
 
+def test_text_beside_the_largest_block_stays():
+    menu = '<ul><li><a href="/">Home</a></li><li><a href="/b">Blog</a></li></ul>'
+    body = "".join(f"<p>{i} {SENTENCE * 3}</p>" for i in range(6))
+    page = (f'<body><div>{menu}</div><div class="post"><h1><a href="/p">Headline</a></h1><div>The lead.</div>'
+            f'<div class="body">{body}{menu}</div><div><p>Last section.</p></div></div><footer>Site</footer>')
+    wanted = " ".join(f"{i} {(SENTENCE * 3).strip()}" for i in range(6))
+    assert main_text.main_text(page) == f"Headline The lead. {wanted} Home Blog Last section."
+
+
 def test_main_texts_of_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p"), (5, "<p>a<br>b</p>" * 3000), (5, "<nav>x</nav>")]
     frame = spark.createDataFrame([(*row, "clash") for row in rows], "page long, html string, text string")

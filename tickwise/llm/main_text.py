@@ -3,8 +3,9 @@
 The standard library's parser streams a page's events.  Block elements cut the page into
 lines; each line has a ratio of text characters to tags.  A Gaussian smooths the ratios over
 neighbouring lines, and lines above a threshold between the two clusters of ratios are content.
-The article element with most content, or else the innermost block that holds nearly all of
-it, is the page's main region; its lines are the text, short ones included.  Elements that by
+The article element with most content is the page's main region; its lines are the text, short
+ones included.  Without one the whole page is the text, but for lists of links outside the
+innermost block that holds nearly all content.  Elements that by
 name are not article text are left out wherever they stand.  Labels also mark the layout around an
 article, so they count only inside the main region, and not on an element with most of its content.
 """
@@ -38,9 +39,10 @@ LABELS = re.compile(
     r"promo\w*|recommended|related|replies|search|share|sharing|sidebar|signup|social|"
     r"sponsor\w*|subscribe|widget|complementary|alert)(?=$|[\s_-])", re.IGNORECASE)
 ARTICLES = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 REGIONS = frozenset("article body div main section table td".split())
 SIGMA = 2.0  # Lines over which the ratios are smoothed.
-SHARE = 0.9  # Part of the content that a page's main region must hold.
+SHARE = 0.9  # Part of the content that the main block of a page without an article must hold.
 MOST = 0.5  # An element with more than this part of the content is kept whatever its label.
 
 
@@ -76,10 +78,8 @@ def main_text(html: str | None) -> str:
     weights = _content(page, sizes, kept)
     region = _article(page, held, _held(page, weights))
     if region is None:
-        region = _block(page, _held(page, weights))
-    else:
-        kept = _unlabelled(page, region, sizes, set())
-    return _joined(page.lines, {r for r in kept if region in page.path(r)})
+        return _joined(_without_menus(page, kept, _block(page, _held(page, weights))), kept)
+    return _joined(page.lines, _unlabelled(page, region, sizes, set()))
 
 
 class _Page(HTMLParser):
@@ -91,15 +91,19 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines, self.tags = [], []
+        self.lines, self.tags, self.links = [], [], []  # links: whether a line is only link text
         self.kinds, self.labels = ["page"], [set()]
         self._open = [("", 0, False)]  # name, innermost region, left out
         self.parents = [-1]
         self._pieces, self._tags = [], 0
+        self._in_link = self._has_links = self._has_prose = False
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
+        if tag == "a":
+            self._in_link = self._has_links = True
+        self._has_prose |= tag in HEADINGS
         self._tags += 1
         if tag in VOID:
             return
@@ -128,6 +132,8 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_line()
+        if tag == "a":
+            self._in_link = False
         self._tags += 1
         for at in range(len(self._open) - 1, 0, -1):
             if self._open[at][0] == tag:
@@ -137,6 +143,7 @@ class _Page(HTMLParser):
     def handle_data(self, data):
         _, region, out = self._open[-1]
         if not out:
+            self._has_prose = self._has_prose or not self._in_link and any(map(str.isalnum, data))
             if self._pieces and self._pieces[-1][0] == region:
                 self._pieces[-1][1].append(data)
             else:
@@ -147,7 +154,9 @@ class _Page(HTMLParser):
         if any(text.strip() for _, text in line):
             self.lines.append(line)
             self.tags.append(self._tags)
+            self.links.append(self._has_links and not self._has_prose)
         self._pieces, self._tags = [], 0
+        self._in_link = self._has_links = self._has_prose = False
 
     def path(self, region: int) -> list[int]:
         path = []
@@ -241,3 +250,12 @@ def _block(page: _Page, held: np.ndarray) -> int:
     """The innermost block with nearly all content."""
     return max(r for r, kind in enumerate(page.kinds)
                if (r == 0 or kind in REGIONS) and held[r] >= SHARE * held[0])
+
+
+def _without_menus(page: _Page, kept: set[int], block: int) -> list[list[tuple[int, str]]]:
+    """The lines with text in ``kept``, without two or more lines of links in a row outside ``block``."""
+    lines = [(line, links and not any(block in page.path(r) for r, _ in line))
+             for line, links in zip(page.lines, page.links)
+             if any(r in kept and text.strip() for r, text in line)]
+    links = [False, *(link for _, link in lines), False]
+    return [line for at, (line, link) in enumerate(lines, 1) if not (link and (links[at - 1] or links[at + 1]))]
