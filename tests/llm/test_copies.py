@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, line_runs, near_copies, repeated_units
+from tickwise.llm import decontamination, line_runs, near_copies, queries, repeated_units
 from tickwise.llm.components import components
 
 LONG_LINE = "one line of many words " * 12
@@ -165,6 +165,14 @@ def test_repeated_lines_match_a_plain_search(spark):
     assert repeated_units.repeated_units(frame.limit(0), "doc", "text").count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_are_removed(spark, tmp_path):
+    text = "今日は天気が良いので散歩に行きました。\n\nThe end."
+    spark.createDataFrame([(1, text), (2, f"New.\n{text}")], "doc_id long, text string").write.parquet(
+        f"file://{tmp_path}/documents.parquet")
+    found = queries.removed_lines(spark, f"file://{tmp_path}").select("doc_id", "start", "stop", "first_doc_id")
+    assert sorted(map(tuple, found.collect())) == [(2, 5, 24, 1), (2, 26, 34, 1)]
+
+
 def test_repeated_paragraphs_keep_their_places(spark):
     text = "First one.\nStill the first.\n\n \nSecond one."
     frame = spark.createDataFrame([(2, "Second  ONE.\n\nNew."), (1, text)], "doc int, text string")

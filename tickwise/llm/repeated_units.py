@@ -25,13 +25,14 @@ UNITS_AT_ONCE = 50_000
 
 
 def repeated_units(documents: DataFrame, id_column: str, text_column: str, unit: str = "line",
-                   min_words: int = 5) -> DataFrame:
+                   min_words: int = 1) -> DataFrame:
     """One row per unit to remove: doc, start, stop, n_words and first_doc.
 
     ``start`` and ``stop`` are code points of the original text, ``first_doc`` is the document
     that keeps the unit: the smallest (id, start) stays, within one document as well.  Units
     compare in lower case with white space collapsed; those with fewer than ``min_words``
-    words are left alone.  Null and empty texts have no units.  Of rows that repeat an id and
+    words are left alone.  Words are split at white space, so in scripts without spaces a whole
+    paragraph is one word.  Null and empty texts have no units.  Of rows that repeat an id and
     a place, all stay if that place is the earliest.
     """
     separator = SEPARATORS[unit]
