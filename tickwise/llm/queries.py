@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import (
-    decontamination, language_id, line_runs, main_text, near_copies, packing, quality_model,
-    repeated_units, url_rules, warc,
+    decontamination, importance, infilling, language_id, line_runs, main_text, near_copies, packing,
+    quality_model, repeated_units, url_rules, warc,
 )
 from tickwise.llm.tables import read_table
 from tickwise.session import new_work_dir
@@ -110,6 +110,23 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "id", "doc_id")
 
 
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A twentieth of the longer documents, drawn towards the language of the benchmark texts."""
+    return importance.importance_sample(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"),
+        "doc_id", "text", "text").withColumnRenamed("id", "doc_id")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for filling in the middle, with digests of the output and of the text rebuilt from it."""
+    cut = infilling.fill_in_middle(read_table(spark, folder, "documents"), "doc_id", "text")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select(
+        F.col("id").alias("doc_id"), F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(infilling.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The content of the word tokenizer's file in ``folder`` (default: TOKENIZER_DIR)."""
     return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
