@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import (
     decontamination, importance, infilling, language_id, line_runs, main_text, near_copies, packing,
-    quality_model, repeated_units, url_rules, warc,
+    quality_model, repeated_units, url_rules, vector_links, warc,
 )
 from tickwise.llm.tables import read_table
 from tickwise.session import new_work_dir
@@ -110,6 +110,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "id", "doc_id")
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-copy group of every embedding; the first of each group is kept."""
+    groups = vector_links.vector_groups(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return groups.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                         (F.col("id") == F.col("component")).alias("kept"))
+
+
 def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A twentieth of the longer documents, drawn towards the language of the benchmark texts."""
     return importance.importance_sample(
