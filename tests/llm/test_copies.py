@@ -165,12 +165,21 @@ def test_repeated_lines_match_a_plain_search(spark):
     assert repeated_units.repeated_units(frame.limit(0), "doc", "text").count() == 0
 
 
-def test_short_lines_and_lines_without_spaces_are_removed(spark, tmp_path):
-    text = "今日は天気が良いので散歩に行きました。\n\nThe end."
-    spark.createDataFrame([(1, text), (2, f"New.\n{text}")], "doc_id long, text string").write.parquet(
+def test_repeated_passages_are_removed_and_chance_repeats_stay(spark, tmp_path):
+    # The texts are made up: a passage that starts inside a line, and one without spaces.
+    passage = "The harbour was quiet in the morning. Nobody had seen the boat leave, or so they said later on. It rained. " \
+              "By noon the whole village had come down to the water to look for it."
+    unspaced = "今日は天気が良いので、朝から海まで散歩に行きました。港には船が一つもなく、とても静かでした。昼には村の人がみな浜に集まりました。"
+    texts = [f"First of all. {passage} The end.\nles.", f"Something new. {passage} Another end.\nles.\nNew again.",
+             unspaced, f"New.\n{unspaced}\nDone.", None, "", "The end."]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
         f"file://{tmp_path}/documents.parquet")
-    found = queries.removed_lines(spark, f"file://{tmp_path}").select("doc_id", "start", "stop", "first_doc_id")
-    assert sorted(map(tuple, found.collect())) == [(2, 5, 24, 1), (2, 26, 34, 1)]
+    found = queries.removed_sentences(spark, f"file://{tmp_path}").collect()
+    removed = {1: "", 3: ""}
+    for row in sorted(found, key=lambda row: (row["doc_id"], row["start"])):
+        removed[row["doc_id"]] += texts[row["doc_id"]][row["start"]:row["stop"]] + " "
+        assert row["first_doc_id"] == row["doc_id"] - 1
+    assert removed == {1: f"{passage} ", 3: unspaced.replace("。", "。 ")}
 
 
 def test_repeated_paragraphs_keep_their_places(spark):

@@ -17,6 +17,8 @@ from tickwise.llm.tables import read_table
 from tickwise.session import new_work_dir
 
 PAGE_URN = "urn:page:"
+# Repeated sentences in a row are a passage from this many words on.
+PASSAGE_WORDS = 30
 # Host, path and verdict.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -84,9 +86,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
                           tokenizer_file()).withColumnRenamed("id", "doc_id")
 
 
-def removed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every repeated line but its first occurrence, with its place in the original text."""
-    units = repeated_units.repeated_units(read_table(spark, folder, "documents"), "doc_id", "text")
+def removed_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Later copies of sentences in repeated passages, with their places in the original text."""
+    units = repeated_units.repeated_units(read_table(spark, folder, "documents"), "doc_id", "text",
+                                          "sentence", min_run_words=PASSAGE_WORDS)
     return units.withColumnsRenamed({"doc": "doc_id", "first_doc": "first_doc_id"})
 
 
