@@ -128,3 +128,10 @@ def test_abusive_messages_overlap(spark, scratch):
     out = patterns.abusive_messages(spark, folder).collect()
     assert sorted(r.event_ids for r in out) == [[0, 1, 2, 3, 4], [1, 2, 3, 4, 5],
                                                 [2, 3, 4, 5, 6]]
+
+
+def test_readings_near_the_last_one_stay_when_a_temperature_is_unknown(spark, tmp_path):
+    rows = [reading(1, 1, 20.0, 4, 1), reading(2, 1, None, 5, 2), reading(3, 1, 26.0, 6, 3),
+            reading(4, 2, 20.0, 4, 4), reading(5, 2, None, 6, 5)]
+    kept = racks.window_near_last(spark, write_tables(spark, str(tmp_path), rack_readings=rows))
+    assert {r["rack_id"]: r["reading_ids"] for r in kept.collect()} == {1: [2, 3], 2: [4, 5]}

@@ -1,25 +1,15 @@
-"""Upserts, layout, topic routing and user-function jobs against direct computations."""
+"""Layout, topic routing and user-function jobs against direct computations."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tickwise.operators.layout import redistribute, upsert_rows
+from tickwise.operators.layout import redistribute
 from tickwise.plans import custom
 from tickwise.plans.racks import temperatures
 from tickwise.sources.topics import route_by_exchange, to_messages
 
 
-def test_upsert_keeps_latest_and_is_idempotent(spark):
-    existing = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 5)], "k int, v string, t int")
-    changes = spark.createDataFrame([(1, "a2", 2), (3, "old", 4), (4, "d", 1)], "k int, v string, t int")
-    once = upsert_rows(existing, changes, ["k"], ["t"])
-    twice = upsert_rows(once, changes, ["k"], ["t"])
-    expected = {(1, "a2", 2), (2, "b", 1), (3, "c", 5), (4, "d", 1)}
-    assert {tuple(r) for r in once.collect()} == expected
-    assert {tuple(r) for r in twice.collect()} == expected
-
-
 def test_redistribute_keeps_rows(spark):
     df = spark.range(1000).withColumn("k", F.col("id") % 7)
     for out in (redistribute(df, 5, by=["k"]), redistribute(df, 5, by=["k"], ordered=True),

@@ -1,4 +1,4 @@
-"""Data layout: hash, round-robin, range or custom-expression partitioning, and upserts.
+"""Data layout: hash, round-robin, range or custom-expression partitioning.
 
 Layout only matters for what follows (co-located joins, sorted files, balanced writes);
 Spark plans its own exchanges for joins and aggregates.
@@ -23,19 +23,3 @@ def redistribute(df: DataFrame, n: int, by: list[str] | None = None,
     if by:
         return df.repartitionByRange(n, *by) if ordered else df.repartition(n, *by)
     return df.repartition(n)
-
-
-def upsert_rows(existing: DataFrame | None, changes: DataFrame, keys: list[str],
-                order: list[str]) -> DataFrame:
-    """The table after applying ``changes``: one row per key, the latest by ``order``.
-
-    Rows of ``changes`` win ties with existing rows, so re-applying the same changes (a
-    rerun or a retried batch) leaves the table unchanged.
-    """
-    tagged = changes.withColumn("_change", F.lit(1))
-    if existing is not None:
-        tagged = existing.select(*changes.columns).withColumn("_change", F.lit(0)).unionByName(tagged)
-    cols = [c for c in changes.columns if c not in keys]
-    ranking = F.struct(*[F.col(c) for c in order], F.col("_change"))
-    best = tagged.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ranking).alias("r"))
-    return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols]).select(*changes.columns)

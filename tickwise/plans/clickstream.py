@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwise.functions.scalars import window_start
 from tickwise.operators.joins import as_of_join, first_match
@@ -18,6 +19,7 @@ from tickwise.session import new_work_dir
 from tickwise.sources.clicks import clean_clicks, quarantined_clicks
 from tickwise.sources.stores import keyed_rows, write_keyed_store
 from tickwise.sources.tables import read_table
+from tickwise.sources.upserts import UpsertTable
 
 # Parent-category names shown on the category report; ids 1 to 8 in order.  Any other
 # parent, and a click whose category has no dimension row, is reported as the last name.
@@ -228,31 +230,23 @@ def search_documents(per_hour: DataFrame, uv: DataFrame, per_category: DataFrame
     return docs
 
 
-def upsert_documents(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Apply updates by (index_name, doc_id); an update replaces the stored document."""
-    if existing is None:
-        return updates.dropDuplicates(["index_name", "doc_id"])
-    tagged = (existing.withColumn("_v", F.lit(0))
-              .unionByName(updates.withColumn("_v", F.lit(1))))
-    best = (tagged.groupBy("index_name", "doc_id")
-            .agg(F.max_by("doc", "_v").alias("doc")))
-    return best
+def search_index(path: str) -> UpsertTable:
+    """Search documents below ``path``: JSON lines in one folder per index, one document per id."""
+    schema = StructType().add("index_name", "string").add("doc_id", "string").add("doc", "string")
+    return UpsertTable(path, schema, ("index_name", "doc_id"), folders=("index_name",), file_format="json")
 
 
-def search_index_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Click reports as JSON documents with ids, written as one folder of JSON lines per index."""
+def search_index_docs(spark: SparkSession, sf_dir: str, index: str | None = None) -> DataFrame:
+    """Click reports as JSON documents with ids, upserted into the search index.
+
+    Run again on the same ``index``, it replaces the documents that it has and keeps the others.
+    """
     b = buys(spark, sf_dir)
     dim = read_table(spark, sf_dir, "category_dim")
     uv = cumulative_users(clicks(spark, sf_dir)).select(
         F.date_format("bucket", "yyyy-MM-dd HH:mm").alias("label"), "uv")
-    docs = upsert_documents(None, search_documents(hourly_buys(b), uv, category_buys_of(b, dim)))
-    path = new_work_dir(spark, "search_index_docs")
-    (docs.select("index_name", F.to_json(F.struct(F.col("doc_id").alias("id"), "doc")).alias("line"))
-     .write.partitionBy("index_name").text(path))
-    lines = spark.read.text(path)
-    return lines.select(F.col("index_name").cast("string").alias("index_name"),
-                        F.from_json("value", "id string, doc string").alias("line")).select(
-        "index_name", F.col("line.id").alias("doc_id"), "line.doc")
+    docs = search_documents(hourly_buys(b), uv, category_buys_of(b, dim))
+    return search_index(index or new_work_dir(spark, "search_index_docs")).upsert(docs).read(spark)
 
 
 def click_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.scalars import LOCAL_OFFSET_HOURS, RATIO, local_date, local_text, ratio2
 from tickwise.operators.ranking import global_row_number, top_k
 from tickwise.plans.market import (
-    daily_candles, differenced_bars, floating_shares, minute_bars, sector_minute_bars,
+    daily_candles, differenced_bars, floating_shares, minute_bars,
     snapshot_bars, snapshot_changes,
 )
 from tickwise.sources.quotes import valid_rows
@@ -76,12 +76,8 @@ def index_board(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, k: int = 1
 
 
 def sector_board(spark: SparkSession, sf_dir: str, as_of: str = AS_OF, k: int = 10) -> DataFrame:
-    """Ten newest recent sector minute bars.
-
-    The sector level of a day depends on every earlier day (its previous close), so the
-    sector bars are built over the whole history and cut to the recent range afterwards.
-    """
-    ranked = top_k(recent(sector_minute_bars(spark, sf_dir), as_of), newest_first("trade_time", "sector_code"), k)
+    """Ten newest recent sector minute bars."""
+    ranked = top_k(recent(minute_bars(spark, sf_dir, "sector"), as_of), newest_first("trade_time", "sector_code"), k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "sector_code", "sector_name",
                          "trade_time", "open", "high", "low", "close", "vol", "amt")
 
@@ -225,8 +221,8 @@ def turnover_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
                     .alias("turnover")))
     order = [F.col("turnover").desc_nulls_last(), F.col("source"), F.col("sec_code"),
              F.col("trade_date")]
-    return global_row_number(days, order).select("rank", "source", "sec_code", "trade_date",
-                                                 "turnover")
+    return global_row_number(days, order).select(F.col("rank").cast("int").alias("rank"), "source",
+                                                 "sec_code", "trade_date", "turnover")
 
 
 def daily_extremes(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:

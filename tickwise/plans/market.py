@@ -25,9 +25,10 @@ from tickwise.sources.quotes import (
     clean_ticks, quarantined_quotes, to_tick, valid_rows, valid_ticks,
 )
 from tickwise.session import ensure_checkpoint_dir, new_work_dir
-from tickwise.sources.stores import saved_by, saved_by_day
+from tickwise.sources.stores import saved_by_day
 from tickwise.sources.tables import read_table, table_version
 from tickwise.sources.topics import route_by_exchange, to_messages, write_topic_files
+from tickwise.sources.upserts import UpsertTable
 
 BAR_COLUMNS = ["window_start", "source", "sec_code", "sec_name", "trade_date", "ts",
                "pre_close", "open", "high", "low", "close", "vol", "amt", "vol_day",
@@ -150,19 +151,21 @@ def index_minute_bars(spark: SparkSession, sf_dir: str, size_seconds: float = 60
 
 
 def minute_bars(spark: SparkSession, sf_dir: str, kind: str) -> DataFrame:
-    """The stored minute bars of all stocks or indices, one folder per trading day.
+    """The stored minute bars of all stocks, indices or sectors, one folder per trading day.
 
     The first reader builds the catalog table; boards, rankings, archives and sector bars
-    share it.  Its name holds a mark of the exact quote files, so new quotes get a new table.
+    share it.  Its name holds a mark of the exact input files, so new quotes get a new table.
     Drop the table when its files in the work folder are cleaned up.
     """
     name = f"{kind}_minute_bars_{table_version(spark, sf_dir, 'quote_ticks')}"
+    if kind == "sector":
+        name += f"_{table_version(spark, sf_dir, 'sector_members')}"
     if not spark.catalog.tableExists(name):
-        build = {"stock": stock_minute_bars, "index": index_minute_bars}[kind]
+        build = {"stock": stock_minute_bars, "index": index_minute_bars, "sector": sector_minute_bars}[kind]
         (build(spark, sf_dir).hint("rebalance", "trade_date")
          .write.format("parquet").mode("ignore").partitionBy("trade_date")
          .option("path", new_work_dir(spark, name)).saveAsTable(name))
-    return spark.table(name).select(*BAR_COLUMNS)
+    return spark.table(name).select(*(SECTOR_BAR_COLUMNS if kind == "sector" else BAR_COLUMNS))
 
 
 def price_changes(ticks: DataFrame, size_seconds: float = 60) -> DataFrame:
@@ -208,7 +211,7 @@ def shanghai_members(members: DataFrame) -> DataFrame:
 
 
 def sector_levels(stock_bars: DataFrame, members: DataFrame,
-                  base_level: int = SECTOR_BASE_LEVEL) -> DataFrame:
+                  base_level: int = SECTOR_BASE_LEVEL, before: DataFrame | None = None) -> DataFrame:
     """Sector bars priced by floating market value from member stock bars.
 
     ``stock_bars`` are differenced bars of Shanghai stocks.  A level is the previous close
@@ -216,6 +219,10 @@ def sector_levels(stock_bars: DataFrame, members: DataFrame,
     trading day that ended above zero, or from ``base_level`` and the members' stored sector
     value, so they form a recurrence over days.  It runs per sector over the day-end values
     (one per trading day), a short array per sector.
+
+    ``before`` lets the bars start in the middle of the history: the ``close`` and ``cap_close``
+    that each ``sector_code`` had reached by then.  Beside the bar's columns, the result has the
+    floating value at its close, ``cap_close``.
     """
     mem = shanghai_members(members)
     joined = stock_bars.join(mem, "sec_code")
@@ -247,8 +254,10 @@ def sector_levels(stock_bars: DataFrame, members: DataFrame,
                  .alias("days")))
     level, value = "decimal(18,2)", "decimal(30,2)"
     # The close and floating value that the next day starts from, and each day's own start.
+    reached = (days.withColumns({"close": F.lit(None), "cap_close": F.lit(None)}) if before is None
+               else days.join(before, "sector_code", "left"))
     start = F.struct(
-        F.lit(base_level).cast(level).alias("close"), F.lit(None).cast(value).alias("cap"),
+        F.coalesce("close", F.lit(base_level)).cast(level).alias("close"), F.col("cap_close").cast(value).alias("cap"),
         F.array().cast(f"array<struct<trade_date:date,pre_close:{level},prior_cap:{value}>>")
         .alias("out"))
 
@@ -261,7 +270,7 @@ def sector_levels(stock_bars: DataFrame, members: DataFrame,
                         F.when(close > 0, d["cap_close"]).otherwise(acc["cap"]).alias("cap"),
                         F.array_append(acc["out"], entry).alias("out"))
 
-    pre = (days.select("sector_code", F.aggregate("days", start, step)["out"].alias("out"))
+    pre = (reached.select("sector_code", F.aggregate("days", start, step)["out"].alias("out"))
            .select("sector_code", F.explode("out").alias("d"))
            .select("sector_code", "d.*"))
 
@@ -270,7 +279,7 @@ def sector_levels(stock_bars: DataFrame, members: DataFrame,
         "window_start", "sector_code", "sector_name", "trade_date", "ts", "pre_close",
         _level_expr(F.col("pre_close"), F.col("cap_open"), F.col("prior_cap")).alias("open"),
         _level_expr(F.col("pre_close"), F.col("cap_close"), F.col("prior_cap")).alias("close"),
-        "vol_day", "amt_day")
+        "vol_day", "amt_day", "cap_close")
     w_day = Window.partitionBy("sector_code", "trade_date").orderBy("window_start")
     running = w_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = F.lag(F.lit(1)).over(w_day).isNull()
@@ -285,7 +294,7 @@ def sector_levels(stock_bars: DataFrame, members: DataFrame,
         .otherwise(F.col("amt_day") - F.lag("amt_day").over(w_day)).cast("bigint").alias("amt"),
         F.col("vol_day").cast("bigint").alias("vol_day"),
         F.col("amt_day").cast("bigint").alias("amt_day"),
-        trade_time("ts").alias("trade_time"))
+        trade_time("ts").alias("trade_time"), "cap_close")
 
 
 def _level_expr(pre_close: Column, cap: Column, prior_cap: Column) -> Column:
@@ -347,13 +356,19 @@ def daily_candles(ticks: DataFrame) -> DataFrame:
         F.col("ts").alias("updated_at"))
 
 
+def candle_table(path: str, candles: DataFrame, *keys: str, folders: tuple[str, ...] = ("trade_date",)) -> UpsertTable:
+    """The stored table that takes ``candles`` below ``path``; of two rows, the newer quote's stays."""
+    return UpsertTable(path, candles.schema, ("k_type", *keys), ("updated_at",), folders)
+
+
 def security_daily_kline(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
     """Candle table per stock and index from the day's latest valid snapshot.
 
-    Run again on the same ``table``, it replaces the candles of its days.
+    Run again on the same ``table``, it upserts its candles and leaves all others alone.
     """
-    return saved_by_day(daily_candles(_rows(spark, sf_dir, ("stock", "index"))),
-                        table or new_work_dir(spark, "daily_candles"))
+    candles = daily_candles(_rows(spark, sf_dir, ("stock", "index")))
+    return candle_table(table or new_work_dir(spark, "daily_candles"), candles, "source", "sec_code",
+                        "trade_date").upsert(candles).read(spark)
 
 
 def sector_daily_candles(sector_bars_df: DataFrame) -> DataFrame:
@@ -372,8 +387,9 @@ def sector_daily_candles(sector_bars_df: DataFrame) -> DataFrame:
 
 def sector_daily_kline(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
     """Sector candle table from each sector's last minute bar of the day."""
-    return saved_by_day(sector_daily_candles(sector_minute_bars(spark, sf_dir)),
-                        table or new_work_dir(spark, "sector_candles"))
+    candles = sector_daily_candles(minute_bars(spark, sf_dir, "sector"))
+    return candle_table(table or new_work_dir(spark, "sector_candles"), candles, "sector_code",
+                        "trade_date").upsert(candles).read(spark)
 
 
 PERIOD_COLUMNS = ["k_type", "source", "sec_code", "period_start", "trade_date", "sec_name",
@@ -413,8 +429,12 @@ def period_kline(spark: SparkSession, sf_dir: str, table: str | None = None) ->
     """Table of week and month candles per stock and index, built from the daily candle table."""
     daily = security_daily_kline(spark, sf_dir)
     cal = read_table(spark, sf_dir, "trade_calendar")
-    return saved_by(period_candles(daily, cal).select(*PERIOD_COLUMNS),
-                    table or new_work_dir(spark, "period_candles"), "k_type", "period_start")
+    candles = period_candles(daily, cal).select(*PERIOD_COLUMNS)
+    return period_table(table or new_work_dir(spark, "period_candles"), candles).upsert(candles).read(spark)
+
+
+def period_table(path: str, candles: DataFrame) -> UpsertTable:
+    return candle_table(path, candles, "source", "sec_code", "period_start", folders=("k_type", "period_start"))
 
 
 def roll_period_dates(candles: DataFrame, calendar: DataFrame, as_of: str) -> DataFrame:
@@ -434,10 +454,10 @@ def roll_period_dates(candles: DataFrame, calendar: DataFrame, as_of: str) -> Da
 
 def kline_date_roll(spark: SparkSession, sf_dir: str, as_of: str = "2026-03-18") -> DataFrame:
     """Re-date the still-open week and month candles of the candle table to the trading day."""
-    table = new_work_dir(spark, "period_candles")
-    candles = period_kline(spark, sf_dir, table)
+    path = new_work_dir(spark, "period_candles")
+    candles = period_kline(spark, sf_dir, path)
     rolled = roll_period_dates(candles, read_table(spark, sf_dir, "trade_calendar"), as_of)
-    return saved_by(rolled, table, "k_type", "period_start").select(
+    return period_table(path, candles).upsert(rolled).read(spark).select(
         "k_type", "source", "sec_code", "period_start", "trade_date", "close")
 
 
@@ -575,11 +595,12 @@ def minute_bar_messages(spark: SparkSession, sf_dir: str, sse_topic: str = "sse_
 
 
 def candle_table_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The daily candle table after its latest trading day is computed and written again.
+    """The daily candle table after its latest trading day is computed and upserted again.
 
-    A rerun replaces the day's candles, so the table keeps one row per key.
+    The table keeps one row per key, and a security without new candles keeps its own.
     """
-    table = new_work_dir(spark, "daily_candles")
-    last_day = security_daily_kline(spark, sf_dir, table).agg(F.max("trade_date")).first()[0]
+    path = new_work_dir(spark, "daily_candles")
+    last_day = security_daily_kline(spark, sf_dir, path).agg(F.max("trade_date")).first()[0]
     ticks = _ticks(spark, sf_dir, ("stock", "index")).where(F.col("trade_date") == F.lit(last_day))
-    return saved_by_day(daily_candles(ticks), table)
+    again = daily_candles(ticks)
+    return candle_table(path, again, "source", "sec_code", "trade_date").upsert(again).read(spark)

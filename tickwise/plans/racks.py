@@ -216,12 +216,16 @@ def window_recent(spark: SparkSession, sf_dir: str, size_seconds: float = 10,
 
 def window_near_last(spark: SparkSession, sf_dir: str, size_seconds: float = 10,
                      threshold: float = 4) -> DataFrame:
-    """Drop window readings at least ``threshold`` below the window's last reading."""
+    """Drop window readings at least ``threshold`` below the window's last reading.
+
+    Readings stay when their temperature or that of the last reading is unknown.
+    """
     t = tumbling(temperatures(spark, sf_dir), "ts", size_seconds)
     g = t.groupBy("rack_id", "window_start").agg(
         F.max_by("temperature", "seq").alias("last_t"),
         F.array_sort(F.collect_list(F.struct("seq", "reading_id", "temperature"))).alias("items"))
-    kept = F.filter("items", lambda s: ~((F.col("last_t") - s["temperature"]) >= threshold))
+    far_below = lambda s: F.coalesce(F.col("last_t") - s["temperature"] >= threshold, F.lit(False))
+    kept = F.filter("items", lambda s: ~far_below(s))
     return g.select("rack_id", "window_start",
                     F.transform(kept, lambda s: s["reading_id"]).alias("reading_ids"))
 
