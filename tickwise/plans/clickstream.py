@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickwise.functions.scalars import window_start
 from tickwise.operators.joins import as_of_join, first_match
@@ -232,8 +231,8 @@ def search_documents(per_hour: DataFrame, uv: DataFrame, per_category: DataFrame
 
 def search_index(path: str) -> UpsertTable:
     """Search documents below ``path``: JSON lines in one folder per index, one document per id."""
-    schema = StructType().add("index_name", "string").add("doc_id", "string").add("doc", "string")
-    return UpsertTable(path, schema, ("index_name", "doc_id"), folders=("index_name",), file_format="json")
+    return UpsertTable(path, "index_name string, doc_id string, doc string", ("index_name", "doc_id"),
+                       folders=("index_name",), file_format="json")
 
 
 def search_index_docs(spark: SparkSession, sf_dir: str, index: str | None = None) -> DataFrame:

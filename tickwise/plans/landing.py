@@ -19,6 +19,7 @@ from tickwise.sources.tables import read_table, table_path
 from tickwise.streaming.alerts import read_alerts, watch_alerts
 from tickwise.streaming.ingest import click_stream, new_messages, run_to_end
 from tickwise.streaming.pipeline import start_landing
+from tickwise.streaming.sectors import ranking_table, watch_sectors
 
 MESSAGE = ["kafka_partition", "kafka_offset"]
 
@@ -76,6 +77,16 @@ def alert_watch(spark: SparkSession, sf_dir: str, folder: str | None = None) ->
     return read_alerts(spark, root)
 
 
+def sector_rotation(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Each day's sectors ranked by gain, with their leading stock, kept from the quote stream.
+
+    Called again with the same ``folder``, the stream goes on where it stopped.
+    """
+    root = folder or new_work_dir(spark, "sector_rotation")
+    run_to_end(watch_sectors(spark, table_path(sf_dir, "quote_ticks"), table_path(sf_dir, "sector_members"), root))
+    return ranking_table(root).read(spark)
+
+
 def quote_ingest_stream(spark: SparkSession, sf_dir: str, steps: int = 8) -> DataFrame:
     """Stream the raw quotes into the tick table in steps and compare it with the batch table.
 

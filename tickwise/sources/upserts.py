@@ -27,12 +27,16 @@ class UpsertTable:
     """
 
     path: str
-    schema: StructType
+    schema: StructType | str
     keys: tuple[str, ...]
     order: tuple[str, ...] = ()
     folders: tuple[str, ...] = ()
     file_format: str = "parquet"
 
+    @property
+    def fields(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
     def upsert(self, rows: DataFrame, change: int | None = None) -> UpsertTable:
         """Store ``rows``, one per key.  A change that is repeated replaces its first attempt.
 
@@ -49,16 +53,16 @@ class UpsertTable:
         changes = self._stored(spark, "changes").where(F.col("change_id") > base)
         numbers = [row[0] for row in changes.select("change_id").distinct().limit(2).collect()]
         if base < 0 and len(numbers) < 2:
-            return changes.select(*self.schema.names)
+            return changes.select(*self.fields.names)
         if base >= 0:
             compacted = self._stored(spark, "bases").where(F.col("change_id") == base)
             changes = changes.unionByName(compacted) if numbers else compacted
             if not numbers:
-                return changes.select(*self.schema.names)
-        others = [name for name in self.schema.names if name not in self.keys]
+                return changes.select(*self.fields.names)
+        others = [name for name in self.fields.names if name not in self.keys]
         latest = F.max_by(F.struct(*others), F.struct(*self.order, "change_id"))
         return changes.groupBy(*self.keys).agg(latest.alias("row")).select(*self.keys, "row.*").select(
-            *self.schema.names)
+            *self.fields.names)
 
     def compact(self, spark: SparkSession) -> None:
         """Write the merged rows in one go.  Readers use them once they are complete."""
@@ -70,14 +74,14 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, part: str, change: int) -> None:
         prepare(rows.sparkSession)
-        (rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema))
+        (rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in self.fields))
          .withColumn("change_id", F.lit(change).cast("long"))
          .hint("rebalance", *self.folders)
          .write.format(self.file_format).mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("change_id", *self.folders).save(f"{self.path}/{part}"))
 
     def _stored(self, spark: SparkSession, part: str) -> DataFrame:
-        schema = StructType([*self.schema.fields]).add("change_id", "long")
+        schema = StructType([*self.fields]).add("change_id", "long")
         if not _exists(spark, f"{self.path}/{part}"):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).format(self.file_format).load(f"{self.path}/{part}").select(*schema.names)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tickwise.functions.scalars import local_date, window_start
 from tickwise.plans.market import (
@@ -22,13 +21,12 @@ from tickwise.sources.stores import saved_by_day
 from tickwise.sources.upserts import UpsertTable
 from tickwise.streaming.ingest import tick_stream
 
-MINUTES = StructType.fromDDL(
+MINUTES = (
     "trade_date date, sec_code string, window_start timestamp, ts timestamp, tie bigint, "
     "pre_close decimal(18,4), open decimal(18,4), high decimal(18,4), low decimal(18,4), "
     "close decimal(18,4), vol_day bigint, amt_day bigint")
-DAY_ENDS = StructType.fromDDL(
-    "trade_date date, sector_code string, close decimal(18,2), cap_close decimal(30,2)")
-RANKING = StructType.fromDDL(
+DAY_ENDS = "trade_date date, sector_code string, close decimal(18,2), cap_close decimal(30,2)"
+RANKING = (
     "sector_code string, trade_date date, sector_name string, rank int, pre_close decimal(18,2), "
     "close decimal(18,2), change decimal(18,4), amt_day bigint, members bigint, risers bigint, "
     "leader_code string, leader_change decimal(18,4)")
@@ -95,8 +93,8 @@ def last_bars(bars: DataFrame) -> DataFrame:
 
 def growth(close: Column, pre_close: Column) -> Column:
     """close / pre_close - 1, half-up to four places; null without a base."""
-    exact = close.cast("decimal(18,4)") / F.when(pre_close != 0, pre_close.cast("decimal(18,4)"))
-    return F.round(exact - 1, 4).cast("decimal(18,4)")
+    exact = close.cast("decimal(20,4)") / F.when(pre_close != 0, pre_close.cast("decimal(20,4)"))
+    return F.round(exact - 1, 4).try_cast("decimal(18,4)")
 
 
 def ranked_sectors(last: DataFrame, stocks: DataFrame, members: DataFrame) -> DataFrame:
