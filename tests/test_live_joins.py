@@ -1,0 +1,89 @@
+"""Joins and running totals of live streams, cut into steps with stops, equal the batch results."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from helpers import spark_rows
+from tables import append_rows, reading, write_tables
+from tickwise.plans import clickstream, landing, racks
+from tickwise.sources.tables import stream_table, table_path
+from tickwise.streaming.ingest import run_to_end
+from tickwise.streaming.rules import ruled_clicks
+from tickwise.streaming.running import running_totals
+
+
+def _in_steps(spark, folder, tmp_path, job, tables, part, steps=3):
+    """Land the tables in steps and run ``job`` after each; gives its last result."""
+    for step in range(steps):
+        for name in tables:
+            rows = spark.read.parquet(table_path(folder, name))
+            rows.where(part(rows, steps) == step).coalesce(1).write.mode("append").parquet(f"file://{tmp_path}/{name}.parquet")
+        result = job(spark, f"file://{tmp_path}", f"file://{tmp_path}/out")
+    return result
+
+
+def _by_arrival(rows, steps):
+    first, last = rows.agg(F.min("seq"), F.max("seq")).first()
+    return F.floor((F.col("seq") - first) * steps / (last - first + 1))
+
+
+def _at_random(rows, steps):
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(steps))
+
+
+def _dense_readings():
+    """Made-up readings of five racks, one every second or so, some late and some twice."""
+    draw = random.Random(4)
+    rows = []
+    for i in range(900):
+        late = draw.choice([0] * 9 + [300])
+        kind = draw.choice(["temperature", "power"])
+        rows.append(reading(i, draw.choice([1, 1, 1, 2, 3, 4, 5]), draw.choice([None, 20.0 + i % 7]), i + draw.random() - late, i,
+                            kind, arrival=i, voltage=220.0))
+    return rows + draw.sample(rows, 40)
+
+
+@pytest.mark.parametrize("live, batch", [
+    (landing.window_join_stream, racks.window_join), (landing.interval_join_stream, racks.interval_join),
+    (landing.window_cogroup_stream, racks.window_cogroup)])
+def test_two_live_streams_give_the_batch_pairs(spark, tmp_path, live, batch):
+    folder = write_tables(spark, str(tmp_path), rack_readings=_dense_readings())
+    found = _in_steps(spark, folder, tmp_path, live, ["rack_readings"], _by_arrival)
+    wanted = batch(spark, folder)
+    assert found.columns == wanted.columns and found.count() > 200
+    assert spark_rows(found) == spark_rows(wanted)
+
+
+def test_rules_and_clicks_may_arrive_in_any_order(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickwise.streaming.rules.SPREAD", 2)
+    monkeypatch.setattr(landing, "ruled_clicks", lambda clicks, rules: ruled_clicks(clicks, rules, "90 days", "900 days"))
+    found = _in_steps(spark, sf001, tmp_path, landing.versioned_rule_stream, ["behavior_log", "category_dim"], _at_random)
+    wanted = clickstream.versioned_rule_join(spark, sf001)
+    assert found.columns == wanted.columns
+    assert spark_rows(found) == spark_rows(wanted)
+
+
+def test_running_totals_go_on_after_a_stop(spark, sf001, tmp_path):
+    source, out = f"file://{tmp_path}/in", f"file://{tmp_path}/out"
+    rows = spark.read.parquet(table_path(sf001, "rack_readings"))
+    rows = rows.where(F.col("rack_id") % 3 == 0)
+    part = _by_arrival(rows, 3)
+    for step in range(4):
+        if step < 3:
+            rows.where(part == step).repartition(2, "reading_id").write.mode("append").parquet(source)
+        else:
+            # A reading long after all others moves the watermark past them.
+            append_rows(spark, source, "rack_readings", [reading(-1, -1, 1.0, 10 ** 9, 10 ** 9)])
+        stream = running_totals(stream_table(spark, source, "rack_readings"))
+        run_to_end(stream.writeStream.format("parquet").option("path", out).option(
+            "checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start())
+    found = spark.read.parquet(out).where("rack_id >= 0")
+    most = racks.running_max(spark, sf001).where(F.col("rack_id") % 3 == 0)
+    assert spark_rows(found.select(*most.columns)) == spark_rows(most)
+    second = racks.count_window(spark, sf001).where(F.col("rack_id") % 3 == 0)
+    assert spark_rows(found.where("position % 2 = 0").select(
+        "rack_id", "position", "reading_id", F.col("running_sum").alias("sum_temp"))) == spark_rows(second)

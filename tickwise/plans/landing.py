@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from tickwise.plans.clickstream import with_category
 from tickwise.session import new_work_dir
 from tickwise.sources.quotes import clean_ticks
-from tickwise.sources.tables import read_table, table_path
+from tickwise.sources.tables import read_table, stream_table, table_path
+from tickwise.sources.upserts import UpsertTable
 from tickwise.streaming.alerts import read_alerts, watch_alerts
-from tickwise.streaming.ingest import click_stream, new_messages, run_to_end
+from tickwise.streaming.ingest import (
+    click_stream, new_messages, run_to_end, upserted, write_partitioned_files,
+)
+from tickwise.streaming.pairs import interval_pairs, reading_stream, window_groups, window_pairs
 from tickwise.streaming.pipeline import start_landing
+from tickwise.streaming.rules import ruled_clicks
 from tickwise.streaming.sectors import ranking_table, watch_sectors
 
 MESSAGE = ["kafka_partition", "kafka_offset"]
@@ -87,6 +92,48 @@ def sector_rotation(spark: SparkSession, sf_dir: str, folder: str | None = None)
     return ranking_table(root).read(spark)
 
 
+def _joined_live(spark: SparkSession, sf_dir: str, folder: str, join) -> DataFrame:
+    """Run a join of the temperature and the power stream into a table with a folder per day."""
+    source = table_path(sf_dir, "rack_readings")
+    pairs = join(*(reading_stream(spark, source, kind) for kind in ("temperature", "power")))
+    columns = pairs.columns
+    day = F.to_date("window_start" if "window_start" in columns else "temp_ts")
+    run_to_end(write_partitioned_files(pairs.withColumn("day", day), f"{folder}/table", f"{folder}/checkpoint", "day"))
+    return spark.read.parquet(f"{folder}/table").select(*columns)
+
+
+def window_join_stream(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Temperature and power readings of one rack and window, joined from two live streams.
+
+    Called again with the same ``folder``, the join goes on where it stopped.
+    """
+    return _joined_live(spark, sf_dir, folder or new_work_dir(spark, "window_join_stream"), window_pairs)
+
+
+def interval_join_stream(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Each temperature reading with the rack's power readings within five seconds, from two live streams."""
+    return _joined_live(spark, sf_dir, folder or new_work_dir(spark, "interval_join_stream"), interval_pairs)
+
+
+def window_cogroup_stream(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Both kinds' reading ids per rack and window, kept up to date from the reading stream."""
+    root = folder or new_work_dir(spark, "window_cogroup_stream")
+    groups = window_groups(stream_table(spark, table_path(sf_dir, "rack_readings"), "rack_readings"))
+    table = UpsertTable(f"{root}/table", groups.schema, ("rack_id", "window_start"))
+    run_to_end(upserted(groups, table, f"{root}/checkpoint", "update"))
+    return table.read(spark)
+
+
+def versioned_rule_stream(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Each click with the category rule of its time, clicks and rules both read as streams."""
+    root = folder or new_work_dir(spark, "versioned_rule_stream")
+    ruled = ruled_clicks(click_stream(spark, table_path(sf_dir, "behavior_log")),
+                         stream_table(spark, table_path(sf_dir, "category_dim"), "category_dim"))
+    table = UpsertTable(f"{root}/table", ruled.schema, tuple(MESSAGE))
+    run_to_end(upserted(ruled, table, f"{root}/checkpoint", "update"))
+    return table.read(spark)
+
+
 def quote_ingest_stream(spark: SparkSession, sf_dir: str, steps: int = 8) -> DataFrame:
     """Stream the raw quotes into the tick table in steps and compare it with the batch table.
 

@@ -6,14 +6,13 @@ Temperature jobs read one row per reading id of kind ``temperature``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.scalars import add_seconds
 from tickwise.operators import joins
+from tickwise.operators.folds import running_fold
 from tickwise.operators.lateness import classify_late
 from tickwise.operators.ranking import global_running
 from tickwise.operators.windows import (
@@ -305,46 +304,32 @@ def running_max(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("reading_id", "rack_id", "seq", "running_max", "running_sum")
 
 
-def running_reduce(df: DataFrame, key: str, order: str, value: str,
-                   fn: Callable[[float, float], float], out: str = "reduced") -> DataFrame:
-    """Running reduction per key with a user's binary function, in ``order``.
+class DecayingPeak:
+    """Peak temperature that decays by 10% per reading unless a hotter one arrives.
 
-    The function may be any Python callable and need not be associative, so a key's rows
-    must be folded in order.  Rows are hash-partitioned by key and sorted inside each
-    partition; the fold then streams through Arrow batches, carrying the accumulator from
-    batch to batch, so a key of any size is folded without being held in memory.
+    A stretch of readings is summed up by how far it lets an earlier peak decay, and by its own peak.
     """
-    schema = f"{key} {df.schema[key].dataType.simpleString()}, " \
-             f"{order} {df.schema[order].dataType.simpleString()}, {out} double"
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key, acc = object(), None
-        for pdf in batches:
-            results = []
-            for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
-                if k != current_key:
-                    current_key, acc = k, None
-                if v is None or (isinstance(v, float) and v != v):
-                    results.append(acc)
-                    continue
-                acc = v if acc is None else fn(acc, v)
-                results.append(acc)
-            yield pd.DataFrame({key: pdf[key], order: pdf[order], out: results})
 
-    laid_out = df.select(key, order, value).repartition(key).sortWithinPartitions(key, order)
-    return laid_out.mapInPandas(fold, schema)
+    def add(self, rows: pd.DataFrame) -> tuple[float, float | None]:
+        return 0.9 ** int(rows["temperature"].notna().sum()), self.running(None, rows)[-1]
 
+    def merge(self, earlier, later):
+        peaks = [peak for peak in (earlier[1] and earlier[1] * later[0], later[1]) if peak is not None]
+        return earlier[0] * later[0], max(peaks, default=None)
 
-def decaying_peak(acc: float, x: float) -> float:
-    """Peak temperature that decays by 10% per reading unless a hotter reading arrives."""
-    return max(acc * 0.9, x)
+    def running(self, before, rows: pd.DataFrame) -> list[float | None]:
+        peak, peaks = before and before[1], []
+        for temperature in rows["temperature"].tolist():
+            if temperature is not None and temperature == temperature:
+                peak = temperature if peak is None else max(peak * 0.9, temperature)
+            peaks.append(peak)
+        return peaks
 
 
 def running_reduce_custom(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A rack's decaying peak temperature after every reading (a user-supplied fold)."""
-    t = temperatures(spark, sf_dir)
-    reduced = running_reduce(t, "rack_id", "seq", "temperature", decaying_peak, "decayed_peak")
-    return reduced.join(t.select("rack_id", "seq", "reading_id"), ["rack_id", "seq"]).select(
+    t = temperatures(spark, sf_dir).select("reading_id", "rack_id", "seq", "temperature")
+    return running_fold(t, ["rack_id"], ["seq"], DecayingPeak(), "decayed_peak").select(
         "reading_id", "rack_id", "seq", "decayed_peak")
 
 

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from tickwise.sources.clicks import CLICK_COLUMNS, parse_clicks
 from tickwise.sources.quotes import TICK_COLUMNS, rejection_reason, to_tick
 from tickwise.sources.tables import stream_table
+from tickwise.sources.upserts import UpsertTable
 
 
 def click_stream(spark: SparkSession, log_path: str, dedup_horizon: str | None = None,
@@ -118,6 +119,14 @@ def new_messages(stream: DataFrame, table_path: str, checkpoint: str, keys: list
     return writer.start()
 
 
+def upserted(stream: DataFrame, table: UpsertTable, checkpoint: str, mode: str = "append",
+             available_now: bool = True) -> StreamingQuery:
+    """Upsert each micro-batch, which has one row per key, into ``table``."""
+    writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id) and None))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for an available-now query to finish and surface its failure, if any."""
     query.awaitTermination(timeout_seconds)

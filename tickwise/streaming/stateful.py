@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (
@@ -29,6 +29,12 @@ STATE_SCHEMA = StructType([StructField("trade_date", DateType()),
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep state in RocksDB, which keyed processors need."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def _difference(current, previous):
     if current is None or previous is None or pd.isna(current) or pd.isna(previous):
         return None
@@ -67,9 +73,7 @@ class DayTotalDifferencer(StatefulProcessor):
 def minute_bars_stream(ticks: DataFrame, size: str = "1 minute",
                        allowance: str = "2 seconds") -> DataFrame:
     """Differenced bars of a tick stream; needs the RocksDB state store provider."""
-    spark = ticks.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    use_rocksdb(ticks.sparkSession)
     bars = snapshot_bars_stream(ticks, size, allowance)
     # Differences are null when a day total is missing, so every output field is nullable.
     schema = StructType([StructField(f.name, f.dataType, True)
@@ -163,9 +167,7 @@ class OrderTimeoutProcessor(StatefulProcessor):
 def order_timeout_stream(orders: DataFrame, within_minutes: float = 15,
                          disorder: str = "1 minute") -> DataFrame:
     """Paid or timed-out orders from a stream of order events (event-time timers)."""
-    spark = orders.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    use_rocksdb(orders.sparkSession)
     events = orders.select("order_id", "user_id", "status", "ts").withWatermark("ts", disorder)
     return (events.groupBy("order_id")
             .transformWithStateInPandas(OrderTimeoutProcessor(int(within_minutes * 60_000)),
@@ -239,9 +241,7 @@ def change_alert_stream(ticks: DataFrame, low: float = -0.05, high: float = 0.05
     """Change-ratio alerts of a tick stream: flags pairing with the previous flag in time."""
     from tickwise.functions.scalars import ratio2
 
-    spark = ticks.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    use_rocksdb(ticks.sparkSession)
     inc = ratio2(F.col("price") - F.col("pre_close"), F.col("pre_close"))
     # Every stock tick, not only the flags, must move event time on to release buffered
     # flags, so the flag test sits above the watermark.  Spark pushes filter conjuncts that
