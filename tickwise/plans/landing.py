@@ -134,6 +134,18 @@ def versioned_rule_stream(spark: SparkSession, sf_dir: str, folder: str | None =
     return table.read(spark)
 
 
+def behavior_counts_live(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Clicks per behaviour by SQL over a named view of the click stream, kept as an updating result."""
+    root = folder or new_work_dir(spark, "behavior_counts_live")
+    view = f"live_clicks_{uuid.uuid4().hex[:12]}"
+    click_stream(spark, table_path(sf_dir, "behavior_log"), "1 hour").createOrReplaceTempView(view)
+    counts = spark.sql(f"SELECT behavior, count(*) AS n FROM {view} GROUP BY behavior")
+    table = UpsertTable(f"{root}/table", counts.schema, ("behavior",))
+    run_to_end(upserted(counts, table, f"{root}/checkpoint", "complete"))
+    spark.catalog.dropTempView(view)
+    return table.read(spark)
+
+
 def quote_ingest_stream(spark: SparkSession, sf_dir: str, steps: int = 8) -> DataFrame:
     """Stream the raw quotes into the tick table in steps and compare it with the batch table.
 

@@ -66,11 +66,42 @@ def read_quote_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     """
     lines = numbered_lines(spark, path, per_file=True)
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.trim(F.split(F.col("line"), r"\|", -1)[8]).alias("_state"))
+        "file_name", F.trim(F.get(F.split(F.col("line"), r"\|", -1), F.lit(8))).alias("_state"))
     open_files = headers.where(~F.coalesce(F.col("_state").startswith("E"), F.lit(False)))
-    data = (lines.where(F.col("line_no") > 1).join(open_files.select("file_name"), "file_name")
-            .withColumn("_f", F.split(F.col("line"), r"\|", -1))
-            .withColumn("line_no", F.col("line_no") - 1))
+    data = lines.where(F.col("line_no") > 1).join(open_files.select("file_name"), "file_name")
+    return _quote_fields(data.withColumn("line_no", F.col("line_no") - 1))
+
+
+def quote_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Data lines (file_name, line_no, line) of open-market files as they arrive below ``path``.
+
+    Every file is read as a whole with its own header, so files suit a snapshot's size, not a day's.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    text = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
+    lines = reader.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"),
+                                     F.split(text, r"\r\n|\r|\n", -1).alias("lines"))
+    state = F.trim(F.get(F.split(F.col("lines")[0], r"\|", -1), F.lit(8)))
+    return lines.where(~F.coalesce(state.startswith("E"), F.lit(False))).select(
+        "file_name", F.posexplode("lines").alias("line_no", "line")).where("line_no > 0")
+
+
+def load_new_quote_files(spark: SparkSession, path: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Load the files that arrived below ``path`` since the last call into the table below ``folder``.
+
+    Gives the whole table and the quarantined lines, like :func:`read_quote_files`.
+    """
+    query = (quote_file_stream(spark, path).writeStream.format("parquet").option("path", f"{folder}/lines")
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return _quote_fields(spark.read.schema("file_name string, line_no int, line string").parquet(f"{folder}/lines"))
+
+
+def _quote_fields(data: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed fields of data lines, and the lines with too few of them."""
+    data = data.withColumn("_f", F.split(F.col("line"), r"\|", -1))
     short = data.where(F.size("_f") < len(QUOTE_FILE_FIELDS)).select("file_name", "line_no",
                                                                        "line")
     full = data.where(F.size("_f") >= len(QUOTE_FILE_FIELDS))

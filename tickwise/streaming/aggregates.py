@@ -61,6 +61,15 @@ def watermarked_window_agg_stream(readings: DataFrame, size: str = "5 seconds",
     return agg.select("rack_id", F.col("w.start").alias("window_start"), "n", "sum_temp")
 
 
+def chained_windows_stream(readings: DataFrame, size: str = "3 seconds", delay: str = "2 seconds") -> DataFrame:
+    """Largest rack sum and number of racks per window: a second aggregation over the first one's windows."""
+    temps = readings.where(F.col("kind") == "temperature").withWatermark("ts", delay)
+    per_rack = temps.groupBy("rack_id", F.window("ts", size).alias("w")).agg(F.sum("temperature").alias("s"))
+    return per_rack.groupBy(F.window("w", size).alias("w")).agg(
+        F.max("s").alias("max_sum"), F.count(F.lit(1)).alias("racks")).select(
+            F.col("w.start").alias("window_start"), "max_sum", "racks")
+
+
 def buys_per_hour_stream(clicks: DataFrame) -> DataFrame:
     """Buys per one-hour window of a click stream, appended once each window closes.
 
