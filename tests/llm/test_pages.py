@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,36 @@ def test_text_beside_the_largest_block_stays():
     assert main_text.main_text(page) == f"Headline The lead. {wanted} Home Blog Last section."
 
 
+COMMENTS = "<p>I do not agree with any of that, said a reader at length.</p>" * 20
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form><div><h1>Head</h1>{0}</div><label>Name</label><input><button>Go</button></form></body>",
+    "<nav><a href='/'>Home</a><article><h1>Head</h1>{0}</article>",
+    "<div><h1>Head</h1>{0}</div><div id='comments'>" + COMMENTS + "</div>",
+    "<article><h1>Head</h1>{0}<div class='comments'>" + COMMENTS + "</div></article>",
+    "<div class='content has-sidebar'><div class='sidebar'>" + COMMENTS + "</div><div><h1>Head</h1>{0}</div></div>",
+    "<article class='post comments-open'><h1>Head</h1>{0}</article><form><p>" + SENTENCE + "</p><input></form>",
+])
+def test_forms_menus_and_comments_go_and_the_article_stays(page):
+    # Made-up pages whose forms, open menus and long comments once hid the article or stayed with it.
+    assert main_text.main_text(page.format(f"<p>{SENTENCE}</p>" * 2)) == f"Head {SENTENCE * 2}".strip()
+
+
+def test_clusters_decide_what_stands_beside_the_main_block(monkeypatch):
+    body = "".join(f"<p>{SENTENCE * 3}</p>" for _ in range(8))
+    page = f"<body><div>{body}</div>" + "<div><b>Tel.</b> <i>1</i></div>" * 12 + "</body>"
+    assert main_text.main_text(page) == (SENTENCE * 24).strip()
+    monkeypatch.setattr(main_text, "_threshold", lambda values: 0)
+    assert main_text.main_text(page).endswith("Tel. 1")
+
+
+def test_deep_pages_take_little_time():
+    began = time.process_time()
+    assert main_text.main_text("<div class='ad'>" * 50_000 + "text") == "text"
+    assert time.process_time() - began < 5
+
+
 def test_main_texts_of_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<p"), (5, "<p>a<br>b</p>" * 3000), (5, "<nav>x</nav>")]
     frame = spark.createDataFrame([(*row, "clash") for row in rows], "page long, html string, text string")

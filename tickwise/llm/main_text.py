@@ -4,16 +4,18 @@ The standard library's parser streams a page's events.  Block elements cut the p
 lines; each line has a ratio of text characters to tags.  A Gaussian smooths the ratios over
 neighbouring lines, and lines above a threshold between the two clusters of ratios are content.
 The article element with most content is the page's main region; its lines are the text, short
-ones included.  Without one the whole page is the text, but for lists of links outside the
-innermost block that holds nearly all content.  Elements that by
-name are not article text are left out wherever they stand.  Labels also mark the layout around an
-article, so they count only inside the main region, and not on an element with most of its content.
+ones included.  Without one, the text is the innermost block that holds nearly all content, and the
+headings and content lines beside it.  Elements that by name are not article text are left out
+wherever they stand.  So are labelled ones and forms, however long, unless nothing else on the page
+is content: then the label marks the layout around the article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappush
 from html.parser import HTMLParser
 
 import numpy as np
@@ -30,20 +32,24 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that never hold article text.
 LEFT_OUT = frozenset(
-    "head script style noscript template nav menu header footer aside form button select textarea "
-    "iframe object svg canvas audio video dialog".split())
-# Words in an element's class, id or role that mark it as no article text.
+    "head script style noscript template nav menu header footer aside button select textarea "
+    "label legend datalist iframe object svg canvas audio video dialog".split())
+# Elements that an article can't stand in; one that is still open then was never closed.
+CLOSED_BY_ARTICLE = frozenset("nav menu header footer button select label".split())
+# Words in an element's class, id or role that mark it as no article text.  "has-sidebar" or
+# "comments-open" tell about the page instead.
 LABELS = re.compile(
-    r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|consent|"
+    r"(?:^|[\s_-])(?<!\bhas.)(?<!\bwith.)(?<!\bno.)(ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|consent|"
     r"disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notices?|paywall|popup|"
     r"promo\w*|recommended|related|replies|search|share|sharing|sidebar|signup|social|"
-    r"sponsor\w*|subscribe|widget|complementary|alert)(?=$|[\s_-])", re.IGNORECASE)
+    r"sponsor\w*|subscribe|widget|complementary|alert)(?=$|[\s_-])"
+    r"(?!-(?:open|closed|enabled|disabled)\b)", re.IGNORECASE)
 ARTICLES = frozenset(["article", "main"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-REGIONS = frozenset("article body div main section table td".split())
+REGIONS = frozenset("article body div form main section table td".split())
 SIGMA = 2.0  # Lines over which the ratios are smoothed.
 SHARE = 0.9  # Part of the content that the main block of a page without an article must hold.
-MOST = 0.5  # An element with more than this part of the content is kept whatever its label.
+PROSE_WORDS = 10  # A line of so many words is content beside longer ones as well.
 
 
 def main_texts(pages: DataFrame, html_column: str, keep: list[str]) -> DataFrame:
@@ -72,14 +78,12 @@ def main_text(html: str | None) -> str:
     if not page.lines:
         return ""
     sizes = [[len(" ".join(text.split())) for _, text in line] for line in page.lines]
-    held = _held(page, sizes)
-    articles = {r for r, kind in enumerate(page.kinds) if kind in ARTICLES and held[r]}
-    kept = _unlabelled(page, 0, sizes, {r for article in articles for r in page.path(article)})
+    kept = _unlabelled(page, 0, sizes)
     weights = _content(page, sizes, kept)
-    region = _article(page, held, _held(page, weights))
+    region = _article(page, kept, _held(page, sizes), _held(page, weights))
     if region is None:
-        return _joined(_without_menus(page, kept, _block(page, _held(page, weights))), kept)
-    return _joined(page.lines, _unlabelled(page, region, sizes, set()))
+        return _joined(_beside(page, weights, _block(page, _held(page, weights))), kept)
+    return _joined(page.lines, _unlabelled(page, region, sizes))
 
 
 class _Page(HTMLParser):
@@ -91,30 +95,35 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines, self.tags, self.links = [], [], []  # links: whether a line is only link text
-        self.kinds, self.labels = ["page"], [set()]
-        self._open = [("", 0, False)]  # name, innermost region, left out
-        self.parents = [-1]
+        self.lines, self.tags = [], []
+        self.headings, self.links = [], []  # Whether a line is a heading, or nothing but links.
+        self.kinds, self.labels, self.parents = ["page"], [set()], [-1]
+        self._open = [("", 0, False, False)]  # name, innermost region, left out, in an article
+        self._n_open = Counter()
+        self._headers = []  # Open regions with the label "header".
         self._pieces, self._tags = [], 0
-        self._in_link = self._has_links = self._has_prose = False
+        self._heading = self._in_link = self._has_prose = False
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
-        if tag == "a":
-            self._in_link = self._has_links = True
-        self._has_prose |= tag in HEADINGS
+        self._in_link |= tag == "a"
         self._tags += 1
         if tag in VOID:
             return
         if tag in ("p", "li") and self._open[-1][0] == tag:
-            self._open.pop()
-        _, region, out = self._open[-1]
+            self._close()
+        if tag in ARTICLES:
+            for name in CLOSED_BY_ARTICLE:
+                while self._n_open[name]:
+                    self._close()
+        _, region, out, in_article = self._open[-1]
         labels = set()
         if not out:
-            in_article = any(self.kinds[r] in ARTICLES for r in self.path(region))
             out = tag in LEFT_OUT and not (tag == "header" and in_article)
-            if tag not in ("html", "body"):
+            if tag == "form":
+                labels = {tag}
+            elif tag not in ("html", "body"):
                 labels = {word.lower() for name, value in attrs if name in ("class", "id", "role") and value
                           for word in LABELS.findall(value)}
             if in_article:
@@ -124,24 +133,35 @@ class _Page(HTMLParser):
             self.labels.append(labels)
             self.parents.append(region)
             region = len(self.kinds) - 1
+            if "header" in labels:
+                self._headers.append(region)
         if tag == "h1":  # A header with the headline belongs to the article.
-            for r in self.path(region):
-                self.labels[r].discard("header")
-        self._open.append((tag, region, out))
+            for header in self._headers:
+                self.labels[header].discard("header")
+            self._headers = []
+        self._heading |= tag in HEADINGS
+        self._open.append((tag, region, out, in_article or tag in ARTICLES))
+        self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_line()
-        if tag == "a":
-            self._in_link = False
+        self._in_link &= tag != "a"
         self._tags += 1
-        for at in range(len(self._open) - 1, 0, -1):
-            if self._open[at][0] == tag:
-                del self._open[at:]
-                return
+        if self._n_open[tag]:
+            while self._close() != tag:
+                pass
+
+    def _close(self) -> str:
+        """Close the innermost open element."""
+        tag, region, *_ = self._open.pop()
+        self._n_open[tag] -= 1
+        if self._headers and self._headers[-1] == region != self._open[-1][1]:
+            self._headers.pop()
+        return tag
 
     def handle_data(self, data):
-        _, region, out = self._open[-1]
+        _, region, out, _ = self._open[-1]
         if not out:
             self._has_prose = self._has_prose or not self._in_link and any(map(str.isalnum, data))
             if self._pieces and self._pieces[-1][0] == region:
@@ -154,16 +174,10 @@ class _Page(HTMLParser):
         if any(text.strip() for _, text in line):
             self.lines.append(line)
             self.tags.append(self._tags)
-            self.links.append(self._has_links and not self._has_prose)
+            self.headings.append(self._heading)
+            self.links.append(not self._heading and not self._has_prose)
         self._pieces, self._tags = [], 0
-        self._in_link = self._has_links = self._has_prose = False
-
-    def path(self, region: int) -> list[int]:
-        path = []
-        while region >= 0:
-            path.append(region)
-            region = self.parents[region]
-        return path
+        self._heading = self._in_link = self._has_prose = False
 
 
 def _joined(lines: list[list[tuple[int, str]]], regions: set[int]) -> str:
@@ -204,58 +218,85 @@ def _content(page: _Page, sizes: list[list[int]], regions: set[int]) -> list[lis
     return [own if at in content else [0] * len(own) for at, own in enumerate(sizes)]
 
 
-def _held(page: _Page, sizes: list[list[int]]) -> np.ndarray:
+def _held(page: _Page, sizes: list[list[int]]) -> list[int]:
     """The size of the text in each region with all below it."""
-    own = np.zeros(len(page.kinds))
+    held = [0] * len(page.kinds)
     for line, parts in zip(page.lines, sizes):
         for (region, _), size in zip(line, parts):
-            own[region] += size
-    held = np.zeros(len(own))
-    for region in np.flatnonzero(own):
-        held[page.path(region)] += own[region]
+            held[region] += size
+    for region in range(len(held) - 1, 0, -1):  # Parents come first.
+        held[page.parents[region]] += held[region]
     return held
 
 
-def _unlabelled(page: _Page, top: int, sizes: list[list[int]], around: set[int]) -> set[int]:
-    """The regions in ``top`` that no label leaves out; all of them if labels leave no text.
+def _unlabelled(page: _Page, top: int, sizes: list[list[int]]) -> set[int]:
+    """The regions in ``top`` that no label leaves out.
 
-    Labels don't count on the regions ``around`` an article, nor on those with most of the text
-    unless there is an article elsewhere.
+    If they hold neither content nor an article, labels are about layout: the labelled region with
+    most text counts as unlabelled, with all beside it that are labelled alike, and so on.
     """
-    held = _held(page, sizes)
-    inside, kept = {top}, {top}
-    for region in range(top + 1, len(held)):  # Parents come first.
-        if page.parents[region] in inside:
-            inside.add(region)
-            if page.parents[region] in kept and (
-                    not page.labels[region] or region in around or held[region] > MOST * held[top] and (
-                        not around or any(page.kinds[r] in ARTICLES for r in page.path(region)))):
-                kept.add(region)
-    has_text = any(size and region in kept for line, parts in zip(page.lines, sizes)
-                   for (region, _), size in zip(line, parts))
-    return kept if has_text else inside
-
-
-def _article(page: _Page, held: np.ndarray, content: np.ndarray) -> int | None:
-    """The article or main element with most content, first of those outside labelled elements."""
-    labelled = lambda r: any(page.labels[a] and held[a] <= MOST * held[0] for a in page.path(r))
-    found = {kind: [r for r, name in enumerate(page.kinds) if name == kind and content[r] > 0]
-             for kind in ("article", "main")}
-    clean = {kind: [r for r in regions if not labelled(r)] for kind, regions in found.items()}
-    regions = clean["article"] or clean["main"] or found["article"] or found["main"]
-    return max(regions, key=lambda r: (content[r], -r), default=None)
-
-
-def _block(page: _Page, held: np.ndarray) -> int:
+    below = [[] for _ in page.kinds]
+    for region, parent in enumerate(page.parents[1:], 1):
+        below[parent].append(region)
+    everything = set(range(len(page.kinds)))
+    content = _held_alone(page, _content(page, sizes, everything))
+    held, kept, labelled, new, found = _held(page, sizes), set(), [], [top], False
+    while True:
+        while new:
+            region = new.pop()
+            kept.add(region)
+            found = found or content[region] > 0 or page.kinds[region] in ARTICLES and held[region] > 0
+            for child in below[region]:
+                if not page.labels[child]:
+                    new.append(child)
+                elif held[child]:
+                    heappush(labelled, (-held[child], child))
+        if found or not labelled:
+            return kept
+        label = page.labels[labelled[0][1]]
+        new = [region for _, region in labelled if page.labels[region] == label]
+        labelled = [entry for entry in labelled if page.labels[entry[1]] != label]
+        heapify(labelled)
+
+
+def _held_alone(page: _Page, weights: list[list[int]]) -> list[int]:
+    """The size of the content lines and longer sentences in each region itself."""
+    own = [0] * len(page.kinds)
+    for line, parts in zip(page.lines, weights):
+        for (region, text), size in zip(line, parts):
+            own[region] += size if size or len(text.split()) < PROSE_WORDS else len(text)
+    return own
+
+
+def _article(page: _Page, kept: set[int], held: list[int], content: list[int]) -> int | None:
+    """The article element with most content, or else the main element."""
+    for wanted in ("article", "main"):
+        found = [region for region in sorted(kept) if page.kinds[region] == wanted and held[region]]
+        if found:
+            return max(found, key=lambda region: (content[region], held[region], -region))
+    return None
+
+
+def _block(page: _Page, held: list[int]) -> int:
     """The innermost block with nearly all content."""
     return max(r for r, kind in enumerate(page.kinds)
                if (r == 0 or kind in REGIONS) and held[r] >= SHARE * held[0])
 
 
-def _without_menus(page: _Page, kept: set[int], block: int) -> list[list[tuple[int, str]]]:
-    """The lines with text in ``kept``, without two or more lines of links in a row outside ``block``."""
-    lines = [(line, links and not any(block in page.path(r) for r, _ in line))
-             for line, links in zip(page.lines, page.links)
-             if any(r in kept and text.strip() for r, text in line)]
-    links = [False, *(link for _, link in lines), False]
-    return [line for at, (line, link) in enumerate(lines, 1) if not (link and (links[at - 1] or links[at + 1]))]
+def _beside(page: _Page, weights: list[list[int]], block: int) -> list[list[tuple[int, str]]]:
+    """The lines in ``block`` and what belongs to them.
+
+    In the element around it, that is all but lists of links; elsewhere, headings and content lines.
+    """
+    parent = page.parents[block] if block else 0
+    around = block if page.kinds[parent] in ("page", "body") else parent
+    within = {}
+    for top in (around, block):
+        within[top] = {top}
+        for region in range(top + 1, len(page.kinds)):
+            if page.parents[region] in within[top]:
+                within[top].add(region)
+    stands = lambda line, top: any(region in within[top] for region, _ in line)
+    links = [False, *(link and not stands(line, block) for line, link in zip(page.lines, page.links)), False]
+    return [line for at, (line, own, heading) in enumerate(zip(page.lines, weights, page.headings), 1)
+            if not (links[at] and (links[at - 1] or links[at + 1])) and (heading or any(own) or stands(line, around))]
