@@ -3,6 +3,7 @@ brute-force folds and the accuracy bound of the approximate count."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import tempfile
 from collections import defaultdict
@@ -71,6 +72,33 @@ def test_bar_archive_lines_round_trip(spark, sf001):
     assert spark_rows(back) == spark_rows(direct)
 
 
+@pytest.mark.parametrize("archive, bars, code, places, n_fields", [
+    (storage.index_bar_archive, market.index_minute_bars, "sec_code", 4, 14),
+    (storage.sector_bar_archive, market.sector_minute_bars, "sector_code", 2, 13)])
+def test_every_field_of_an_archive_is_that_of_its_bar(spark, sf001, archive, bars, code, places, n_fields):
+    rows = bars(spark, sf001).collect()
+    text = lambda value: "" if value is None else str(value)
+    wanted = []
+    for bar in rows:
+        local = bar["ts"] + dt.timedelta(hours=8)
+        prices = ["" if bar[name] is None else f"{bar[name]:.{places}f}" for name in ("pre_close", "open", "high", "low", "close")]
+        fields = [local.strftime("%Y-%m-%d %H:%M:%S.") + f"{local.microsecond // 1000:03d}", str(bar["trade_date"]), bar[code],
+                  text(bar["sec_name" if code == "sec_code" else "sector_name"]), *prices,
+                  *(text(bar[name]) for name in ("vol", "amt", "vol_day", "amt_day"))]
+        wanted.append((bar["trade_date"], "|".join(fields + [bar["source"] for _ in range(n_fields - 13)])))
+    assert sorted(map(tuple, archive(spark, sf001).collect())) == sorted(wanted) and len(wanted) > 20
+
+
+def test_the_user_item_store_keeps_the_latest_buy(spark, sf001):
+    latest = {}
+    for click in sorted(clickstream.clicks(spark, sf001).where("behavior = 'buy'").collect(),
+                        key=lambda row: (row["kafka_ts"], row["kafka_partition"], row["kafka_offset"])):
+        latest[f"{click['user_id']}_{click['item_id']}"] = (
+            (click["user_id"], click["item_id"], click["category_id"], click["behavior"]), click["ts"])
+    found = clickstream.user_item_store(spark, sf001).collect()
+    assert {row["row_key"]: (tuple(row["record"]), row["ts"]) for row in found} == latest and len(found) == len(latest)
+
+
 def test_landings_hold_each_message_once(spark, sf001):
     keys = spark_rows(clickstream.behavior_ingest(spark, sf001).select(
         "kafka_partition", "kafka_offset"))

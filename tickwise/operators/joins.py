@@ -1,4 +1,4 @@
-"""Joins: dimension lookups, window and interval joins, co-groups and as-of joins.
+"""Joins: window and interval joins, co-groups and as-of joins.
 
 Stream-style joins become equi-joins on the key plus a time condition.  Interval joins add a
 coarse time bucket to the equi-join keys so that Spark never pairs every row of a key with
@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from tickwise.functions.scalars import window_start
 
 
-def lookup_join(df: DataFrame, dim: DataFrame, on: list[str] | str) -> DataFrame:
-    """Left join to a dimension as it stands now (missing keys give nulls)."""
-    return df.join(dim, on, "left")
-
-
 def window_join(left: DataFrame, right: DataFrame, key: str, size_seconds: float,
                 ts: str = "ts") -> DataFrame:
     """Inner equi-join of rows that share ``key`` and the same tumbling window.
@@ -109,8 +104,7 @@ def as_of_join(events: DataFrame, rules: DataFrame, event_key: str | None,
 
     Rules become validity intervals (one per version and key; among versions at the same
     time the largest ``tie`` wins).  Each event then meets exactly one interval.  Keyed,
-    the join is an equi-join on the key with a range filter, and the interval table is
-    broadcast when its size is within ``max_rows`` so hot event keys cause no skew.
+    the join is an equi-join on the key with a range filter.
     Without a key, intervals are spread over day buckets so the join stays an equi-join
     on the day instead of a nested loop.  The rule values arrive as the struct ``_r``.
     """

@@ -15,8 +15,8 @@ from tickwise.functions.scalars import window_start
 from tickwise.operators.joins import as_of_join, first_match
 from tickwise.operators.ranking import global_running
 from tickwise.session import new_work_dir
-from tickwise.sources.clicks import clean_clicks, quarantined_clicks
-from tickwise.sources.stores import keyed_rows, write_keyed_store
+from tickwise.sources.clicks import CLICK_COLUMNS, clean_clicks, parse_clicks, quarantined_clicks
+from tickwise.sources.stores import keyed_rows, saved_by, write_keyed_store
 from tickwise.sources.tables import read_table
 from tickwise.sources.upserts import UpsertTable
 
@@ -33,9 +33,17 @@ def clicks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clean_clicks(read_table(spark, sf_dir, "behavior_log"))
 
 
-def behavior_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The clean click table: one typed row per valid message."""
-    return clicks(spark, sf_dir)
+def behavior_ingest(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Write the click log as a table and return its clean part: one typed row per valid message.
+
+    The folder ``accepted=false`` is the quarantine: invalid messages with payload and reason.
+    """
+    accepted = F.col("reason").isNull()
+    messages = parse_clicks(read_table(spark, sf_dir, "behavior_log")).dropDuplicates(
+        ["kafka_partition", "kafka_offset"]).withColumns(
+            {"payload": F.when(~accepted, F.col("payload")), "accepted": accepted})
+    return saved_by(messages, table or new_work_dir(spark, "behavior_ingest"), "accepted").where(
+        "accepted").select(*CLICK_COLUMNS)
 
 
 def behavior_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
