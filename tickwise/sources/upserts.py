@@ -87,12 +87,11 @@ class UpsertTable:
         return spark.read.schema(schema).format(self.file_format).load(f"{self.path}/{part}").select(*schema.names)
 
     def _newest(self, spark: SparkSession, part: str) -> int:
-        if part == "compactions":
-            if not _exists(spark, f"{self.path}/{part}"):
-                return -1
-            numbers = spark.read.schema("change_id long").parquet(f"{self.path}/{part}")
-        else:
-            numbers = self._stored(spark, part)
+        """The last change number written to ``part``, or -1."""
+        if not _exists(spark, f"{self.path}/{part}"):
+            return -1
+        numbers = (self._stored(spark, part) if part == "changes"
+                   else spark.read.schema("change_id long").parquet(f"{self.path}/{part}"))
         newest = numbers.agg(F.max("change_id")).first()[0]
         return -1 if newest is None else newest
 
