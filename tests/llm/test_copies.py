@@ -24,7 +24,7 @@ def _texts(seed: int, n: int, lines: int, letters: str) -> list[tuple]:
     return [*rows, (n, None, None), (n + 1, "", "x"), (n + 2, rows[3][1], "x"), (n + 2, rows[3][1], "x")]
 
 
-@pytest.mark.parametrize("min_lines", [1, 2, 3, 5])
+@pytest.mark.parametrize("min_lines", [1, 3, 5, 64])
 def test_line_runs_match_a_plain_search(spark, min_lines):
     rows = _texts(min_lines, 60, 14, [*("abcdefg" if min_lines < 3 else "abc"), HALF_LINE])
     texts = {doc: [line.strip() for line in (text or "").split("\n") if line.strip()] for doc, text, _ in rows}
@@ -50,6 +50,27 @@ def test_line_runs_match_a_plain_search(spark, min_lines):
     assert cut.filter("text is null").count() == 1
 
 
+def test_longest_copies_match_a_plain_search(spark):
+    draw = random.Random(5)
+    texts = [[draw.choice("ab") for _ in range(draw.randint(0, 12))] for _ in range(25)]
+    texts += [["a"] * 37, texts[4] * 3, texts[4] * 3 + ["c"], [f"{i} {i}" for i in range(21)] * 2]
+    suffixes = [(doc, at) for doc, lines in enumerate(texts) for at in range(len(lines))]
+    wanted = {}
+    for i, (doc, at) in enumerate(suffixes):
+        lengths = []
+        for other, start in suffixes[:i]:
+            pairs = zip(texts[doc][at:], texts[other][start:])
+            lengths.append(next((n for n, (a, b) in enumerate(pairs) if a != b),
+                                min(len(texts[doc]) - at, len(texts[other]) - start)))
+        if longest := max(lengths, default=0):
+            words = len(" ".join(texts[doc][at:at + longest]).split())
+            wanted[doc, at] = (longest, words, *suffixes[lengths.index(longest)])
+    frame = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc long, text string")
+    found = line_runs.longest_copies(frame, "doc", "text").collect()
+    assert {(r["at"]["doc"], r["at"]["place"]): (r["n_lines"], r["n_words"], r["first"]["doc"], r["first"]["place"])
+            for r in found} == wanted and len(found) == len(wanted)
+
+
 def test_two_lines_that_together_are_long_are_a_run(spark):
     first, second = "first " * 30, "second " * 25
     texts = [f"{first}\n{second}\nOne end.", f"{first}\n\n{second}", f"New.\n{first}\n{second}\nOther end.",

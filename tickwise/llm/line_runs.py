@@ -1,22 +1,21 @@
 """Removal of repeated line runs, found with a suffix array over sequences of line ids.
 
 Each document is a sequence of line ids and every line starts a suffix.  The suffixes are
-sorted by their first 1, 2, 3, ... lines: a suffix's rank at the next depth is the place of the
-pair (its rank, the rank of the suffix one line on).  Suffixes with one rank share that many
-lines: they form an interval of the array whose longest common prefix is at least the depth.
-A suffix that shares its prefix with no other can't begin a repeated run and leaves the array,
-so only repeated text is sorted more than once.
-
-No depth is skipped, since a run of few lines counts if these hold enough words.  Sorting stops
-at the number of lines from which every run counts.  Longer runs are unions of runs of that
-length, each of which has its own earlier copy, so deeper ranks would remove the same lines.
+sorted by their first 1, 2, 4, 8, ... lines: a suffix's rank at twice the depth is the place of
+the pair (its rank, the rank of the suffix that many lines on).  Suffixes with one rank form an
+interval of the array whose longest common prefix is at least the depth.  A suffix that shares
+its prefix with no other leaves the array, and sorting stops when none is left.
+
+Then every suffix that isn't the first of its interval learns how many lines it has in common
+with an earlier one.  Going back from the deepest ranks to the first, a common prefix grows by
+the depth whenever the text behind it has the same rank as the text behind an earlier copy.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.tables import written
@@ -31,8 +30,8 @@ def repeated_line_runs(documents: DataFrame, id_column: str, text_column: str,
     """The later copies of repeated line runs, each as long as it goes.
 
     Columns: doc (the id), version (hash of the text), first_line and last_line (numbered
-    from 0 over the lines that aren't blank), copy_of (the smallest id with an earlier copy
-    of a part of the run).
+    from 0 over the lines that aren't blank), copy_of (the smallest id that a part of the run
+    is copied from).
 
     A run counts from ``min_lines`` lines, or if its lines together hold ``min_words`` words.  Lines
     compare without outer blanks; blank lines are stepped over.  The earliest copy, by id and
@@ -42,19 +41,27 @@ def repeated_line_runs(documents: DataFrame, id_column: str, text_column: str,
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    lines = _lines(documents.select(
-        F.col(id_column).alias("doc"), F.col(text_column).alias("text")))
-    array = written(_ranked(lines, "hash_a", "hash_b").dropDuplicates([*_DOC, "place"]))
-    copies = []
-    for depth in range(1, min_lines):
-        copies.append(_later_copies(array.filter(F.col("n_words") >= min_words), depth))
-        ahead = Window.partitionBy(*_DOC).orderBy("place").rangeBetween(1, 1)
-        pairs = array.select(
-            *_DOC, "place", "line_words", F.col("rank").alias("own_rank"),
-            F.max("rank").over(ahead).alias("next_rank"),
-            (F.col("line_words") + F.max("n_words").over(ahead)).alias("n_words"))
-        array = written(_ranked(pairs.filter("next_rank is not null"), "own_rank", "next_rank"))
-    return _merged(reduce(DataFrame.unionByName, [*copies, _later_copies(array, min_lines)]))
+    copies = longest_copies(documents, id_column, text_column)
+    return _merged(copies.filter((F.col("n_lines") >= min_lines) | (F.col("n_words") >= min_words)))
+
+
+def longest_copies(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """For every line that occurs earlier: the longest run from there on that has an earlier copy.
+
+    Columns: at and first (doc, version and place of the run and of its earliest copy), n_lines
+    and n_words.  The two may overlap.
+    """
+    levels = _sorted_suffixes(_lines(documents.select(
+        F.col(id_column).alias("doc"), F.col(text_column).alias("text"))))
+    deepest = written(reduce(DataFrame.unionByName, (
+        level.filter("first is not null").select(_at().alias("at"), F.struct(
+            F.lit(k).alias("level"), F.lit(1 << k).alias("n_lines"), "n_words", "first").alias("run"))
+        for k, level in enumerate(levels))).groupBy("at").agg(F.max("run").alias("run")).select("at", "run.*"))
+    found = lambda k: deepest.filter(F.col("level") == k).drop("level")
+    runs = found(len(levels) - 1)
+    for k in range(len(levels) - 2, -1, -1):
+        runs = _extended(runs, levels[k], 1 << k).unionByName(found(k))
+    return runs
 
 
 def without_runs(documents: DataFrame, runs: DataFrame, id_column: str,
@@ -96,11 +103,13 @@ def without_runs(documents: DataFrame, runs: DataFrame, id_column: str,
         else F.col("row").getField(name).alias(name) for name in documents.columns))
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """One row per line that isn't blank: its place among these, two hashes and its words.
+def _at() -> Column:
+    """A suffix's document and line; in this order the earliest copy is found."""
+    return F.struct(*_DOC, "place")
 
-    ``n_words`` counts the words of a suffix's first lines, as many as it is sorted by: one here.
-    """
+
+def _lines(documents: DataFrame) -> DataFrame:
+    """One row per line that isn't blank: its place among these, two hashes and its words."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
     line = F.col("item")
     return documents.select(
@@ -108,36 +117,68 @@ def _lines(documents: DataFrame) -> DataFrame:
         F.posexplode(F.filter(trimmed, lambda line: line != "")).alias("place", "item")
     ).select(*_DOC, "place", F.xxhash64(line).alias("hash_a"),
              F.xxhash64(F.lit(1), line).alias("hash_b"),
-             (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("line_words")
-             ).withColumn("n_words", F.col("line_words"))
+             (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("n_words"))
+
+
+def _sorted_suffixes(lines: DataFrame) -> list[DataFrame]:
+    """The suffixes that share their first 1, 2, 4, ... lines, as long as there are any."""
+    levels = [written(_ranked(lines, "hash_a", "hash_b").dropDuplicates([*_DOC, "place"]))]
+    while not levels[-1].isEmpty():
+        depth = 1 << (len(levels) - 1)
+        ahead = Window.partitionBy(*_DOC).orderBy("place").rangeBetween(depth, depth)
+        pairs = levels[-1].select(
+            *_DOC, "place", F.col("rank").alias("own_rank"), F.max("rank").over(ahead).alias("next_rank"),
+            (F.col("n_words") + F.max("n_words").over(ahead)).alias("n_words"))
+        levels.append(written(_ranked(pairs.filter("next_rank is not null"), "own_rank", "next_rank")))
+    return levels[:-1] or levels
 
 
 def _ranked(suffixes: DataFrame, left: str, right: str) -> DataFrame:
-    """The suffixes whose pair occurs again, with the pair's place in the sort as rank."""
-    shared = suffixes.groupBy(left, right).agg(F.count("*").alias("n")).filter("n > 1")
+    """The suffixes whose pair occurs again, with the pair's place in the sort as rank.
+
+    ``first`` is the earliest suffix of that rank; null for this one itself.
+    """
+    shared = suffixes.groupBy(left, right).agg(
+        F.count("*").alias("n"), F.min(_at()).alias("earliest")).filter("n > 1")
     # The partitions of a sort follow each other, so these ids rise with the order.
     ranks = written(shared.orderBy(left, right).select(
-        F.col(left).alias("l"), F.col(right).alias("r"),
+        F.col(left).alias("l"), F.col(right).alias("r"), "earliest",
         F.monotonically_increasing_id().alias("rank")))
     return suffixes.join(ranks, (F.col(left) == F.col("l")) & (F.col(right) == F.col("r"))).select(
-        *_DOC, "place", "line_words", "n_words", "rank")
+        *_DOC, "place", "n_words", "rank", F.when(_at() != F.col("earliest"), F.col("earliest")).alias("first"))
+
 
+def _extended(runs: DataFrame, level: DataFrame, depth: int) -> DataFrame:
+    """``runs`` with ``depth`` more lines where an earlier copy goes on in the same way.
 
-def _later_copies(array: DataFrame, depth: int) -> DataFrame:
-    """The runs of ``depth`` lines that are not the first of their interval."""
-    firsts = written(array.groupBy("rank").agg(F.min(F.struct(*_DOC, "place")).alias("first"))
-                     .select(F.col("rank").alias("interval"), "first"))
-    return array.join(firsts, F.col("rank") == F.col("interval")).filter(
-        F.struct(*_DOC, "place") != F.col("first")).select(
-            *_DOC, "place", F.lit(depth).alias("depth"), F.col("first.doc").alias("copy_of"))
+    That is the copy known so far, or else the earliest of the runs that share this copy and go on
+    alike.  Deeper ranks came before, so no run can grow by these ``depth`` lines twice.
+    """
+    behind = lambda run: F.struct(F.col(run)["doc"].alias("doc"), F.col(run)["version"].alias("version"),
+                                  (F.col(run)["place"] + F.col("n_lines")).alias("place"))
+    ranks = level.select(_at().alias("next"), F.col("rank").alias("next_rank"), F.col("n_words").alias("next_words"))
+    first_ranks = level.select(_at().alias("first_next"), F.col("rank").alias("first_rank"))
+    looked_up = written(runs.join(ranks, behind("at") == F.col("next"), "left").join(
+        first_ranks, behind("first") == F.col("first_next"), "left").drop("next", "first_next"))
+    alike = ["first", "n_lines", "next_rank"]
+    others = looked_up.filter("next_rank is not null and not next_rank <=> first_rank").groupBy(*alike).agg(
+        F.min("at").alias("earliest"))
+    copy = F.when(F.col("next_rank") == F.col("first_rank"), F.col("first")).when(
+        F.col("earliest") != F.col("at"), F.col("earliest"))
+    more = lambda column: F.when(F.col("copy").isNotNull(), column).otherwise(0)
+    return written(looked_up.join(others, alike, "left").withColumn("copy", copy).select(
+        "at", (F.col("n_lines") + more(F.lit(depth))).alias("n_lines"),
+        (F.col("n_words") + more(F.col("next_words"))).alias("n_words"),
+        F.coalesce("copy", "first").alias("first")))
 
 
 def _merged(copies: DataFrame) -> DataFrame:
     """Runs that overlap or touch as one."""
-    covered = copies.select(*_DOC, "copy_of", F.explode(
-        F.sequence("place", F.col("place") + F.col("depth") - 1)).alias("place")).groupBy(
-            *_DOC, "place").agg(F.min("copy_of").alias("copy_of"))
     in_order = Window.partitionBy(*_DOC).orderBy("place")
-    return covered.withColumn("run", F.col("place") - F.row_number().over(in_order)).groupBy(
-        *_DOC, "run").agg(F.min("place").alias("first_line"), F.max("place").alias("last_line"),
-                          F.min("copy_of").alias("copy_of")).drop("run")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return copies.select(
+        "at.*", (F.col("at.place") + F.col("n_lines")).alias("end"), F.col("first.doc").alias("copy_of")
+    ).withColumn("apart", F.coalesce(F.col("place") > reached, F.lit(True)).cast("int")).withColumn(
+        "run", F.sum("apart").over(in_order)).groupBy(*_DOC, "run").agg(
+            F.min("place").alias("first_line"), (F.max("end") - 1).alias("last_line"),
+            F.min("copy_of").alias("copy_of")).drop("run")
