@@ -107,3 +107,19 @@ def test_user_functions_run_per_batch_row_and_window(spark):
     sizes = udfs.window_apply(rows, ["k"], "ts", 10, lambda g: {"k": g["k"].iloc[0], "n": len(g)},
                               "k long, n long")
     assert {tuple(r) for r in sizes.collect()} == {(1, 2), (2, 1)}
+
+
+def test_recent_history_matches_a_loop(spark, tmp_path):
+    draw, arrival, rows = random.Random(3), 0.0, []
+    for i in range(300):
+        arrival += draw.choice([0, 0, 0.5, 1, 2, 5, 10])
+        rows.append(reading(i, draw.choice([1, 1, 1, 2]), draw.choice([None, -3.5, 20.0, 41.0 + i]), 0, i,
+                            arrival=arrival))
+    wanted = {}
+    for row in rows:
+        alive = [r["temperature"] for r in rows[:row["seq"] + 1] if r["rack_id"] == row["rack_id"]
+                 and (row["arrival_ts"] - r["arrival_ts"]).total_seconds() < 10]
+        wanted[row["reading_id"]] = len(alive), max((t for t in alive if t is not None), default=None)
+    folder = write_tables(spark, str(tmp_path), rack_readings=[*rows, rows[7]])
+    got = racks.recent_history(spark, folder, block_seconds=40).collect()
+    assert {r.reading_id: (r.n_alive, r.max_temp) for r in got} == wanted and len(got) == len(rows)

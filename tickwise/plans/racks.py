@@ -276,22 +276,27 @@ def late_revisions(spark: SparkSession, sf_dir: str, size_seconds: float = 5,
         F.transform(F.slice("items", 1, F.col("len")), lambda s: s["t"]).alias("temps"))
 
 
-def recent_history(spark: SparkSession, sf_dir: str, ttl_seconds: float = 10) -> DataFrame:
+def recent_history(spark: SparkSession, sf_dir: str, ttl_seconds: float = 10,
+                   block_seconds: float = 600) -> DataFrame:
     """Per reading, the rack's readings still alive under a time-to-live from arrival.
 
-    Each reading meets only the rack's readings of the preceding ``ttl`` (a bucketed
-    interval join), so the work per reading is bounded by the arrival rate, not the rack.
+    Racks are cut into blocks of arrival time, and each block also gets the readings of the
+    block before that may still be alive in it, so a busy rack is spread over tasks.  ``seq``
+    numbers arrivals, so it only decides between readings that arrived at the same moment.
     """
-    t = temperatures(spark, sf_dir).select("reading_id", "rack_id", "temperature", "arrival_ts",
-                                           "seq")
-    other = t.select(F.col("rack_id").alias("o_rack"), F.col("temperature").alias("o_temp"),
-                     F.col("arrival_ts").alias("o_at"), F.col("seq").alias("o_seq"))
-    pairs = joins.interval_join(t, other, "rack_id", "arrival_ts", "o_at", -ttl_seconds, 0,
-                                right_key="o_rack")
-    alive = pairs.where((F.col("o_seq") <= F.col("seq"))
-                        & (F.col("o_at") > add_seconds("arrival_ts", -ttl_seconds)))
-    return alive.groupBy("reading_id", "rack_id").agg(
-        F.count(F.lit(1)).alias("n_alive"), F.max("o_temp").alias("max_temp"))
+    ttl, block = int(ttl_seconds * 1_000_000), int(max(block_seconds, 4 * ttl_seconds) * 1_000_000)
+    at = F.unix_micros("arrival_ts")
+    own, next_one = F.floor(at / block), F.floor((at + ttl) / block)
+    t = temperatures(spark, sf_dir).select(
+        "reading_id", "rack_id", "temperature", "seq", at.alias("at"), own.alias("own"),
+        F.explode(F.array_distinct(F.array(own, next_one))).alias("block"))
+    before = Window.partitionBy("rack_id", "block").orderBy("at").rangeBetween(1 - ttl, -1)
+    same_time = Window.partitionBy("rack_id", "block", "at").orderBy("seq")
+    return t.select(
+        "reading_id", "rack_id", "own", "block",
+        (F.count("at").over(before) + F.count("at").over(same_time)).alias("n_alive"),
+        F.greatest(F.max("temperature").over(before), F.max("temperature").over(same_time)).alias("max_temp"),
+    ).where(F.col("own") == F.col("block")).select("reading_id", "rack_id", "n_alive", "max_temp")
 
 
 def running_max(spark: SparkSession, sf_dir: str) -> DataFrame:
