@@ -160,13 +160,15 @@ def _extended(runs: DataFrame, level: DataFrame, depth: int) -> DataFrame:
     first_ranks = level.select(_at().alias("first_next"), F.col("rank").alias("first_rank"))
     looked_up = written(runs.join(ranks, behind("at") == F.col("next"), "left").join(
         first_ranks, behind("first") == F.col("first_next"), "left").drop("next", "first_next"))
+    # Most runs go on like their copy or not at all; only the others are grouped.
+    ends, same = F.col("next_rank").isNull(), F.col("next_rank").eqNullSafe(F.col("first_rank"))
     alike = ["first", "n_lines", "next_rank"]
-    others = looked_up.filter("next_rank is not null and not next_rank <=> first_rank").groupBy(*alike).agg(
-        F.min("at").alias("earliest"))
-    copy = F.when(F.col("next_rank") == F.col("first_rank"), F.col("first")).when(
-        F.col("earliest") != F.col("at"), F.col("earliest"))
+    others = looked_up.filter(~ends & ~same)
+    others = others.join(others.groupBy(*alike).agg(F.min("at").alias("copy")), alike).withColumn(
+        "copy", F.when(F.col("copy") != F.col("at"), F.col("copy")))
+    settled = looked_up.filter(ends | same).withColumn("copy", F.when(~ends, F.col("first")))
     more = lambda column: F.when(F.col("copy").isNotNull(), column).otherwise(0)
-    return written(looked_up.join(others, alike, "left").withColumn("copy", copy).select(
+    return written(settled.unionByName(others).select(
         "at", (F.col("n_lines") + more(F.lit(depth))).alias("n_lines"),
         (F.col("n_words") + more(F.col("next_words"))).alias("n_words"),
         F.coalesce("copy", "first").alias("first")))
