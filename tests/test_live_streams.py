@@ -14,6 +14,7 @@ from tickwise.sources.files import load_new_quote_files, read_quote_files
 from tickwise.sources.tables import stream_table, table_path
 from tickwise.streaming.aggregates import chained_windows_stream
 from tickwise.streaming.ingest import run_to_end
+from tickwise.streaming.pairs import interval_pairs
 from tickwise.streaming.rules import ruled_clicks
 from tickwise.streaming.running import delta_emit_stream, expiring_buffer_stream, running_totals
 
@@ -60,6 +61,28 @@ def test_two_live_streams_give_the_batch_pairs(spark, tmp_path, live, batch):
     assert spark_rows(found) == spark_rows(wanted)
 
 
+@pytest.mark.parametrize("bounds", [(-5, 5), (0, 0), (-0.5, 2.25), (3, 90), (1, -1)])
+def test_readings_meet_in_slices_of_any_interval(spark, tmp_path, bounds):
+    folder = write_tables(spark, str(tmp_path), rack_readings=_dense_readings())
+    rows = spark.read.parquet(table_path(folder, "rack_readings")).dropDuplicates(["reading_id"])
+    found = interval_pairs(rows.where("kind = 'temperature'"), rows.where("kind = 'power'"), *bounds)
+    assert spark_rows(found) == spark_rows(racks.interval_join(spark, folder, *bounds))
+
+
+def test_join_state_has_a_few_partitions_per_core(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path), rack_readings=_dense_readings()[:90])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        landing.interval_join_stream(spark, folder, f"file://{tmp_path}/out")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [path for path in (tmp_path / "out/checkpoint/state/0").iterdir() if path.name.isdigit()]
+    assert 0 < len(partitions) <= 2 * spark.sparkContext.defaultParallelism
+    assert len(list((tmp_path / "out/checkpoint/commits").glob("[0-9]*"))) == 1
+
+
 def test_rules_and_clicks_may_arrive_in_any_order(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr("tickwise.streaming.rules.SPREAD", 2)
     monkeypatch.setattr(landing, "ruled_clicks", lambda clicks, rules: ruled_clicks(clicks, rules, "90 days", "900 days"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.plans.clickstream import with_category
-from tickwise.session import new_work_dir
+from tickwise.session import join_state, new_work_dir
 from tickwise.sources.quotes import clean_ticks
 from tickwise.sources.tables import read_table, stream_table, table_path
 from tickwise.sources.upserts import UpsertTable
@@ -98,7 +98,9 @@ def _joined_live(spark: SparkSession, sf_dir: str, folder: str, join) -> DataFra
     pairs = join(*(reading_stream(spark, source, kind) for kind in ("temperature", "power")))
     columns = pairs.columns
     day = F.to_date("window_start" if "window_start" in columns else "temp_ts")
-    run_to_end(write_partitioned_files(pairs.withColumn("day", day), f"{folder}/table", f"{folder}/checkpoint", "day"))
+    with join_state(spark):
+        query = write_partitioned_files(pairs.withColumn("day", day), f"{folder}/table", f"{folder}/checkpoint", "day")
+    run_to_end(query)
     return spark.read.parquet(f"{folder}/table").select(*columns)
 
 

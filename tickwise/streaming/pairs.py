@@ -31,13 +31,23 @@ def window_pairs(temperatures: DataFrame, powers: DataFrame, size_seconds: float
 
 def interval_pairs(temperatures: DataFrame, powers: DataFrame, lo_seconds: float = -5,
                    hi_seconds: float = 5) -> DataFrame:
-    """Each temperature reading with the rack's power readings from ``lo`` to ``hi`` after it."""
-    left = temperatures.select("rack_id", F.col("reading_id").alias("temp_reading_id"), F.col("ts").alias("temp_ts"))
+    """Each temperature reading with the rack's power readings from ``lo`` to ``hi`` after it.
+
+    Readings meet by rack and slice of time, so a reading is not compared with all that its
+    rack has in state.  A temperature reading waits in every slice that its interval touches.
+    """
+    lo, hi = (round(seconds * 1_000_000) for seconds in (lo_seconds, hi_seconds))
+    width = max(4 * (hi - lo), 1_000_000)
+    slice_of = lambda column, shift=0: F.floor((F.unix_micros(column) + shift) / width)
+    left = temperatures.select(
+        "rack_id", F.col("reading_id").alias("temp_reading_id"), F.col("ts").alias("temp_ts"),
+        F.explode(F.sequence(slice_of("ts", lo), slice_of("ts", max(lo, hi)))).alias("slice"))
     right = powers.select(F.col("rack_id").alias("power_rack"), F.col("reading_id").alias("power_reading_id"),
-                          F.col("ts").alias("power_ts"))
-    later = lambda seconds: F.col("temp_ts") + F.expr(f"INTERVAL '{seconds}' SECOND")
-    near = (F.col("power_ts") >= later(lo_seconds)) & (F.col("power_ts") <= later(hi_seconds))
-    return left.join(right, (F.col("rack_id") == F.col("power_rack")) & near).select(
+                          F.col("ts").alias("power_ts"), slice_of("ts").alias("power_slice"))
+    later = lambda micros: F.col("temp_ts") + F.expr(f"INTERVAL '{micros / 1_000_000:.6f}' SECOND")
+    near = (F.col("power_ts") >= later(lo)) & (F.col("power_ts") <= later(hi))
+    same = (F.col("rack_id") == F.col("power_rack")) & (F.col("slice") == F.col("power_slice"))
+    return left.join(right, same & near).select(
         "rack_id", "temp_reading_id", "power_reading_id", "temp_ts", "power_ts")
 
 
