@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from unicodedata import is_normalized
 
 import numpy as np
 import pytest
@@ -57,6 +58,20 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, data_root, capacity):
     assert packing.packed(frame.limit(0), "doc", "text", tokenizer_file()).count() == 0
 
 
+def test_words_of_letters_need_only_the_merges():
+    """Every letter, alone and in a word, gives the ids of the whole tokenizer without running it."""
+    words = packing._WordTokens(tokenizer_file())
+    whole, words.tokenizer = words.tokenizer, None
+    letters = [chr(i) for i in range(0x500) if chr(i).isalpha() and chr(i).islower()]
+    for word in [*letters, *(f"b{letter}st{letter}" for letter in letters), "straße###", "niño.\"", "ende).,", "it&&&"]:
+        if is_normalized("NFC", word) and word == word.lower():
+            wanted = whole.encode(word, add_special_tokens=False).ids
+            stem = word.rstrip(packing.CLOSING)
+            if stem != word:
+                words[word[len(stem):].encode()] = np.array(whole.encode(word[len(stem):], add_special_tokens=False).ids, "<u4").tobytes()
+            assert words.ids(word.encode()) == np.array(wanted, "<u4").tobytes(), word
+
+
 def test_code_lengths_are_those_of_a_distribution():
     seen = np.zeros(language_id.CONTEXTS * language_id.SYMBOLS)
     draw = np.random.default_rng(1)

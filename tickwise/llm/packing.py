@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickwise.llm.tables import row_batches, utf8
 
 # Words kept with their token ids in each Python process.
 CACHED_WORDS = 600_000
+# What may close a word; ">" may end a special token.
+CLOSING = "!\"#$%&'()*+,-./:;<=?@[\\]^_`{|}~"
 # Task number and sequence number share the 63 bits of a sequence id.
 SEQUENCES_PER_TASK = 1 << 40
 
@@ -41,7 +45,8 @@ def packed(documents: DataFrame, id_column: str, text_column: str, tokenizer_jso
            capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """One row per piece: id, start, length, ids_crc32, doc_tokens, sequence_id and offset.
 
-    ``tokenizer_json`` is the content of a tokenizer file whose tokens never span white space.
+    ``tokenizer_json`` is the content of a tokenizer file that lowers letters, parts them from
+    white space and all else, and merges the bytes of each part.
     A document's ids are its tokens, without special ones added, then ``end_id``; a null or
     empty text has the last only.  ``start`` counts the document's ids before the piece,
     ``offset`` those before it in its sequence, and the checksum covers the ids as unsigned
@@ -137,6 +142,8 @@ class _WordTokens(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.merges = self.tokenizer.model
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def ids(self, text: bytes) -> bytes:
         if len(self) > CACHED_WORDS:
@@ -147,13 +154,21 @@ class _WordTokens(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        stem = text.rstrip(".,;:!?")
+        stem = text.rstrip(CLOSING)
         # Punctuation behind a letter or digit always begins a token of its own.
         if stem != text and stem and stem[-1].isalnum():
             ids = self[stem.encode()] + self[text[len(stem):].encode()]
         else:
-            found = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = np.array(found, "<u4").tobytes()
+            ids = np.array(self.found(text), "<u4").tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
+
+    def found(self, text: str) -> list[int]:
+        """The tokenizer's ids.  Lower-case letters alone need only the last of its steps, the merges."""
+        if text.isalpha() and text.islower() and text == text.lower():
+            if text.isascii():
+                return [token.id for token in self.merges.tokenize(text)]
+            if max(text) < "\u0500" and is_normalized("NFC", text):
+                return [token.id for token in self.merges.tokenize(self.as_bytes(text)[0][0])]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
