@@ -96,6 +96,17 @@ def test_languages_of_documents_left_out_of_training(spark, data_root):
     assert language_id.identify_languages(odd, nothing, "n", "text").filter("language = 'und'").count() == 5
 
 
+def test_rare_scripts_are_told_apart(spark):
+    """Two made-up languages in letters that hardly occur in the whole input."""
+    draw = random.Random(3)
+    words = lambda letters, n: " ".join("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(n))
+    scripts = {"aa": "abcdefghijklmnopqrstuvwxyz,.-\"0123", "bb": "абвгдежзик", "cc": "лмнопабвгд"}
+    rows = [(words(scripts[lang], n), lang) for lang, n in [("aa", 400)] * 40 + [("bb", 60), ("cc", 60)] * 3]
+    model = language_id.train_languages(spark.createDataFrame(rows, "text string, lang string"), "text", "lang")
+    for lang, letters in scripts.items():
+        assert {model.predict(words(letters, 12).encode())[0] for _ in range(20)} == {lang}
+
+
 def test_quality_counts_match_plain_ones():
     draw = random.Random(2)
     texts = ["", " \n", "a b c a b c", "x\nx\n \n \nx y\x0bz", "é# $é\u00a0b <|>\u0085"]

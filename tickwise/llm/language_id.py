@@ -5,9 +5,12 @@ follows each context.  A byte that the longest context has not seen costs an esc
 looked up in the next shorter one, without the bytes that the longer one has ruled out.  The
 language whose tree codes a text in the fewest bits wins.
 
+Each language has symbols for the bytes that are commonest in it and spells the others by their
+number, so every byte counts in every language, whatever script the rest of the input is in.
+
 The statistics are frozen after training, so the cost of a byte depends on it and the bytes
 before it alone.  All costs therefore lie in one table, and a text's code length is a sum of
-lookups.  The table's size depends on the alphabet and the languages, not on the input.
+lookups.  The table's size depends on the number of languages, not on the input.
 """
 
 from __future__ import annotations
@@ -34,18 +37,17 @@ LETTER = regex.compile(r"\p{L}")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The symbol of each byte and the bits that each symbol costs behind each context."""
+    """By language, the symbol of each byte and the bits that a symbol costs behind each context."""
 
-    symbols: bytes
     languages: list[str]
-    bits: np.ndarray  # one row per context and symbol, one column per language
+    alphabets: list[bytes]
+    bits: np.ndarray  # one row per language, one column per context and symbol
 
     def lengths(self, text: bytes) -> np.ndarray:
         """The code length of ``text`` in bits by language."""
-        total = np.zeros(len(self.languages))
-        for keys in _keys(text.lower().translate(self.symbols)):
-            total += self.bits.take(keys, axis=0).sum(0, dtype=np.float64)
-        return total
+        text = text.lower()
+        return np.array([sum(bits.take(keys).sum(dtype=np.float64) for keys in _keys(_spelled(text, alphabet)))
+                         for alphabet, bits in zip(self.alphabets, self.bits)])
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """The language and its probability when all languages are equally likely before."""
@@ -60,25 +62,33 @@ def train_languages(documents: DataFrame, text_column: str, language_column: str
     """Learn from every row with a text and a language.
 
     Tasks add up their counts before these are shuffled.  What reaches the driver is bounded
-    by the number of languages times the number of contexts.  The 31 commonest bytes (A-Z
-    lowered) have symbols of their own and the rest share one.
+    by the number of languages times the number of contexts.  A language's 31 commonest bytes
+    (A-Z lowered) have symbols of their own; the others take three symbols each.
     """
     rows = documents.select(F.col(text_column), F.col(language_column).cast("string")).dropna()
 
     def bytes_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text in utf8(batch.column(0)):
-                total += np.bincount(np.frombuffer(text.lower(), np.uint8), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(total)],
-                                         names=["byte", "n"])
-
-    common = (rows.mapInArrow(bytes_used, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n"))
-              .filter("n > 0").orderBy(F.desc("n"), "byte").limit(SYMBOLS - 1).collect())
-    table = bytearray(256)
-    for symbol, row in enumerate(common, 1):
-        table[row["byte"]] = symbol
-    symbols = bytes(table)
+            for text, language in zip(utf8(batch.column(0)), batch.column(1).to_pylist()):
+                held = totals.setdefault(language, np.zeros(256, np.int64))
+                held += np.bincount(np.frombuffer(text.lower(), np.uint8), minlength=256)
+        for language, held in totals.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([language] * 256, pa.string()), pa.array(range(256), pa.int32()), pa.array(held)],
+                names=["language", "byte", "n"])
+
+    used = (rows.mapInArrow(bytes_used, "language string, byte int, n long")
+            .groupBy("language", "byte").agg(F.sum("n").alias("n")).collect())
+    commonest: dict[str, list[tuple[int, int]]] = {}
+    for row in used:
+        commonest.setdefault(row["language"], []).append((-row["n"], row["byte"]))
+    alphabets = {}
+    for language, found in commonest.items():
+        table = bytearray(256)
+        for symbol, (_, byte) in enumerate(sorted(found)[:SYMBOLS - 1], 1):
+            table[byte] = symbol
+        alphabets[language] = bytes(table)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -98,7 +108,7 @@ def train_languages(documents: DataFrame, text_column: str, language_column: str
 
         for batch in batches:
             for text, language in zip(utf8(batch.column(0)), batch.column(1).to_pylist()):
-                for keys in _keys(text.lower().translate(symbols)):
+                for keys in _keys(_spelled(text.lower(), alphabets[language])):
                     waiting.setdefault(language, []).append(keys)
                     if sum(map(len, waiting[language])) >= BYTES_AT_ONCE or len(waiting[language]) > 500:
                         settle(language)
@@ -111,15 +121,15 @@ def train_languages(documents: DataFrame, text_column: str, language_column: str
 
     counts = (rows.mapInArrow(count, "language string, key long, n long")
               .groupBy("language", "key").agg(F.sum("n").alias("n")).toArrow())
-    languages = sorted(set(counts["language"].to_pylist()))
+    languages = sorted(alphabets)
     names, keys, n = (counts[name].to_numpy() for name in ("language", "key", "n"))
-    bits = np.zeros((CONTEXTS * SYMBOLS, len(languages)), np.float32)
+    bits = np.zeros((len(languages), CONTEXTS * SYMBOLS), np.float32)
     for at, language in enumerate(languages):
         own = names == language
         seen = np.zeros(CONTEXTS * SYMBOLS)
         seen[keys[own]] = n[own]
-        bits[:, at] = _code_lengths(seen)
-    return LanguageModel(symbols, languages, bits)
+        bits[at] = _code_lengths(seen)
+    return LanguageModel(languages, [alphabets[language] for language in languages], bits)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, id_column: str,
@@ -142,9 +152,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
                            .add("score", "double"))
 
 
-def _keys(symbols: bytes) -> Iterator[np.ndarray]:
+def _spelled(text: bytes, alphabet: bytes) -> np.ndarray:
+    """The symbols of ``text``; a byte without its own is 0 and two digits of its number."""
+    symbols = np.frombuffer(text.translate(alphabet), np.uint8)
+    others = np.flatnonzero(symbols == 0)
+    numbers = np.frombuffer(text, np.uint8)[others]
+    digits = np.stack([numbers >> SYMBOL_BITS, numbers & (SYMBOLS - 1)], 1).ravel()
+    return np.insert(symbols, np.repeat(others + 1, 2), digits) if len(others) else symbols
+
+
+def _keys(symbols: np.ndarray) -> Iterator[np.ndarray]:
     """The number of each symbol with the ``ORDER`` symbols before it; a text starts after zeros."""
-    padded = np.frombuffer(bytes(ORDER) + symbols, np.uint8)
+    padded = np.concatenate([np.zeros(ORDER, np.uint8), symbols])
     for at in range(0, len(symbols), BYTES_AT_ONCE):
         part = padded[at:at + BYTES_AT_ONCE + ORDER].astype(np.int32)
         size = len(part) - ORDER
