@@ -33,6 +33,14 @@ def test_neighbours_match_all_pairs_for_any_bound_of_busy_users(spark, busy):
     assert got == expected
 
 
+def test_no_row_carries_an_audience(spark, capsys):
+    """An item's audience may be too large for one row."""
+    visits = spark.createDataFrame([(1, 1), (1, 2), (2, 2)], "user_id long, item_id long")
+    audience_neighbours(visits, 3, 1).explain("extended")
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "collect_list" not in plan and "collect_set" not in plan
+
+
 @pytest.mark.parametrize("blocks", [1, 3])
 def test_correlations_match_a_loop_over_pairs(spark, blocks):
     rnd = random.Random(19)

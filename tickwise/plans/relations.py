@@ -84,38 +84,51 @@ def audience_neighbours(visits: DataFrame, k: int = 10, busy: int = 200) -> Data
     of busier users would grow with the square of their clicks.  Items are instead grouped by
     their set of busy users and audience size: all members of a group score alike towards an
     item with which they share no other user, so the ``k`` + 1 smallest ids stand for the group.
-    Both ways give candidates, a pair's larger count is its true one, and no neighbour is lost.
+    The smallest also names it, and rows carry this name, never the set: a set is told by its
+    size and two 64-bit hashes.
     """
     seen = visits.select("user_id", "item_id").distinct()
     is_busy = seen.groupBy("user_id").agg((F.count("*") > busy).alias("busy"))
     tagged = seen.join(is_busy, "user_id")
-    items = tagged.groupBy("item_id").agg(
-        F.count("*").alias("size"),
-        F.array_sort(F.collect_list(F.when(F.col("busy"), F.col("user_id")))).alias("fans"))
+    fan = F.when(F.col("busy"), F.col("user_id"))
+    alike = ["size", "n_fans", "fans_1", "fans_2"]
+    sets = tagged.groupBy("item_id").agg(
+        F.count("*").alias("size"), F.count(fan).alias("n_fans"),
+        F.bit_xor(F.when(F.col("busy"), F.xxhash64("user_id"))).alias("fans_1"),
+        F.bit_xor(F.when(F.col("busy"), F.xxhash64("user_id", F.lit(1)))).alias("fans_2"))
+    place = F.row_number().over(Window.partitionBy(*alike).orderBy("item_id"))
+    first_of = F.min("item_id").over(Window.partitionBy(*alike))
+    items = sets.where("n_fans > 0").select("item_id", "size", first_of.alias("group"), place.alias("place")).unionByName(
+        sets.where("n_fans = 0").select("item_id", "size", F.lit(None).cast(sets.schema["item_id"].dataType).alias("group"),
+                                        F.lit(1).alias("place")))
+    other = items.select(F.col("item_id").alias("neighbour_id"), F.col("size").alias("size_2"),
+                         F.col("group").alias("group_2"), "place")
+
+    named = items.where("group = item_id").select("item_id", "size")
+    fans = tagged.where("busy").join(named, "item_id").select("user_id", F.col("item_id").alias("group"))
+    met = fans.join(fans.withColumnRenamed("group", "group_2"), "user_id").groupBy("group", "group_2").agg(
+        F.count("*").alias("fans"))
+
     calm = tagged.where(~F.col("busy")).select("user_id", "item_id")
     near = (calm.join(calm.withColumnRenamed("item_id", "neighbour_id"), "user_id")
             .where(F.col("item_id") != F.col("neighbour_id"))
             .groupBy("item_id", "neighbour_id").agg(F.count("*").alias("calm")))
-    other = items.select(F.col("item_id").alias("neighbour_id"), F.col("size").alias("size_2"),
-                         F.col("fans").alias("fans_2"))
-    exact = near.join(items, "item_id").join(other, "neighbour_id").select(
-        "item_id", "neighbour_id", "size", "size_2",
-        (F.col("calm") + F.size(F.array_intersect("fans", "fans_2"))).alias("shared"))
-
-    groups = items.where(F.size("fans") > 0).groupBy("fans", "size").agg(
-        F.slice(F.array_sort(F.collect_list("item_id")), 1, k + 1).alias("first"))
-    fans = groups.select("fans", "size", F.explode("fans").alias("user_id"))
-    partner = groups.select(F.col("fans").alias("fans_2"), F.col("size").alias("size_2"), "first",
-                            F.explode("fans").alias("user_id"))
-    alike = fans.join(partner, "user_id").groupBy("fans", "size", "fans_2", "size_2").agg(
-        F.count("*").alias("shared"), F.any_value("first").alias("first"))
-    group = Window.partitionBy("fans", "size")
-    best = (alike.select("fans", "size", "size_2", "shared", F.explode("first").alias("neighbour_id"))
-            .withColumn("place", F.row_number().over(group.orderBy(*_by_score())))
-            .where(F.col("place") <= k + 1).drop("place"))
-    via_busy = items.join(best, ["fans", "size"]).where(F.col("item_id") != F.col("neighbour_id")).select(
-        "item_id", "neighbour_id", "size", "size_2", "shared")
-    pairs = exact.unionByName(via_busy).groupBy("item_id", "neighbour_id", "size", "size_2").agg(
+    exact = (near.join(items.drop("place"), "item_id").join(other.drop("place"), "neighbour_id")
+             .join(met, ["group", "group_2"], "left")
+             .select("item_id", "neighbour_id", "size", "size_2",
+                     (F.col("calm") + F.coalesce("fans", F.lit(0))).alias("shared")))
+
+    # The best k + 1 items lie in the best k + 1 groups.
+    groups = (met.join(named.select(F.col("item_id").alias("group"), "size"), "group")
+              .join(named.select(F.col("item_id").alias("group_2"), F.col("size").alias("size_2")), "group_2")
+              .select("group", "size", "size_2", F.col("fans").alias("shared"), F.col("group_2").alias("neighbour_id")))
+    members = other.where(F.col("place") <= k + 1).select("group_2", F.col("neighbour_id").alias("member"))
+    best = _first(groups, "group", k + 1).withColumnRenamed("neighbour_id", "group_2").join(members, "group_2").select(
+        "group", "size_2", "size", "shared", F.col("member").alias("neighbour_id"))
+    via_busy = items.select("item_id", "group").join(_first(best, "group", k + 1), "group").where(
+        F.col("item_id") != F.col("neighbour_id")).select("item_id", "neighbour_id", "size", "size_2", "shared")
+    # A pair found both ways has its true count in ``exact``, or k better neighbours there.
+    pairs = _first(exact, "item_id", k).unionByName(via_busy).groupBy("item_id", "neighbour_id", "size", "size_2").agg(
         F.max("shared").cast("bigint").alias("shared"))
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(*_by_score()))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select(
@@ -123,6 +136,12 @@ def audience_neighbours(visits: DataFrame, k: int = 10, busy: int = 200) -> Data
         (F.col("shared") / (F.col("size") + F.col("size_2") - F.col("shared"))).alias("score"))
 
 
+def _first(pairs: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` best rows of each ``key``."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*_by_score()))
+    return pairs.withColumn("at", place).where(F.col("at") <= n).drop("at")
+
+
 def _by_score() -> list:
     """Highest overlap first; fractions of whole numbers below 2^26 differ as doubles, too."""
     return [(F.col("shared") / (F.col("size") + F.col("size_2") - F.col("shared"))).desc(),
