@@ -33,6 +33,19 @@ def test_repeated_flags_match_a_loop(spark, breaches):
     assert sorted((r.id, r.first) for r in found.collect()) == sorted(expected)
 
 
+def test_repeated_flags_read_their_input_once(spark):
+    # Seconds around the edge between two ten-minute buckets,
+    # flags without a time, and flags without a code, which follow each other too.
+    edge = -at(0).timestamp() % 600
+    rows = [("a", at(edge - 60), 1), ("a", at(edge - 1), 2), ("a", at(edge), 3), ("a", at(edge + 60), 4),
+            ("a", None, 5), ("a", None, 6), (None, at(edge - 30), 7), (None, at(edge + 29), 8)]
+    flags = spark.createDataFrame(rows, "code string, ts timestamp, id long")
+    found = repeated_flags(flags, ["code"], ["ts", "id"], "ts", "id", "first", 60, 2)
+    assert found.columns == ["code", "ts", "id", "first"]
+    assert sorted((r.id, r.first) for r in found.collect()) == [(2, 1), (3, 2), (8, 7)]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 @pytest.fixture()
 def rack_folder(spark, tmp_path):
     rows = [reading(1, 11, 10.0, 0, 1), reading(2, 11, 12.0, 1, 2), reading(3, 11, 17.0, 2, 3),

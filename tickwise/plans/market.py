Repeated alerts read their flags once

Symptom: alert_watch read its stored ticks five times per micro-batch, because each search for repeated flags worked out the flags a second time to carry the last one into the next minute.
Evidence: Spark's event log over 1.7 million quotes (local, 6 cores) shows 7.6 million rows read and five scans of the 1 million stored ticks.
Fix: repeated_flags orders flags in buckets ten times as wide as the allowed gap and sends only those near a bucket's end to the next one as well, in one pass. The amplitude, change and turnover alert tables use it too.
Effect: at 1 GB of input CPU 706 -> 565 s, shuffle 2.39 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.26 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2819 -> 2121 s, shuffle 15.02 -> 11.50 GB, spill 0.00 -> 0.00 GB, read 19.98 -> 14.71 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 739 -> 580 s, shuffle 2.35 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.24 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -471,24 +471,23 @@ def repeated_flags(flags: DataFrame, keys: list[str], order: list[str], time_col
 
     With ``breaches`` 1 every flag is an alert and names itself as the first.
 
-    An earlier flag that near lies in the same time bucket of width ``within`` or in the one
-    before, so flags are ordered per (key, bucket) and each bucket also gets the last flag of
-    the bucket before it: a busy stock spreads over its buckets.
+    Flags are ordered per (key, bucket) of ten times ``within``, so a busy stock spreads over its
+    buckets.  Those in the last ``within`` of a bucket also go to the next one, where a flag may
+    follow them.  This reads the flags once.
     """
     if breaches <= 1:
         return flags.withColumn(first_col, F.col(id_col))
     within = max(1, int(round(within_seconds * 1_000_000)))
-    bucketed = flags.withColumn("_bucket", F.floor(F.unix_micros(time_col) / F.lit(within)))
-    lasts = (bucketed.groupBy(*keys, "_bucket").agg(F.max(F.struct(*order)).alias("last"))
-             .select(*keys, (F.col("_bucket") + 1).alias("_bucket"), "last.*",
-                     F.lit(True).alias("_carried")))
+    width = 10 * within
+    time = F.unix_micros(time_col)
+    offset = F.pmod(time, F.lit(width))
+    own, following = time - offset, time - offset + width
+    buckets = F.when(offset >= width - within, F.array(own, following)).otherwise(F.array(own))
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    seen = (bucketed.withColumn("_carried", F.lit(False))
-            .unionByName(lasts, allowMissingColumns=True)
-            .select("*", F.lag(time_col).over(w).alias("_prev_t"),
-                    F.lag(id_col).over(w).alias(first_col)))
-    return seen.where(~F.col("_carried") & (micros_between(time_col, "_prev_t") < within)).drop(
-        "_bucket", "_carried", "_prev_t")
+    seen = flags.select("*", F.explode(buckets).alias("_bucket")).select(
+        "*", F.lag(time_col).over(w).alias("_prev_t"), F.lag(id_col).over(w).alias(first_col))
+    return seen.where((F.col("_bucket") <= time) & (micros_between(time_col, "_prev_t") < within)).drop(
+        "_bucket", "_prev_t")
 
 
 def amplitude_flags(ticks: DataFrame, limit: float = 0.05, size_seconds: float = 2) -> DataFrame:
